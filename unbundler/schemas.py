@@ -9,7 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 # Longest text the declared catalog and archive columns accept.
 TEXT_LIMIT = 255
@@ -54,8 +65,25 @@ ARCHIVE_DDL = (
 REQUEST_DDL = "filedate DATE, accountname STRING, requested_at TIMESTAMP_NTZ, requested_by STRING"
 
 
+# Spark SQL type names used in the declarations above.
+_TYPES: dict[str, DataType] = {
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "STRING": StringType(),
+    "DOUBLE": DoubleType(),
+    "DATE": DateType(),
+    "TIMESTAMP_NTZ": TimestampNTZType(),
+    "DECIMAL(18,4)": DecimalType(18, 4),
+}
+
+
 def _struct(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+    """Build the schema from ``name TYPE`` pairs, without needing a Spark session."""
+    fields = []
+    for part in ddl.split(", "):
+        name, type_name = part.split(" ", 1)
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
 
 
 SALES_SCHEMA = _struct(SALES_DDL)
