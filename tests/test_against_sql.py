@@ -24,6 +24,7 @@ JOBS = {
     "breakout_dedupe_distributors": B.breakout_dedupe_distributors,
     "breakout_match_variant": B.breakout_match_variant,
     "breakout_batch": B.breakout_batch,
+    "breakout_backfill": B.breakout_backfill,
     "breakout_keep_unmatched": B.breakout_keep_unmatched,
     "breakout_with_lineage": B.breakout_with_lineage,
     "catalog_issues": R.catalog_issues,

@@ -28,7 +28,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unbundler.functions.text import is_earlier_item_line, text_key
+from unbundler.functions.text import account_key, has_variant, is_bundle_title, is_earlier_item_line, text_key
 from unbundler.operators.breakout import (
     ARCHIVED_TEXT,
     CHILD_COLUMNS,
@@ -41,7 +41,7 @@ from unbundler.operators.breakout import (
 from unbundler.operators.catalog import Catalog
 from unbundler.operators.ids import assign_consecutive_ids, max_id
 from unbundler.operators.pricing import allocate_amounts
-from unbundler.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, SALES_COLUMNS, SALES_SCHEMA, check_text_limit
+from unbundler.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, SALES_COLUMNS, SALES_SCHEMA, check_text_limit, too_long
 from unbundler.sources.sinks import append_rows, overwrite_partitions, path_exists, write_marker, write_table
 from unbundler.sources.tables import read_path
 
@@ -89,6 +89,21 @@ class BreakoutResult:
     run_id: str = ""
 
 
+def remove_batch_parents(sales: DataFrame, parents: DataFrame) -> DataFrame:
+    """Drop sales rows that are parents of any of several batches (by id, still passing the test)."""
+    ids = parents.filter(F.col("recordseq").isNotNull()).select(
+        F.col("recordseq").alias("_id"), F.col("filedate").alias("_date"), account_key("accountname").alias("_key")
+    )
+    cond = (
+        (sales["recordseq"] == ids["_id"])
+        & (sales["filedate"] == ids["_date"])
+        & (account_key(sales["accountname"]) == ids["_key"])
+        & is_bundle_title()
+        & has_variant()
+    )
+    return sales.join(ids, cond, "left_anti")
+
+
 def sales_schema(with_lineage: bool):
     if not with_lineage:
         return SALES_SCHEMA
@@ -111,6 +126,8 @@ class BatchBreakout:
     options: BreakoutOptions = field(default_factory=BreakoutOptions)
     created_at: dt.datetime | None = None
     created_by: str | None = None
+    # Several batches at once: a frame of (filedate, account_key); replaces filedate and account.
+    batches: DataFrame | None = None
 
     # -- locations ---------------------------------------------------------
     @property
@@ -138,7 +155,16 @@ class BatchBreakout:
 
     # -- step 1 --------------------------------------------------------------
     def find_parents(self, sales: DataFrame) -> DataFrame:
-        parents = select_parents(sales, self.filedate, self.account)
+        if self.batches is None:
+            parents = select_parents(sales, self.filedate, self.account)
+        else:
+            candidates = sales.filter(is_bundle_title() & has_variant())
+            wanted = self.batches.select(F.col("filedate").alias("_date"), F.col("account_key").alias("_key"))
+            parents = candidates.join(
+                wanted,
+                (candidates["filedate"] == wanted["_date"]) & (account_key(candidates["accountname"]) == wanted["_key"]),
+                "left_semi",
+            )
         if self.options.track_lineage:
             parents = parents.filter(F.col("parent_recordseq").isNull() & ~F.coalesce(is_earlier_item_line(), F.lit(False)))
         return parents
@@ -164,7 +190,11 @@ class BatchBreakout:
         opts = self.options
         sales = self.sales()
         parents = self.find_parents(sales)
-        check_text_limit(parents.select(list(ARCHIVED_TEXT.values())), list(ARCHIVED_TEXT.values()), "archive rows")
+        text = list(ARCHIVED_TEXT.values())
+        if self.batches is None:
+            check_text_limit(parents.select(text), text, "archive rows")
+        else:
+            parents = self.refuse_long_text(parents)
         write_table(parents, self._part("parents"))
         snapshot = self.snapshot()
 
@@ -194,13 +224,44 @@ class BatchBreakout:
         staged_children = read_path(
             self.spark, self._part("children"), sales_schema(True)
         )
-        if self.filedate is not None:
-            kept = remove_parents(sales.filter(F.col("filedate") == F.lit(self.filedate)), replaced, self.filedate, self.account)
-            out_cols = SALES_COLUMNS + (["parent_recordseq"] if opts.track_lineage else [])
-            partition = kept.select(out_cols).unionByName(staged_children.select(out_cols))
-            write_table(partition, self._part("partition"), ["filedate"])
+        out_cols = SALES_COLUMNS + (["parent_recordseq"] if opts.track_lineage else [])
+        if self.batches is None:
+            touched = sales.filter(F.col("filedate") == F.lit(self.filedate)) if self.filedate else sales.limit(0)
+            kept = remove_parents(touched, replaced, self.filedate, self.account)
+        else:
+            dates = replaced.select(F.col("filedate").alias("_date")).distinct()
+            touched = sales.join(dates, sales["filedate"] == dates["_date"], "left_semi")
+            kept = remove_batch_parents(touched, replaced)
+        partition = kept.select(out_cols).unionByName(staged_children.select(out_cols))
+        write_table(partition, self._part("partition"), ["filedate"])
         self._mark("staged")
 
+    def refuse_long_text(self, parents: DataFrame) -> DataFrame:
+        """Record, per requested batch, whether it is served, refused for over-long text, or empty.
+
+        Returns the parents of the batches that can be served.
+        """
+        flagged = parents.withColumn(
+            "_long", F.greatest(*[too_long(c).cast("int") for c in ARCHIVED_TEXT.values()])
+        ).withColumn("account_key", account_key("accountname"))
+        per_batch = flagged.groupBy("filedate", "account_key").agg(
+            F.count(F.lit(1)).alias("parents"), F.max("_long").alias("_refused")
+        )
+        status = self.batches.join(per_batch, ["filedate", "account_key"], "left").select(
+            "filedate",
+            "account_key",
+            F.coalesce("parents", F.lit(0)).cast("bigint").alias("parents"),
+            F.when(F.col("_refused") == 1, "refused_long_text")
+            .when(F.col("parents").isNull(), "no_parents")
+            .otherwise("served")
+            .alias("status"),
+        )
+        write_table(status, self._part("status"))
+        refused = self.spark.read.parquet(self._part("status")).filter(F.col("status") == "refused_long_text")
+        return flagged.join(refused.select("filedate", "account_key"), ["filedate", "account_key"], "left_anti").drop(
+            "_long", "account_key"
+        )
+
     # -- step 2 --------------------------------------------------------------
     def publish_archive(self) -> None:
         """Append the staged archive rows that the archive does not hold yet."""
@@ -208,7 +269,7 @@ class BatchBreakout:
             return
         staged = read_path(self.spark, self._part("archive"), ARCHIVE_SCHEMA)
         current = self.archive()
-        if self.filedate is not None:
+        if self.batches is None and self.filedate is not None:
             current = current.filter(F.col("filedate") == F.lit(self.filedate))
         cond = [staged[c].eqNullSafe(current[c]) for c in ARCHIVE_COLUMNS]
         missing = staged.join(current, cond, "left_anti")
@@ -221,11 +282,15 @@ class BatchBreakout:
         """Overwrite the batch's filedate partition with the staged content."""
         if self._done("published"):
             return
-        if self.filedate is not None and self.parent_count() > 0:
+        if self.parent_count() > 0:
             content = read_path(self.spark, self._part("partition"), sales_schema(self.options.track_lineage))
             overwrite_partitions(content, self.store.sales, ["filedate"])
         self._mark("published")
 
+    def request_status(self) -> DataFrame:
+        """Per requested batch: parents found and whether it was served (several-batch runs only)."""
+        return self.spark.read.parquet(self._part("status"))
+
     def parent_count(self) -> int:
         return self.snapshot().count()
 

@@ -139,6 +139,25 @@ def run_breakout(
     return job.run()
 
 
+def breakout_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales table after breaking out every batch of the request log once."""
+    from unbundler.plans.backfill import requested_batches
+    from unbundler.sources.tables import read_table
+
+    store, stage_root = load_store(spark, tables_dir, "backfill")
+    batches = requested_batches(read_table(spark, tables_dir, "breakout_requests"))
+    job = BatchBreakout(
+        spark=spark,
+        store=store,
+        catalog=read_catalog(spark, tables_dir),
+        filedate=None,
+        account=None,
+        stage_root=stage_root,
+        batches=batches,
+    )
+    return job.run().sales
+
+
 def breakout_batch(spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT) -> DataFrame:
     """The sales table after breaking out one batch."""
     return run_breakout(spark, tables_dir, filedate, account).sales
