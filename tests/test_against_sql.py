@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_bag, duck, rows_of_duck, rows_of_spark
 from unbundler.plans import breakout_jobs as B
 from unbundler.plans import report_jobs as R
+from unbundler.plans import table_jobs as T
 
 SQL_DIR = Path(B.__file__).parent
 
@@ -27,6 +28,10 @@ JOBS = {
     "breakout_backfill": B.breakout_backfill,
     "breakout_keep_unmatched": B.breakout_keep_unmatched,
     "breakout_with_lineage": B.breakout_with_lineage,
+    "snapshot_parents": T.snapshot_parents,
+    "undo_breakout": T.undo_breakout,
+    "ingest_sales_export": T.ingest_sales_export,
+    "dedupe_archive": T.dedupe_archive,
     "catalog_issues": R.catalog_issues,
     "duplicate_distributor_links": R.duplicate_distributor_links,
     "shared_bundle_upcs": R.shared_bundle_upcs,

@@ -189,14 +189,7 @@ class BatchBreakout:
             return
         opts = self.options
         sales = self.sales()
-        parents = self.find_parents(sales)
-        text = list(ARCHIVED_TEXT.values())
-        if self.batches is None:
-            check_text_limit(parents.select(text), text, "archive rows")
-        else:
-            parents = self.refuse_long_text(parents)
-        write_table(parents, self._part("parents"))
-        snapshot = self.snapshot()
+        snapshot = self.take_snapshot(sales)
 
         replaced = self.matched(snapshot, "left_semi") if opts.keep_unmatched else snapshot
 
@@ -236,6 +229,49 @@ class BatchBreakout:
         write_table(partition, self._part("partition"), ["filedate"])
         self._mark("staged")
 
+    def take_snapshot(self, sales: DataFrame | None = None) -> DataFrame:
+        """Write the parents durably under the stage, replacing an earlier snapshot of this run.
+
+        Later reads of the snapshot return these rows even after the sales
+        partition is rewritten or an executor is lost, which a cached frame
+        does not promise. Over-long archive text fails a single-batch run here,
+        before anything else is written.
+        """
+        sales = self.sales() if sales is None else sales
+        parents = self.find_parents(sales)
+        text = list(ARCHIVED_TEXT.values())
+        if self.batches is None:
+            check_text_limit(parents.select(text), text, "archive rows")
+        else:
+            parents = self.refuse_long_text(parents)
+        write_table(parents, self._part("parents"))
+        return self.snapshot()
+
+    def undo(self) -> BreakoutResult:
+        """Reverse a published run: drop its children, put its parents back, drop its archive rows."""
+        from unbundler.sources.sinks import replace_table
+
+        if not self._done("published"):
+            raise RuntimeError(f"run {self.run_id} was not published; nothing to undo")
+        if not self._done("undone"):
+            schema = sales_schema(self.options.track_lineage)
+            children = read_path(self.spark, self._part("children"), sales_schema(True)).select("recordseq")
+            parents = self.snapshot()
+            dates = parents.select(F.col("filedate").alias("_date")).distinct()
+            current = self.sales()
+            touched = current.join(dates, current["filedate"] == dates["_date"], "left_semi")
+            restored = touched.join(children, "recordseq", "left_anti").select(schema.fieldNames()).unionByName(
+                parents.select(schema.fieldNames())
+            )
+            write_table(restored, self._part("undo_partition"), ["filedate"])
+            overwrite_partitions(read_path(self.spark, self._part("undo_partition"), schema), self.store.sales, ["filedate"])
+            staged_archive = read_path(self.spark, self._part("archive"), ARCHIVE_SCHEMA)
+            archive = self.archive()
+            cond = [archive[c].eqNullSafe(staged_archive[c]) for c in ARCHIVE_COLUMNS]
+            replace_table(self.spark, archive.join(staged_archive, cond, "left_anti"), self.store.archive, f"undo-{self.run_id}")
+            self._mark("undone")
+        return self.result()
+
     def refuse_long_text(self, parents: DataFrame) -> DataFrame:
         """Record, per requested batch, whether it is served, refused for over-long text, or empty.
 

@@ -1,0 +1,2 @@
+-- After a breakout and its undo the sales table is as delivered.
+SELECT * FROM shop_sales

@@ -17,10 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from unbundler.schemas import SALES_COLUMNS, SALES_SCHEMA
 from unbundler.sources.sinks import overwrite_partitions
 from unbundler.sources.tables import read_path
 
+QUARANTINE_SCHEMA = StructType(
+    SALES_SCHEMA.fields + [StructField("reason", StringType()), StructField("load_id", StringType())]
+)
+
 # How many files one export date is spread over when written; a hot date still fills several tasks.
 FILES_PER_DATE = 4
 
@@ -61,4 +67,5 @@ def ingest_sales_export(
     load_id = hashlib.sha256(source.encode()).hexdigest()[:16]
     rejected = lines.filter(F.col("reason").isNotNull()).withColumn("load_id", F.lit(load_id))
     overwrite_partitions(rejected, quarantine, ["load_id"])
-    return read_path(spark, target, SALES_SCHEMA), spark.read.parquet(quarantine).filter(F.col("load_id") == load_id)
+    quarantined = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine).filter(F.col("load_id") == load_id)
+    return read_path(spark, target, SALES_SCHEMA), quarantined
