@@ -8,8 +8,16 @@ from tests.compare import assert_same_bag, duck, rows_of_duck, rows_of_spark
 from unbundler.plans import breakout_jobs as B
 from unbundler.plans import report_jobs as R
 from unbundler.plans import table_jobs as T
+from unbundler.streaming import entry as S
 
-SQL_DIR = Path(B.__file__).parent
+SQL_DIRS = [Path(B.__file__).parent, Path(S.__file__).parent]
+
+
+def sql_of(name):
+    for folder in SQL_DIRS:
+        if (folder / f"{name}.sql").exists():
+            return (folder / f"{name}.sql").read_text()
+    return None
 
 JOBS = {
     "select_bundle_sales": B.select_bundle_sales,
@@ -32,6 +40,9 @@ JOBS = {
     "undo_breakout": T.undo_breakout,
     "ingest_sales_export": T.ingest_sales_export,
     "dedupe_archive": T.dedupe_archive,
+    "stream_sales_breakout": S.stream_sales_breakout,
+    "stream_batch_arrivals": S.stream_batch_arrivals,
+    "stream_late_sales_watch": S.stream_late_sales_watch,
     "catalog_issues": R.catalog_issues,
     "duplicate_distributor_links": R.duplicate_distributor_links,
     "shared_bundle_upcs": R.shared_bundle_upcs,
@@ -63,10 +74,10 @@ JOBS = {
 
 
 def test_every_sql_file_has_a_job():
-    assert {p.stem for p in SQL_DIR.glob("*.sql")} <= set(JOBS)
+    assert {p.stem for folder in SQL_DIRS for p in folder.glob("*.sql")} <= set(JOBS)
 
 
-@pytest.mark.parametrize("name", sorted(n for n in JOBS if (SQL_DIR / f"{n}.sql").exists()))
+@pytest.mark.parametrize("name", sorted(n for n in JOBS if sql_of(n) is not None))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_sql(spark, name, scale):
     import os
@@ -77,5 +88,5 @@ def test_matches_sql(spark, name, scale):
     if not os.path.isdir(folder):
         folder = os.path.join(os.path.dirname(tables_root().rstrip("/")), scale)
     df = JOBS[name](spark, folder)
-    sql = (SQL_DIR / f"{name}.sql").read_text()
+    sql = sql_of(name)
     assert_same_bag(rows_of_spark(df), rows_of_duck(duck(folder), sql), df.columns)
