@@ -74,3 +74,20 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, run_id: str) ->
         rename(spark, path, previous)
     rename(spark, staged, path)
     return previous
+
+
+def replace_filedate_partition(df: DataFrame, path: str, filedate) -> None:
+    """Overwrite the one ``filedate`` partition of the sales table at ``path`` with ``df``.
+
+    Every row must carry that date. Other partitions keep their files. Empty
+    content is refused, because a dynamic overwrite would leave the old
+    partition in place instead of emptying it.
+    """
+    from pyspark.sql import functions as F
+
+    stray = df.filter(~F.coalesce(F.col("filedate") == F.lit(filedate), F.lit(False))).limit(1).count()
+    if stray:
+        raise ValueError(f"rows for another date than {filedate} in the replacement")
+    if df.limit(1).count() == 0:
+        raise ValueError(f"empty replacement for {filedate} would leave the partition unchanged")
+    overwrite_partitions(df, path, ["filedate"])
