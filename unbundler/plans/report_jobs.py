@@ -189,3 +189,11 @@ def approx_top_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_parents_for_audit(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Up to five random bundle lines from every batch."""
     return approx.sample_parents_for_audit(read_sales(spark, tables_dir), seed)
+
+
+def item_value_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standalone value per item barcode that best explains the bundle prices."""
+    from unbundler.operators.item_values import item_value_estimate as estimate
+
+    c = read_catalog(spark, tables_dir)
+    return estimate(c.bundles, c.items)
