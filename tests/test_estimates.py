@@ -70,3 +70,13 @@ def test_audit_sample_takes_five_per_batch(spark):
     for r in first:
         per[r["account_key"]] = per.get(r["account_key"], 0) + 1
     assert per == {"acme": 5, "other": 3}
+
+
+def test_classifier_held_out_accuracy(spark, sf0001):
+    from unbundler.operators.classifier import held_out_accuracy
+    from unbundler.plans.report_jobs import bundle_line_classifier
+
+    scored = bundle_line_classifier(spark, sf0001).cache()
+    assert scored.count() == spark.read.parquet(f"{sf0001}/shop_sales.parquet").count()
+    assert held_out_accuracy(scored) >= 0.9
+    assert scored.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0

@@ -197,3 +197,10 @@ def item_value_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     c = read_catalog(spark, tables_dir)
     return estimate(c.bundles, c.items)
+
+
+def bundle_line_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sales line scored for how much it looks like a real bundle sale."""
+    from unbundler.operators.classifier import bundle_line_classifier as classify
+
+    return classify(read_sales(spark, tables_dir), read_table(spark, tables_dir, "bundle"))
