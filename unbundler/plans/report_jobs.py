@@ -204,3 +204,10 @@ def bundle_line_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     from unbundler.operators.classifier import bundle_line_classifier as classify
 
     return classify(read_sales(spark, tables_dir), read_table(spark, tables_dir, "bundle"))
+
+
+def restate_earlier_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earlier item lines re-priced at weighted shares of their archived bundle sale."""
+    from unbundler.operators.restate import restate_earlier_item_lines as restate
+
+    return restate(read_sales(spark, tables_dir), read_archive(spark, tables_dir))
