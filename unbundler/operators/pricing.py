@@ -47,12 +47,17 @@ def allocate_amounts(parents: DataFrame, catalog: Catalog) -> DataFrame:
     )
     matched = match_lines(parents.withColumn("_parent", _parent_token()), lines)
     per_parent = Window.partitionBy("_parent")
-    matched = matched.withColumn("_weight_sum", F.sum("weight").over(per_parent))
+    line_order = [F.col(c).asc_nulls_first() for c in ("bundle_item_upc", "bundle_item_name", "bundle_id", "bundle_item_id")]
+    matched = matched.withColumns(
+        {
+            "_weight_sum": F.sum("weight").over(per_parent),
+            "_line": F.row_number().over(per_parent.orderBy(*line_order)),
+        }
+    )
     split = F.coalesce(F.col("_weight_sum"), F.lit(0.0)) > 0
     # Parents that cannot be split keep one line with their own amounts.
     kept = (
-        matched.filter(~split)
-        .dropDuplicates(["_parent"])
+        matched.filter(~split & (F.col("_line") == 1))
         .select(
             [F.col("recordseq").alias("parent_recordseq")]
             + [
@@ -63,26 +68,31 @@ def allocate_amounts(parents: DataFrame, catalog: Catalog) -> DataFrame:
         )
     )
     rows = matched.filter(split).withColumn("_share", F.col("weight") / F.col("_weight_sum"))
-    order = [F.col("bundle_item_upc").asc_nulls_first(), F.col("bundle_item_name").asc_nulls_first()]
-    for amount in SPLIT_AMOUNTS:
-        cents = F.round(F.col(amount) * 100).cast("bigint")
-        exact = F.abs(cents).cast("double") * F.col("_share")
-        rows = rows.withColumns(
-            {
-                f"_{amount}_cents": cents,
-                f"_{amount}_base": F.floor(exact).cast("bigint"),
-                f"_{amount}_rem": exact - F.floor(exact),
-            }
-        )
-        rows = rows.withColumn(
-            f"_{amount}_left", F.abs(F.col(f"_{amount}_cents")) - F.sum(f"_{amount}_base").over(per_parent)
-        ).withColumn(
-            f"_{amount}_rank",
-            F.row_number().over(per_parent.orderBy(F.desc(f"_{amount}_rem"), *order)),
-        )
-        got = F.col(f"_{amount}_base") + F.when(F.col(f"_{amount}_rank") <= F.col(f"_{amount}_left"), 1).otherwise(0)
-        signed = F.when(F.col(f"_{amount}_cents") < 0, -got).otherwise(got)
-        rows = rows.withColumn(f"_{amount}_new", (signed.cast("double") / 100))
+    # One narrow row per line and amount, so a single window ranks the remainders of all amounts.
+    amounts = F.array(
+        *[F.struct(F.lit(i).alias("k"), F.round(F.col(a) * 100).cast("bigint").alias("cents")) for i, a in enumerate(SPLIT_AMOUNTS)]
+    )
+    narrow = rows.select(
+        "_parent", "_line", "bundle_item_upc", "bundle_item_name", "_share", F.explode(amounts).alias("a")
+    ).select("_parent", "_line", "bundle_item_upc", "bundle_item_name", "_share", "a.k", "a.cents")
+    exact = F.abs(F.col("cents")).cast("double") * F.col("_share")
+    narrow = narrow.withColumns({"_base": F.floor(exact).cast("bigint"), "_rem": exact - F.floor(exact)})
+    per_amount = Window.partitionBy("_parent", "k")
+    ranked = narrow.withColumns(
+        {
+            "_left": F.abs(F.col("cents")) - F.sum("_base").over(per_amount),
+            "_rank": F.row_number().over(
+                per_amount.orderBy(F.desc("_rem"), *line_order[:2], F.asc("_line"))
+            ),
+        }
+    )
+    got = F.col("_base") + F.when(F.col("_rank") <= F.col("_left"), 1).otherwise(0)
+    signed = F.when(F.col("cents") < 0, -got).otherwise(got)
+    ranked = ranked.withColumn("_new", signed.cast("double") / 100)
+    allocated = ranked.groupBy("_parent", "_line").agg(
+        *[F.max(F.when(F.col("k") == i, F.col("_new"))).alias(f"_{a}_new") for i, a in enumerate(SPLIT_AMOUNTS)]
+    )
+    rows = rows.join(allocated, ["_parent", "_line"])
     quantity = F.abs(F.col("net_quantity"))
     unit = F.when(quantity != 0, F.round(F.col("_gross_sales_new") / quantity, 2))
     replaced = {a: F.col(f"_{a}_new") for a in SPLIT_AMOUNTS}
