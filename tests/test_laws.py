@@ -86,3 +86,33 @@ def test_distinct_orders_within_five_percent(spark, sf001):
     )
     for r in exact:
         assert abs(est[r["k"]] - r["n"]) <= 0.05 * r["n"] + 1e-9
+
+
+def test_expansion_does_not_depend_on_partitioning(spark, sf001):
+    from unbundler.operators.breakout import expand_parents, select_parents
+    from unbundler.plans.defaults import DEFAULT_ACCOUNT, DEFAULT_FILEDATE
+    from unbundler.sources.tables import read_catalog, read_sales
+
+    sales = read_sales(spark, sf001)
+    catalog = read_catalog(spark, sf001)
+    results = [
+        expand_parents(select_parents(sales.repartition(n), DEFAULT_FILEDATE, DEFAULT_ACCOUNT), catalog)
+        for n in (1, 7)
+    ]
+    assert results[0].exceptAll(results[1]).count() == 0 and results[1].exceptAll(results[0]).count() == 0
+
+
+def test_child_ids_do_not_depend_on_partitioning(spark, sf001):
+    from unbundler.operators.ids import assign_consecutive_ids
+
+    children = B.expand_bundles(spark, sf001)
+    order = [F.col(c).asc_nulls_first() for c in ("parent_recordseq", "variant_id", "product_title", "net_sales")]
+    a = assign_consecutive_ids(children.repartition(1), order, 1, "recordseq").select("recordseq", "parent_recordseq", "variant_id")
+    b = assign_consecutive_ids(children.repartition(5), order, 1, "recordseq").select("recordseq", "parent_recordseq", "variant_id")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_bundle_lines_are_published_by_name(spark, sf001):
+    direct = B.bundle_lines(spark, sf001)
+    by_name = spark.table("bundle_lines")
+    assert direct.exceptAll(by_name).count() == 0 and by_name.count() == direct.count()

@@ -182,6 +182,7 @@ def remove_parents(sales: DataFrame, parents: DataFrame, filedate, account) -> D
     The test sits inside the anti join's condition, so rows with a NULL title
     or account are kept, and a NULL record id never matches.
     """
-    ids = parents.select(F.col("recordseq").alias("_parent_id")).filter(F.col("_parent_id").isNotNull()).distinct()
+    # An anti join ignores repeats on its right side, so the ids need no de-duplication shuffle.
+    ids = parents.select(F.col("recordseq").alias("_parent_id")).filter(F.col("_parent_id").isNotNull())
     cond = (sales["recordseq"] == ids["_parent_id"]) & is_parent(filedate, account)
     return sales.join(ids, cond, "left_anti")

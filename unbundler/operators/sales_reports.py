@@ -122,10 +122,25 @@ def flag_late_lines(lines: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def reloaded_sales_lines(sales: DataFrame) -> DataFrame:
-    """Groups of lines equal in every column but the load id and load time."""
+    """Groups of lines equal in every column but the load id and load time.
+
+    Grouping by all 50 content columns would shuffle every full row. Instead a
+    64-bit hash of the content is counted first (a narrow partial aggregate);
+    only lines whose hash occurs more than once are then grouped exactly on
+    their content, so a hash collision can never merge different lines.
+    """
     content = [c for c in sales.columns if c not in ("recordseq", "createdate")]
+    fingerprint = F.xxhash64(*[F.col(c) for c in content])
+    hashed = sales.withColumn("_fingerprint", fingerprint)
+    repeated = (
+        hashed.groupBy("_fingerprint")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .select("_fingerprint")
+    )
+    candidates = hashed.join(repeated, "_fingerprint", "left_semi")
     return (
-        sales.groupBy(*content)
+        candidates.groupBy(*content)
         .agg(
             F.min("recordseq").alias("recordseq"),
             F.count(F.lit(1)).alias("copies"),

@@ -102,8 +102,10 @@ def bundle_item_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bundle_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each catalog item's weight and prorated price, once per distributor link."""
-    return weighted_lines(read_catalog(spark, tables_dir))
+    """Each catalog item's weight and prorated price, once per link; also published as view ``bundle_lines``."""
+    lines = weighted_lines(read_catalog(spark, tables_dir))
+    lines.createOrReplaceTempView("bundle_lines")
+    return spark.table("bundle_lines")
 
 
 def bundle_lines_zero_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
