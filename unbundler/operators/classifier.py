@@ -30,6 +30,8 @@ from unbundler.operators.sales_reports import WHOLE_WORD_BUNDLE
 HOLD_OUT = 0.2
 # Size of the hashed word space.
 WORD_FEATURES = 1 << 16
+# Optimiser iterations of the logistic regression.
+MAX_ITERATIONS = 20
 
 
 def _features(sales: DataFrame, bundles: DataFrame, seed: int) -> DataFrame:
@@ -57,7 +59,7 @@ def bundle_line_classifier(sales: DataFrame, bundles: DataFrame, seed: int = 42)
             RegexTokenizer(inputCol="title", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
             HashingTF(inputCol="words", outputCol="word_counts", numFeatures=WORD_FEATURES),
             VectorAssembler(inputCols=["word_counts", "whole_word", "has_variant", "item_line"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=MAX_ITERATIONS, regParam=0.01),
         ]
     )
     model = pipeline.fit(data.filter(~F.col("held_out")))
