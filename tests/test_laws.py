@@ -116,3 +116,17 @@ def test_bundle_lines_are_published_by_name(spark, sf001):
     direct = B.bundle_lines(spark, sf001)
     by_name = spark.table("bundle_lines")
     assert direct.exceptAll(by_name).count() == 0 and by_name.count() == direct.count()
+
+
+def test_pending_breakout_keeps_revenue_per_date(spark, sf001):
+    from unbundler.sources.tables import read_sales
+
+    before = read_sales(spark, sf001)
+    after = B.breakout_pending_batches(spark, sf001)
+    def per_date(df):
+        return df.groupBy("filedate").agg(F.sum(F.round(F.col("net_sales") * 100)).alias("cents"))
+
+    b, a = per_date(before), per_date(after).withColumnRenamed("cents", "after_cents")
+    diff = b.join(a, "filedate").filter(F.col("cents") != F.col("after_cents"))
+    assert diff.count() == 0
+    assert after.filter(F.col("parent_recordseq").isNotNull()).count() > 0

@@ -45,6 +45,7 @@ def allocate_amounts(parents: DataFrame, catalog: Catalog) -> DataFrame:
             F.try_divide(F.coalesce(F.col("bundle_item_price"), F.lit(0.0)), F.col("item_total")), F.lit(0.0)
         ),
     )
+    types = dict(parents.dtypes)
     matched = match_lines(parents.withColumn("_parent", _parent_token()), lines)
     per_parent = Window.partitionBy("_parent")
     line_order = [F.col(c).asc_nulls_first() for c in ("bundle_item_upc", "bundle_item_name", "bundle_id", "bundle_item_id")]
@@ -61,8 +62,8 @@ def allocate_amounts(parents: DataFrame, catalog: Catalog) -> DataFrame:
         .select(
             [F.col("recordseq").alias("parent_recordseq")]
             + [
-                F.lit(None).cast(t).alias(c) if c in ("product_title", "variant_id", "fix_upc") else F.col(c)
-                for c, t in parents.dtypes
+                F.lit(None).cast(types[c]).alias(c) if c in ("product_title", "variant_id", "fix_upc") else F.col(c)
+                for c in SALES_COLUMNS
                 if c != "recordseq"
             ]
         )
@@ -104,7 +105,6 @@ def allocate_amounts(parents: DataFrame, catalog: Catalog) -> DataFrame:
             "fix_upc": F.col("bundle_item_upc"),
         }
     )
-    types = dict(parents.dtypes)
     split_rows = rows.select(
         [F.col("recordseq").alias("parent_recordseq")]
         + [

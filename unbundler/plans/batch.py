@@ -206,8 +206,6 @@ class BatchBreakout:
                 match_variant=opts.match_variant,
                 pricing=opts.pricing,
             )
-        if opts.keep_unmatched:
-            children = children.filter(F.col("product_title").isNotNull() | F.col("variant_id").isNotNull())
         start = max_id(sales, "recordseq") + 1
         numbered = assign_consecutive_ids(
             children, [F.col(c).asc_nulls_first() for c in CHILD_ID_ORDER], start, "recordseq"

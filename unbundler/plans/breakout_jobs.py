@@ -160,6 +160,31 @@ def breakout_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.run().sales
 
 
+def breakout_pending_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales table after breaking out every never-processed batch with the corrections on.
+
+    Children carry the parent's real amounts split in cents (so every batch keeps
+    its revenue to the cent), record their parent, and parents without catalog
+    lines stay in place for the catalog to be completed first.
+    """
+    from unbundler.plans.backfill import pending_batches
+    from unbundler.sources.tables import read_archive
+
+    store, stage_root = load_store(spark, tables_dir, "pending")
+    batches = pending_batches(read_sales(spark, tables_dir), read_archive(spark, tables_dir))
+    job = BatchBreakout(
+        spark=spark,
+        store=store,
+        catalog=read_catalog(spark, tables_dir),
+        filedate=None,
+        account=None,
+        stage_root=stage_root,
+        batches=batches,
+        options=BreakoutOptions(pricing="allocated", keep_unmatched=True, track_lineage=True),
+    )
+    return job.run().sales.select(SALES_COLUMNS + ["parent_recordseq"])
+
+
 def breakout_batch(spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT) -> DataFrame:
     """The sales table after breaking out one batch."""
     return run_breakout(spark, tables_dir, filedate, account).sales
