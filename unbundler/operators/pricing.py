@@ -71,7 +71,10 @@ def allocate_amounts(parents: DataFrame, catalog: Catalog) -> DataFrame:
     rows = matched.filter(split).withColumn("_share", F.col("weight") / F.col("_weight_sum"))
     # One narrow row per line and amount, so a single window ranks the remainders of all amounts.
     amounts = F.array(
-        *[F.struct(F.lit(i).alias("k"), F.round(F.col(a) * 100).cast("bigint").alias("cents")) for i, a in enumerate(SPLIT_AMOUNTS)]
+        *[
+            F.struct(F.lit(i).alias("k"), F.round(F.col(a) * 100).cast("bigint").alias("cents"))
+            for i, a in enumerate(SPLIT_AMOUNTS)
+        ]
     )
     narrow = rows.select(
         "_parent", "_line", "bundle_item_upc", "bundle_item_name", "_share", F.explode(amounts).alias("a")

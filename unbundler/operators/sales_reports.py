@@ -200,7 +200,11 @@ def batch_reconciliation(parents: DataFrame, catalog: Catalog) -> DataFrame:
     tagged = parents.select(
         F.lit(1).alias("is_parent"), F.col("net_sales").alias("parent_net"),
         F.lit(None).cast("double").alias("child_net"), F.lit(False).alias("unmatched"),
-    ).unionByName(children.select(F.lit(0).alias("is_parent"), F.lit(None).cast("double").alias("parent_net"), "child_net", "unmatched"))
+    ).unionByName(
+        children.select(
+            F.lit(0).alias("is_parent"), F.lit(None).cast("double").alias("parent_net"), "child_net", "unmatched"
+        )
+    )
     return tagged.agg(
         F.count(F.when(F.col("is_parent") == 1, 1)).alias("parents"),
         F.sum("parent_net").alias("parent_net"),
@@ -276,9 +280,9 @@ def item_revenue_by_month(sales: DataFrame, catalog: Catalog) -> DataFrame:
         "net_quantity",
     )
     matched = match_lines(bundle, lines, how="inner")
-    per_line_item = matched.groupBy("_line", "recordseq", "month", "net_sales", "net_quantity", "bundle_item_upc").agg(
-        F.sum("weight").alias("item_weight")
-    )
+    per_line_item = matched.groupBy(
+        "_line", "recordseq", "month", "net_sales", "net_quantity", "bundle_item_upc"
+    ).agg(F.sum("weight").alias("item_weight"))
     per_line = Window.partitionBy("_line", "recordseq")
     shared = per_line_item.withColumn("_weight_sum", F.sum("item_weight").over(per_line)).filter(
         F.col("_weight_sum") > 0
@@ -294,7 +298,9 @@ def top_bundles_by_units(sales: DataFrame, k: int = 10) -> DataFrame:
     units = (
         _bundle_lines(sales)
         .filter(F.col("product_id").isNotNull())
-        .groupBy(month_of().alias("month"), account_key().alias("account_key"), text_key("product_id").alias("product_key"))
+        .groupBy(
+            month_of().alias("month"), account_key().alias("account_key"), text_key("product_id").alias("product_key")
+        )
         .agg(F.sum("net_quantity").cast("bigint").alias("units"))
     )
     ranked = units.withColumn(
@@ -303,7 +309,8 @@ def top_bundles_by_units(sales: DataFrame, k: int = 10) -> DataFrame:
             Window.partitionBy("month", "account_key").orderBy(F.desc_nulls_last("units"), F.asc("product_key"))
         ),
     )
-    return ranked.filter(F.col("rank") <= k).select("month", "account_key", F.col("rank").cast("int"), "product_key", "units")
+    top = ranked.filter(F.col("rank") <= k)
+    return top.select("month", "account_key", F.col("rank").cast("int"), "product_key", "units")
 
 
 def bundle_share_of_revenue(sales: DataFrame) -> DataFrame:
@@ -348,7 +355,9 @@ def bundle_discount_rate(sales: DataFrame) -> DataFrame:
         )
     )
     rate = F.when(F.col("gross_sales") != 0, -F.col("discounts") / F.col("gross_sales"))
-    return monthly.select("month", "account_key", "gross_sales", "discounts", rate.alias("discount_rate"), "discounted_lines")
+    return monthly.select(
+        "month", "account_key", "gross_sales", "discounts", rate.alias("discount_rate"), "discounted_lines"
+    )
 
 
 def item_units_after_breakout(sales: DataFrame) -> DataFrame:
@@ -402,7 +411,10 @@ def conform_archive_rows(sales: DataFrame) -> DataFrame:
         & F.col("accountname").isNotNull()
     )
     problems = [
-        F.when(too_long(source, TEXT_LIMIT), F.struct(F.lit(target).alias("column_name"), F.lit("too_long").alias("problem")))
+        F.when(
+            too_long(source, TEXT_LIMIT),
+            F.struct(F.lit(target).alias("column_name"), F.lit("too_long").alias("problem")),
+        )
         for target, source in ARCHIVED_TEXT.items()
     ]
     overflow = F.col("net_sales").isNotNull() & F.col("net_sales").try_cast("decimal(18,4)").isNull()

@@ -258,15 +258,16 @@ class BatchBreakout:
             dates = parents.select(F.col("filedate").alias("_date")).distinct()
             current = self.sales()
             touched = current.join(dates, current["filedate"] == dates["_date"], "left_semi")
-            restored = touched.join(children, "recordseq", "left_anti").select(schema.fieldNames()).unionByName(
-                parents.select(schema.fieldNames())
-            )
-            write_table(restored, self._part("undo_partition"), ["filedate"])
-            overwrite_partitions(read_path(self.spark, self._part("undo_partition"), schema), self.store.sales, ["filedate"])
+            columns = schema.fieldNames()
+            restored = touched.join(children, "recordseq", "left_anti").select(columns)
+            write_table(restored.unionByName(parents.select(columns)), self._part("undo_partition"), ["filedate"])
+            content = read_path(self.spark, self._part("undo_partition"), schema)
+            overwrite_partitions(content, self.store.sales, ["filedate"])
             staged_archive = read_path(self.spark, self._part("archive"), ARCHIVE_SCHEMA)
             archive = self.archive()
             cond = [archive[c].eqNullSafe(staged_archive[c]) for c in ARCHIVE_COLUMNS]
-            replace_table(self.spark, archive.join(staged_archive, cond, "left_anti"), self.store.archive, f"undo-{self.run_id}")
+            kept_archive = archive.join(staged_archive, cond, "left_anti")
+            replace_table(self.spark, kept_archive, self.store.archive, f"undo-{self.run_id}")
             self._mark("undone")
         return self.result()
 

@@ -36,7 +36,9 @@ from unbundler.schemas import SALES_COLUMNS
 from unbundler.sources.tables import read_catalog, read_sales
 
 
-def select_bundle_sales(spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT) -> DataFrame:
+def select_bundle_sales(
+    spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT
+) -> DataFrame:
     """The bundle sales lines (parents) of one batch, as they stand."""
     return select_parents(read_sales(spark, tables_dir), filedate, account)
 
@@ -53,40 +55,54 @@ def archive_bundle_sales(
     return archive_rows(select_bundle_sales(spark, tables_dir, filedate, account), created_at, created_by)
 
 
-def expand_bundles(spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT, **options) -> DataFrame:
+def expand_bundles(
+    spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT, **options
+) -> DataFrame:
     """Item lines replacing one batch's parents, tagged with ``parent_recordseq``; no ids yet."""
     parents = select_bundle_sales(spark, tables_dir, filedate, account)
     return expand_parents(parents, read_catalog(spark, tables_dir), **options)
 
 
-def breakout_weighted_pricing(spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT) -> DataFrame:
+def breakout_weighted_pricing(
+    spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT
+) -> DataFrame:
     """Item lines priced at each item's weighted share of the bundle price."""
     return expand_bundles(spark, tables_dir, filedate, account, pricing="weighted")
 
 
-def breakout_dedupe_distributors(spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT) -> DataFrame:
+def breakout_dedupe_distributors(
+    spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT
+) -> DataFrame:
     """Item lines counting each catalog item once, however many distributor links its bundle has."""
     return expand_bundles(spark, tables_dir, filedate, account, dedupe_links=True)
 
 
-def breakout_match_variant(spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT) -> DataFrame:
+def breakout_match_variant(
+    spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT
+) -> DataFrame:
     """Item lines from the catalog row of the variant sold only."""
     return expand_bundles(spark, tables_dir, filedate, account, match_variant=True)
 
 
-def breakout_allocated_pricing(spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT) -> DataFrame:
+def breakout_allocated_pricing(
+    spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT
+) -> DataFrame:
     """Item lines carrying the parent's real amounts split by weight in whole cents."""
     parents = select_bundle_sales(spark, tables_dir, filedate, account)
     return allocate_amounts(parents, read_catalog(spark, tables_dir)).select(CHILD_COLUMNS)
 
 
-def remove_bundle_parents(spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT) -> DataFrame:
+def remove_bundle_parents(
+    spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT
+) -> DataFrame:
     """The sales table without one batch's parents."""
     sales = read_sales(spark, tables_dir)
     return remove_parents(sales, select_parents(sales, filedate, account), filedate, account)
 
 
-def assign_child_ids(spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT) -> DataFrame:
+def assign_child_ids(
+    spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT
+) -> DataFrame:
     """Consecutive new sales ids for one batch's item lines, following the table's largest id."""
     sales = read_sales(spark, tables_dir)
     children = expand_parents(select_parents(sales, filedate, account), read_catalog(spark, tables_dir))
@@ -185,22 +201,30 @@ def breakout_pending_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.run().sales.select(SALES_COLUMNS + ["parent_recordseq"])
 
 
-def breakout_batch(spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT) -> DataFrame:
+def breakout_batch(
+    spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT
+) -> DataFrame:
     """The sales table after breaking out one batch."""
     return run_breakout(spark, tables_dir, filedate, account).sales
 
 
-def breakout_archive(spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT) -> DataFrame:
+def breakout_archive(
+    spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT
+) -> DataFrame:
     """The archive after breaking out one batch: earlier rows plus one per replaced parent."""
     return run_breakout(spark, tables_dir, filedate, account).archive
 
 
-def breakout_keep_unmatched(spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT) -> DataFrame:
+def breakout_keep_unmatched(
+    spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT
+) -> DataFrame:
     """The sales table after a breakout that leaves parents without catalog lines in place."""
     return run_breakout(spark, tables_dir, filedate, account, BreakoutOptions(keep_unmatched=True)).sales
 
 
-def breakout_with_lineage(spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT) -> DataFrame:
+def breakout_with_lineage(
+    spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT
+) -> DataFrame:
     """The sales table after a rerun-safe breakout that records each child's parent."""
     result = run_breakout(spark, tables_dir, filedate, account, BreakoutOptions(track_lineage=True))
     return result.sales.select(SALES_COLUMNS + ["parent_recordseq"])

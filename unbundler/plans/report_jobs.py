@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from unbundler.operators import approx, catalog_reports, sales_reports
 from unbundler.operators.breakout import select_parents
@@ -108,7 +107,9 @@ def archived_not_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.archived_not_removed(read_sales(spark, tables_dir), read_archive(spark, tables_dir))
 
 
-def batch_reconciliation(spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT) -> DataFrame:
+def batch_reconciliation(
+    spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT
+) -> DataFrame:
     """One batch's parent revenue next to its children's revenue."""
     parents = select_parents(read_sales(spark, tables_dir), filedate, account)
     return sales_reports.batch_reconciliation(parents, read_catalog(spark, tables_dir))

@@ -63,7 +63,13 @@ def _idempotent_writer(path: str):
 
 
 def stream_sales_breakout(
-    spark: SparkSession, source: str, catalog: Catalog, output: str, checkpoint: str, files_per_trigger: int | None = None, pattern: str | None = None
+    spark: SparkSession,
+    source: str,
+    catalog: Catalog,
+    output: str,
+    checkpoint: str,
+    files_per_trigger: int | None = None,
+    pattern: str | None = None,
 ) -> None:
     """Expand arriving bundle lines into item lines, written to their own table at ``output``."""
     lines = read_sales_stream(spark, source, files_per_trigger, pattern)
@@ -85,7 +91,12 @@ def stream_sales_breakout(
 
 
 def stream_batch_arrivals(
-    spark: SparkSession, source: str, output: str, checkpoint: str, files_per_trigger: int | None = None, pattern: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    files_per_trigger: int | None = None,
+    pattern: str | None = None,
 ) -> None:
     """Keep per-batch arrival counts up to date at ``output`` as lines arrive."""
     lines = read_sales_stream(spark, source, files_per_trigger, pattern).filter(
@@ -114,7 +125,13 @@ def stream_batch_arrivals(
 
 
 def stream_late_sales_watch(
-    spark: SparkSession, source: str, archive: DataFrame, output: str, checkpoint: str, files_per_trigger: int | None = None, pattern: str | None = None
+    spark: SparkSession,
+    source: str,
+    archive: DataFrame,
+    output: str,
+    checkpoint: str,
+    files_per_trigger: int | None = None,
+    pattern: str | None = None,
 ) -> None:
     """Flag arriving bundle lines of batches the archive shows as already broken out."""
     batches = archived_batches(archive)
