@@ -80,3 +80,13 @@ def test_classifier_held_out_accuracy(spark, sf0001):
     assert scored.count() == spark.read.parquet(f"{sf0001}/shop_sales.parquet").count()
     assert held_out_accuracy(scored) >= 0.9
     assert scored.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_numbered_rows_match_a_global_row_number(spark):
+    from unbundler.operators.ids import numbered_rows
+
+    df = spark.range(0, 3000, numPartitions=5).select((F.col("id") % 17).alias("a"), "id")
+    with numbered_rows(df, [F.col("a"), F.col("id")], 1, "n") as numbered:
+        rows = sorted(numbered.collect(), key=lambda r: r["n"])
+    assert [r["n"] for r in rows] == list(range(1, 3001))
+    assert [(r["a"], r["id"]) for r in rows] == sorted((r["a"], r["id"]) for r in rows)

@@ -124,14 +124,21 @@ def expansion_lines(
     )
 
 
-def match_lines(parents: DataFrame, lines: DataFrame, *, match_variant: bool = False, how: str = "left") -> DataFrame:
+def match_lines(
+    parents: DataFrame,
+    lines: DataFrame,
+    *,
+    match_variant: bool = False,
+    how: str = "left",
+    salt_source: Column | None = None,
+) -> DataFrame:
     """Parents joined to the catalog lines of their product (and variant)."""
     sales_keys = [text_key("product_id")]
     line_keys = ["line_key"]
     if match_variant:
         sales_keys.append(text_key("variant_id"))
         line_keys.append("variant_key")
-    return join_to_catalog(parents, lines, sales_keys, line_keys, how)
+    return join_to_catalog(parents, lines, sales_keys, line_keys, how, salt_source=salt_source)
 
 
 def child_rows(matched: DataFrame) -> DataFrame:

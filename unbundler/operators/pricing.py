@@ -37,6 +37,10 @@ def allocate_amounts(parents: DataFrame, catalog: Catalog) -> DataFrame:
     the absolute quantity, in cents, NULL for a zero quantity. A parent with no
     line, or whose weights sum to zero, keeps its amounts on one line whose item
     columns are NULL.
+
+    All splitting runs on narrow rows (parent token, line, amounts); the wide
+    parent rows are joined to the result once, with a left join that also
+    yields the single line of a parent that cannot be split.
     """
     totals = bundle_item_totals(catalog.bundles, catalog.items).select("bundle_id", "item_total")
     lines = expansion_lines(catalog).join(totals, "bundle_id", "left").withColumn(
@@ -45,75 +49,66 @@ def allocate_amounts(parents: DataFrame, catalog: Catalog) -> DataFrame:
             F.try_divide(F.coalesce(F.col("bundle_item_price"), F.lit(0.0)), F.col("item_total")), F.lit(0.0)
         ),
     )
-    types = dict(parents.dtypes)
-    matched = match_lines(parents.withColumn("_parent", _parent_token()), lines)
+    keyed = parents.withColumn("_parent", _parent_token())
+    # Partition the narrow parents by their token once: the catalog join keeps this partitioning and
+    # the per-parent windows below reuse it, so the fan-out to item lines runs in parallel without
+    # another exchange.
+    narrow_parents = keyed.select("_parent", "product_id", *SPLIT_AMOUNTS).repartition("_parent")
+    matched = match_lines(narrow_parents, lines, how="inner", salt_source=F.col("_parent"))
     per_parent = Window.partitionBy("_parent")
-    line_order = [F.col(c).asc_nulls_first() for c in ("bundle_item_upc", "bundle_item_name", "bundle_id", "bundle_item_id")]
+    line_order = [
+        F.col(c).asc_nulls_first() for c in ("bundle_item_upc", "bundle_item_name", "bundle_id", "bundle_item_id")
+    ]
     matched = matched.withColumns(
         {
             "_weight_sum": F.sum("weight").over(per_parent),
             "_line": F.row_number().over(per_parent.orderBy(*line_order)),
         }
     )
-    split = F.coalesce(F.col("_weight_sum"), F.lit(0.0)) > 0
-    # Parents that cannot be split keep one line with their own amounts.
-    kept = (
-        matched.filter(~split & (F.col("_line") == 1))
-        .select(
-            [F.col("recordseq").alias("parent_recordseq")]
-            + [
-                F.lit(None).cast(types[c]).alias(c) if c in ("product_title", "variant_id", "fix_upc") else F.col(c)
-                for c in SALES_COLUMNS
-                if c != "recordseq"
-            ]
-        )
-    )
-    rows = matched.filter(split).withColumn("_share", F.col("weight") / F.col("_weight_sum"))
-    # One narrow row per line and amount, so a single window ranks the remainders of all amounts.
+    rows = matched.filter(F.col("_weight_sum") > 0).withColumn("_share", F.col("weight") / F.col("_weight_sum"))
+    # One row per line and amount, so a single window ranks the remainders of all amounts.
     amounts = F.array(
         *[
             F.struct(F.lit(i).alias("k"), F.round(F.col(a) * 100).cast("bigint").alias("cents"))
             for i, a in enumerate(SPLIT_AMOUNTS)
         ]
     )
-    narrow = rows.select(
-        "_parent", "_line", "bundle_item_upc", "bundle_item_name", "_share", F.explode(amounts).alias("a")
-    ).select("_parent", "_line", "bundle_item_upc", "bundle_item_name", "_share", "a.k", "a.cents")
+    item = ["_parent", "_line", "bundle_item_upc", "bundle_item_name"]
+    narrow = rows.select(*item, "_share", F.explode(amounts).alias("a")).select(*item, "_share", "a.k", "a.cents")
     exact = F.abs(F.col("cents")).cast("double") * F.col("_share")
     narrow = narrow.withColumns({"_base": F.floor(exact).cast("bigint"), "_rem": exact - F.floor(exact)})
     per_amount = Window.partitionBy("_parent", "k")
     ranked = narrow.withColumns(
         {
             "_left": F.abs(F.col("cents")) - F.sum("_base").over(per_amount),
-            "_rank": F.row_number().over(
-                per_amount.orderBy(F.desc("_rem"), *line_order[:2], F.asc("_line"))
-            ),
+            "_rank": F.row_number().over(per_amount.orderBy(F.desc("_rem"), *line_order[:2], F.asc("_line"))),
         }
     )
     got = F.col("_base") + F.when(F.col("_rank") <= F.col("_left"), 1).otherwise(0)
     signed = F.when(F.col("cents") < 0, -got).otherwise(got)
     ranked = ranked.withColumn("_new", signed.cast("double") / 100)
-    allocated = ranked.groupBy("_parent", "_line").agg(
+    allocated = ranked.groupBy(*item).agg(
         *[F.max(F.when(F.col("k") == i, F.col("_new"))).alias(f"_{a}_new") for i, a in enumerate(SPLIT_AMOUNTS)]
     )
-    rows = rows.join(allocated, ["_parent", "_line"])
+    joined = keyed.join(allocated, "_parent", "left")
+    split = F.col("_line").isNotNull()
     quantity = F.abs(F.col("net_quantity"))
     unit = F.when(quantity != 0, F.round(F.col("_gross_sales_new") / quantity, 2))
-    replaced = {a: F.col(f"_{a}_new") for a in SPLIT_AMOUNTS}
+    replaced = {a: F.when(split, F.col(f"_{a}_new")).otherwise(F.col(a)) for a in SPLIT_AMOUNTS}
     replaced.update(
         {
-            "product_price": unit,
-            "product_title": F.col("bundle_item_name"),
-            "variant_id": F.col("bundle_item_upc"),
-            "fix_upc": F.col("bundle_item_upc"),
+            "product_price": F.when(split, unit).otherwise(F.col("product_price")),
+            "product_title": F.when(split, F.col("bundle_item_name")),
+            "variant_id": F.when(split, F.col("bundle_item_upc")),
+            "fix_upc": F.when(split, F.col("bundle_item_upc")),
         }
     )
-    split_rows = rows.select(
+    types = dict(parents.dtypes)
+    return joined.select(
         [F.col("recordseq").alias("parent_recordseq")]
         + [
             (replaced[c].cast(types[c]) if c in replaced else F.col(c)).alias(c)
             for c in SALES_COLUMNS
             if c != "recordseq"
         ]
-    )
-    return split_rows.unionByName(kept.select(CHILD_COLUMNS))
+    ).select(CHILD_COLUMNS)

@@ -271,13 +271,18 @@ def item_revenue_by_month(sales: DataFrame, catalog: Catalog) -> DataFrame:
         "weight",
         F.coalesce(F.try_divide(F.coalesce("bundle_item_price", F.lit(0.0)), F.col("item_total")), F.lit(0.0)),
     )
-    bundle = _bundle_lines(sales).select(
-        F.xxhash64(*[F.col(c) for c in sales.columns]).alias("_line"),
-        "recordseq",
-        "product_id",
-        month_of().alias("month"),
-        "net_sales",
-        "net_quantity",
+    # Partitioned once by sales line: the grouping and the per-line window below reuse it.
+    bundle = (
+        _bundle_lines(sales)
+        .select(
+            F.xxhash64(*[F.col(c) for c in sales.columns]).alias("_line"),
+            "recordseq",
+            "product_id",
+            month_of().alias("month"),
+            "net_sales",
+            "net_quantity",
+        )
+        .repartition("_line")
     )
     matched = match_lines(bundle, lines, how="inner")
     per_line_item = matched.groupBy(

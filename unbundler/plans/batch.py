@@ -39,7 +39,7 @@ from unbundler.operators.breakout import (
     select_parents,
 )
 from unbundler.operators.catalog import Catalog
-from unbundler.operators.ids import assign_consecutive_ids, max_id
+from unbundler.operators.ids import max_id, numbered_rows
 from unbundler.operators.pricing import allocate_amounts
 from unbundler.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, SALES_COLUMNS, SALES_SCHEMA, check_text_limit, too_long
 from unbundler.sources.sinks import append_rows, overwrite_partitions, path_exists, write_marker, write_table
@@ -207,10 +207,9 @@ class BatchBreakout:
                 pricing=opts.pricing,
             )
         start = max_id(sales, "recordseq") + 1
-        numbered = assign_consecutive_ids(
-            children, [F.col(c).asc_nulls_first() for c in CHILD_ID_ORDER], start, "recordseq"
-        )
-        write_table(numbered.select(["recordseq"] + CHILD_COLUMNS), self._part("children"))
+        order = [F.col(c).asc_nulls_first() for c in CHILD_ID_ORDER]
+        with numbered_rows(children, order, start, "recordseq") as numbered:
+            write_table(numbered.select(["recordseq"] + CHILD_COLUMNS), self._part("children"))
 
         staged_children = read_path(
             self.spark, self._part("children"), sales_schema(True)
