@@ -13,7 +13,7 @@ of adding it twice.
 - ``stream_batch_arrivals``: running per-batch counts of lines, bundle lines
   and late lines. The state has one row per (filedate, account) batch; late
   rows are never dropped, so no watermark is set. Each micro-batch rewrites the
-  whole, small, result table.
+  whole, small, result table at ``<output>/latest``.
 - ``stream_late_sales_watch``: bundle lines whose batch the archive already
   shows as broken out, joined against a static per-batch summary of the archive.
 """
@@ -111,8 +111,8 @@ def stream_batch_arrivals(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.coalesce(1), f"{output}/epoch={batch_id}")
-        write_table(batch.sparkSession.read.parquet(f"{output}/epoch={batch_id}"), f"{output}/latest")
+        # Complete mode hands over the whole (small) result each time; a replayed batch rewrites it.
+        write_table(batch.coalesce(1), f"{output}/latest")
 
     query = (
         counts.writeStream.outputMode("complete")
