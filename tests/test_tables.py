@@ -105,3 +105,29 @@ def test_archive_after_breakout_is_old_rows_plus_summaries(spark, sf001):
     new = B.archive_bundle_sales(spark, sf001).drop("createdate", "createuser")
     expected = old.unionByName(new)
     assert after.exceptAll(expected).count() == 0 and expected.exceptAll(after).count() == 0
+
+
+def test_create_tables_keeps_existing_rows_unless_replaced(spark):
+    from unbundler.plans.catalog_maintenance import create_tables
+
+    root = folder()
+    assert create_tables(spark, root) == ["bundle", "bundle_item", "bundle_distributor", "bundle_archive"]
+    bundle = f"{root}/bundle.parquet"
+    load_catalog(spark, spark.createDataFrame([(None, "p", "v", None, "n", 207, 1.0)], BUNDLE_SCHEMA), bundle)
+    assert create_tables(spark, root) == []
+    assert read_path(spark, bundle, BUNDLE_SCHEMA).count() == 1
+    assert "bundle" in create_tables(spark, root, replace=True)
+    assert read_path(spark, bundle, BUNDLE_SCHEMA).count() == 0
+
+
+def test_items_get_ids_and_links_get_the_account_default(spark):
+    from unbundler.plans.catalog_maintenance import create_tables, load_items, load_links
+
+    root = folder()
+    create_tables(spark, root)
+    items = spark.createDataFrame([("U1", "shirt", 1, 5.0), ("U2", "pin", 1, 2.0)],
+                                  "bundle_item_upc STRING, bundle_item_name STRING, bundle_id BIGINT, bundle_item_price DOUBLE")
+    out = load_items(spark, items, f"{root}/bundle_item.parquet")
+    assert sorted(r["bundle_item_id"] for r in out.collect()) == [1, 2]
+    links = spark.createDataFrame([(207, 1, "WEBSHOP")], "bundle_dist_id INT, bundle_id BIGINT, bundle_dist_name STRING")
+    assert load_links(spark, links, f"{root}/bundle_distributor.parquet").first()["bundle_dist_acct"] == "N/A"
