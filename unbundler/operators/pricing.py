@@ -21,10 +21,14 @@ SPLIT_AMOUNTS = ["total_sales", "discounts", "gross_sales", "net_sales", "return
 
 
 def _parent_token() -> F.Column:
-    """Identifies one parent row among the joined rows, even if its record id were NULL."""
+    """A hash of the whole parent row; with the record id it identifies a parent even if the id were NULL."""
     return F.xxhash64(*[F.col(c) for c in SALES_COLUMNS])
 
 
+# A parent is its record id (unique by the table's rules) together with the hash of its row.
+PARENT = ["recordseq", "_parent"]
+
+
 def allocate_amounts(parents: DataFrame, catalog: Catalog) -> DataFrame:
     """Children whose amounts are the parent's amounts split by item weight in cents.
 
@@ -53,9 +57,9 @@ def allocate_amounts(parents: DataFrame, catalog: Catalog) -> DataFrame:
     # Partition the narrow parents by their token once: the catalog join keeps this partitioning and
     # the per-parent windows below reuse it, so the fan-out to item lines runs in parallel without
     # another exchange.
-    narrow_parents = keyed.select("_parent", "product_id", *SPLIT_AMOUNTS).repartition("_parent")
+    narrow_parents = keyed.select(*PARENT, "product_id", *SPLIT_AMOUNTS).repartition(*PARENT)
     matched = match_lines(narrow_parents, lines, how="inner", salt_source=F.col("_parent"))
-    per_parent = Window.partitionBy("_parent")
+    per_parent = Window.partitionBy(*PARENT)
     line_order = [
         F.col(c).asc_nulls_first() for c in ("bundle_item_upc", "bundle_item_name", "bundle_id", "bundle_item_id")
     ]
@@ -73,11 +77,11 @@ def allocate_amounts(parents: DataFrame, catalog: Catalog) -> DataFrame:
             for i, a in enumerate(SPLIT_AMOUNTS)
         ]
     )
-    item = ["_parent", "_line", "bundle_item_upc", "bundle_item_name"]
+    item = [*PARENT, "_line", "bundle_item_upc", "bundle_item_name"]
     narrow = rows.select(*item, "_share", F.explode(amounts).alias("a")).select(*item, "_share", "a.k", "a.cents")
     exact = F.abs(F.col("cents")).cast("double") * F.col("_share")
     narrow = narrow.withColumns({"_base": F.floor(exact).cast("bigint"), "_rem": exact - F.floor(exact)})
-    per_amount = Window.partitionBy("_parent", "k")
+    per_amount = Window.partitionBy(*PARENT, "k")
     ranked = narrow.withColumns(
         {
             "_left": F.abs(F.col("cents")) - F.sum("_base").over(per_amount),
@@ -90,7 +94,9 @@ def allocate_amounts(parents: DataFrame, catalog: Catalog) -> DataFrame:
     allocated = ranked.groupBy(*item).agg(
         *[F.max(F.when(F.col("k") == i, F.col("_new"))).alias(f"_{a}_new") for i, a in enumerate(SPLIT_AMOUNTS)]
     )
-    joined = keyed.join(allocated, "_parent", "left")
+    allocated = allocated.withColumnsRenamed({c: f"_allocated{c}" for c in PARENT})
+    cond = [keyed[c].eqNullSafe(allocated[f"_allocated{c}"]) for c in PARENT]
+    joined = keyed.join(allocated, cond, "left").drop(*[f"_allocated{c}" for c in PARENT])
     split = F.col("_line").isNotNull()
     quantity = F.abs(F.col("net_quantity"))
     unit = F.when(quantity != 0, F.round(F.col("_gross_sales_new") / quantity, 2))

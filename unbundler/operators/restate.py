@@ -36,7 +36,9 @@ def restate_earlier_item_lines(sales: DataFrame, archive: DataFrame) -> DataFram
     """Earlier item lines with their share of the archived bundle amount and the restated net sales."""
     copied = [c for c in SALES_COLUMNS if c not in REPLACED_COLUMNS and c != "recordseq"]
     lines = sales.filter(is_earlier_item_line()).withColumn("_parent", F.xxhash64(*[F.col(c) for c in copied]))
-    per_parent = Window.partitionBy("_parent")
+    # The hash groups the copied columns; the real columns beside it keep a hash collision between two
+    # different bundle sales from merging their lines.
+    per_parent = Window.partitionBy("_parent", "filedate", "order_id", "product_id", "createdate")
     lines = lines.withColumn("_total", F.sum("net_sales").over(per_parent))
     amounts = (
         archive.filter(F.col("recordseq").isNotNull())
