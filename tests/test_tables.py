@@ -131,3 +131,26 @@ def test_items_get_ids_and_links_get_the_account_default(spark):
     assert sorted(r["bundle_item_id"] for r in out.collect()) == [1, 2]
     links = spark.createDataFrame([(207, 1, "WEBSHOP")], "bundle_dist_id INT, bundle_id BIGINT, bundle_dist_name STRING")
     assert load_links(spark, links, f"{root}/bundle_distributor.parquet").first()["bundle_dist_acct"] == "N/A"
+
+
+def test_restatement_spreads_the_archived_amount(spark):
+    from tests.builders import catalog
+    from unbundler.operators.breakout import archive_rows, expand_parents
+    from unbundler.operators.restate import restate_earlier_item_lines
+
+    # An earlier breakout of one sale that really sold for 15.00, and one whose archive rows disagree.
+    parent = sales_frame(spark, [sale(recordseq=1, net_sales=15.0)])
+    other = sales_frame(spark, [sale(recordseq=2, order_id=99, filedate=dt.date(2019, 11, 8))])
+    children = expand_parents(parent.unionByName(other), catalog(spark)).withColumnRenamed("parent_recordseq", "recordseq")
+    children = children.withColumn("recordseq", F.col("recordseq") * 100 + F.monotonically_increasing_id() % 10)
+    archive = archive_rows(parent, dt.datetime(2020, 1, 1), "x").unionByName(
+        archive_rows(other, dt.datetime(2020, 1, 1), "x")
+    ).unionByName(archive_rows(other.withColumn("net_sales", F.lit(1.0)), dt.datetime(2020, 1, 2), "x"))
+    out = restate_earlier_item_lines(children.select(SALES_SCHEMA.fieldNames()), archive).collect()
+    first = [r for r in out if r["filedate"] == DAY]
+    assert {r["archive_match"] for r in first} == {"matched"}
+    assert sum(r["restated_net_sales"] for r in first) == pytest.approx(15.0)
+    assert sum(r["share"] for r in first) == pytest.approx(1.0)
+    second = [r for r in out if r["filedate"] != DAY]
+    assert {r["archive_match"] for r in second} == {"ambiguous"}
+    assert all(r["restated_net_sales"] == r["catalog_net_sales"] for r in second)
