@@ -130,3 +130,16 @@ def test_pending_breakout_keeps_revenue_per_date(spark, sf001):
     diff = b.join(a, "filedate").filter(F.col("cents") != F.col("after_cents"))
     assert diff.count() == 0
     assert after.filter(F.col("parent_recordseq").isNotNull()).count() > 0
+
+
+def test_impact_of_the_default_batch_equals_its_reconciliation(spark, sf001):
+    from unbundler.plans.defaults import DEFAULT_ACCOUNT, DEFAULT_FILEDATE
+
+    impact = R.breakout_impact_by_batch(spark, sf001).filter(
+        (F.col("filedate") == F.lit(DEFAULT_FILEDATE)) & (F.col("account_key") == DEFAULT_ACCOUNT.lower())
+    ).first()
+    rec = R.batch_reconciliation(spark, sf001).first()
+    assert (impact["parents"], impact["children"], impact["unmatched_parents"]) == (
+        rec["parents"], rec["children"], rec["unmatched_parents"]
+    )
+    assert abs(impact["child_net"] - rec["child_net"]) < 1e-6 and abs(impact["parent_net"] - rec["parent_net"]) < 1e-6

@@ -428,3 +428,29 @@ def conform_archive_rows(sales: DataFrame) -> DataFrame:
     )
     found = candidates.select("recordseq", F.explode(F.filter(F.array(*problems), lambda p: p.isNotNull())).alias("p"))
     return found.select("recordseq", "p.column_name", "p.problem")
+
+
+def breakout_impact_by_batch(sales: DataFrame, catalog: Catalog) -> DataFrame:
+    """What the default breakout would do to every batch: parents, children and revenue before and after.
+
+    The catalog is first reduced to one row per product key (its number of lines
+    and the sum of their item prices), so each sales line joins one small row and
+    nothing is multiplied: a parent yields ``max(1, lines)`` children worth that
+    sum. The result has one row per batch with bundle lines.
+    """
+    per_product = (
+        expansion_lines(catalog)
+        .groupBy("line_key")
+        .agg(F.count(F.lit(1)).alias("_lines"), F.sum("bundle_item_price").alias("_item_total"))
+    )
+    parents = sales.filter(
+        is_bundle_title() & has_variant() & F.col("filedate").isNotNull() & F.col("accountname").isNotNull()
+    ).select("filedate", account_key().alias("account_key"), text_key("product_id").alias("_key"), "net_sales")
+    joined = parents.join(per_product, parents["_key"] == per_product["line_key"], "left")
+    return joined.groupBy("filedate", "account_key").agg(
+        F.count(F.lit(1)).alias("parents"),
+        F.sum("net_sales").alias("parent_net"),
+        F.sum(F.coalesce(F.col("_lines"), F.lit(1))).cast("bigint").alias("children"),
+        F.sum("_item_total").alias("child_net"),
+        F.count(F.when(F.col("_lines").isNull(), 1)).alias("unmatched_parents"),
+    )

@@ -212,3 +212,8 @@ def restate_earlier_item_lines(spark: SparkSession, tables_dir: str) -> DataFram
     from unbundler.operators.restate import restate_earlier_item_lines as restate
 
     return restate(read_sales(spark, tables_dir), read_archive(spark, tables_dir))
+
+
+def breakout_impact_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: the parents a breakout would replace, the children it would make, revenue before and after."""
+    return sales_reports.breakout_impact_by_batch(read_sales(spark, tables_dir), read_catalog(spark, tables_dir))
