@@ -44,6 +44,7 @@ JOBS = {
     "stream_batch_arrivals": S.stream_batch_arrivals,
     "stream_late_sales_watch": S.stream_late_sales_watch,
     "breakout_impact_by_batch": R.breakout_impact_by_batch,
+    "link_account_mismatches": R.link_account_mismatches,
     "catalog_issues": R.catalog_issues,
     "duplicate_distributor_links": R.duplicate_distributor_links,
     "shared_bundle_upcs": R.shared_bundle_upcs,

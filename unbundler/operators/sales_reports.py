@@ -454,3 +454,34 @@ def breakout_impact_by_batch(sales: DataFrame, catalog: Catalog) -> DataFrame:
         F.sum("_item_total").alias("child_net"),
         F.count(F.when(F.col("_lines").isNull(), 1)).alias("unmatched_parents"),
     )
+
+
+# Distributor account that stands for every shop account.
+ANY_ACCOUNT = "n/a"
+
+
+def link_account_mismatches(sales: DataFrame, catalog: Catalog) -> DataFrame:
+    """Bundle products sold by an account that none of their distributor links names.
+
+    A breakout never compares a link's account with the batch's, so such sales
+    are expanded through another shop's links. Link accounts are compared as
+    keys (lower-cased, trailing spaces dropped); a link account of 'N/A' stands
+    for every account. Only products with at least one link are reported. Both
+    sides are reduced first: links to one row per product, sales to one row per
+    product and account.
+    """
+    link_accounts = (
+        catalog.bundles.select("bundle_id", text_key("bundle_upc").alias("product_key"))
+        .join(catalog.links.select("bundle_id", text_key("bundle_dist_acct").alias("_acct")), "bundle_id")
+        .filter(F.col("product_key").isNotNull())
+        .groupBy("product_key")
+        .agg(F.array_sort(F.collect_set("_acct")).alias("link_accounts"))
+    )
+    sold = (
+        sales.filter(bundle_line())
+        .groupBy(text_key("product_id").alias("product_key"), account_key().alias("account_key"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("net_sales").alias("net_sales"))
+    )
+    joined = sold.join(link_accounts, "product_key")
+    covered = F.array_contains("link_accounts", F.col("account_key")) | F.array_contains("link_accounts", ANY_ACCOUNT)
+    return joined.filter(~covered).select("product_key", "account_key", "lines", "net_sales", "link_accounts")

@@ -217,3 +217,8 @@ def restate_earlier_item_lines(spark: SparkSession, tables_dir: str) -> DataFram
 def breakout_impact_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: the parents a breakout would replace, the children it would make, revenue before and after."""
     return sales_reports.breakout_impact_by_batch(read_sales(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
+def link_account_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bundle products sold by accounts that none of their distributor links names."""
+    return sales_reports.link_account_mismatches(read_sales(spark, tables_dir), read_catalog(spark, tables_dir))
