@@ -131,14 +131,19 @@ def match_lines(
     match_variant: bool = False,
     how: str = "left",
     salt_source: Column | None = None,
+    broadcast: bool | None = None,
 ) -> DataFrame:
-    """Parents joined to the catalog lines of their product (and variant)."""
+    """Parents joined to the catalog lines of their product (and variant).
+
+    ``broadcast`` fixes the join strategy when the caller has already checked
+    the size of ``lines`` (a stream does so once, not per micro-batch).
+    """
     sales_keys = [text_key("product_id")]
     line_keys = ["line_key"]
     if match_variant:
         sales_keys.append(text_key("variant_id"))
         line_keys.append("variant_key")
-    return join_to_catalog(parents, lines, sales_keys, line_keys, how, salt_source=salt_source)
+    return join_to_catalog(parents, lines, sales_keys, line_keys, how, salt_source=salt_source, broadcast=broadcast)
 
 
 def child_rows(matched: DataFrame) -> DataFrame:

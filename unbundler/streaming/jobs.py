@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unbundler.functions.text import account_key, has_variant, is_bundle_title
-from unbundler.operators.breakout import CHILD_COLUMNS, expand_parents
+from unbundler.operators.breakout import CHILD_COLUMNS, child_rows, expansion_lines, match_lines
+from unbundler.operators.joins import fits_broadcast
 from unbundler.operators.catalog import Catalog
 from unbundler.operators.sales_reports import archived_batches, flag_late_lines
 from unbundler.schemas import SALES_SCHEMA
@@ -77,9 +78,12 @@ def stream_sales_breakout(
         is_bundle_title() & has_variant() & F.col("filedate").isNotNull() & F.col("accountname").isNotNull()
     )
     write = _idempotent_writer(output)
+    # The catalog is static for the stream: its size is checked once, not per micro-batch.
+    lines = expansion_lines(catalog)
+    small = fits_broadcast(lines)
 
     def expand(batch: DataFrame, batch_id: int) -> None:
-        write(expand_parents(batch, catalog).select(CHILD_COLUMNS), batch_id)
+        write(child_rows(match_lines(batch, lines, broadcast=small)).select(CHILD_COLUMNS), batch_id)
 
     query = (
         parents.writeStream.foreachBatch(expand)
