@@ -54,6 +54,10 @@ def select_parents(sales: DataFrame, filedate: dt.date | str | None, account: st
     return sales.filter(is_parent(filedate, account))
 
 
+def _as_column(value) -> Column:
+    return value if isinstance(value, Column) else F.lit(value)
+
+
 def archive_rows(
     parents: DataFrame,
     created_at: dt.datetime | Column | None = None,
@@ -69,8 +73,8 @@ def archive_rows(
     conversion. Without ``created_at`` / ``created_by`` the archive defaults
     apply: the current local time and the current user.
     """
-    at = F.localtimestamp() if created_at is None else (created_at if isinstance(created_at, Column) else F.lit(created_at))
-    by = F.current_user() if created_by is None else (created_by if isinstance(created_by, Column) else F.lit(created_by))
+    at = F.localtimestamp() if created_at is None else _as_column(created_at)
+    by = F.current_user() if created_by is None else _as_column(created_by)
     amount = F.col("net_sales").cast("decimal(18,4)")
     return parents.select(
         F.col("recordseq").cast("bigint").alias("recordseq"),
