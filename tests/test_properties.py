@@ -9,6 +9,7 @@ from unbundler.operators.breakout import expand_parents, remove_parents, select_
 from unbundler.operators.pricing import SPLIT_AMOUNTS, allocate_amounts
 from tests.builders import DAY
 
+# Generated, made-up amounts, titles and account spellings for the properties below.
 cents = st.integers(min_value=-500_000, max_value=500_000)
 prices = st.one_of(st.none(), st.integers(min_value=0, max_value=5_000).map(lambda c: c / 100))
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))

@@ -21,6 +21,7 @@ def folder():
 
 def test_ingest_quarantines_unkeyed_lines_and_reloads_in_place(spark):
     work = folder()
+    # Made-up export lines: a repeated id, a missing id, a missing date and a padded account.
     rows = [
         sale(recordseq=1),
         sale(recordseq=2),
@@ -76,6 +77,7 @@ def test_catalog_load_numbers_after_the_largest_id_and_rejects_long_text(spark):
 
 def test_upsert_updates_by_key_and_inserts_the_rest(spark):
     path = f"{folder()}/bundle"
+    # Made-up catalog rows and updates.
     existing = [(1, "P1", "V1", "M", "one", 207, 10.0), (2, "p2", None, None, "two", 207, 5.0)]
     write_table(spark.createDataFrame(existing, BUNDLE_SCHEMA), path)
     updates = spark.createDataFrame(
