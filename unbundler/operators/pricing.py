@@ -40,7 +40,7 @@ def allocate_amounts(parents: DataFrame, catalog: Catalog) -> DataFrame:
     sign follows the parent. ``product_price`` is the line's gross sales over
     the absolute quantity, in cents, NULL for a zero quantity. A parent with no
     line, or whose weights sum to zero, keeps its amounts on one line whose item
-    columns are NULL.
+    columns (title, variant id, barcode) are NULL.
 
     All splitting runs on narrow rows (parent token, line, amounts); the wide
     parent rows are joined to the result once, with a left join that also
@@ -99,11 +99,12 @@ def allocate_amounts(parents: DataFrame, catalog: Catalog) -> DataFrame:
     joined = keyed.join(allocated, cond, "left").drop(*[f"_allocated{c}" for c in PARENT])
     split = F.col("_line").isNotNull()
     quantity = F.abs(F.col("net_quantity"))
-    unit = F.when(quantity != 0, F.round(F.col("_gross_sales_new") / quantity, 2))
     replaced = {a: F.when(split, F.col(f"_{a}_new")).otherwise(F.col(a)) for a in SPLIT_AMOUNTS}
+    # Every line's unit price is its gross sales over the absolute quantity, in cents.
+    unit = F.when(quantity != 0, F.round(replaced["gross_sales"] / quantity, 2))
     replaced.update(
         {
-            "product_price": F.when(split, unit).otherwise(F.col("product_price")),
+            "product_price": unit,
             "product_title": F.when(split, F.col("bundle_item_name")),
             "variant_id": F.when(split, F.col("bundle_item_upc")),
             "fix_upc": F.when(split, F.col("bundle_item_upc")),
