@@ -177,3 +177,15 @@ def test_restart_from_stage_gives_the_same_tables(spark):
 def test_archive_rows_keep_spelling_and_constants(spark):
     row = archive_rows(sales_frame(spark, [sale(distributorid=9, formattypeid=2)]), AT, "me").first()
     assert (row["distributorid"], row["formattypeid"], row["accountname"]) == (207, 1, "Acme")
+
+
+def test_zero_item_total_fails_weights_but_not_catalog_expansion(spark):
+    zero = [(i, u, n, b, 0.0) for i, u, n, b, _ in ITEMS]
+    cat = catalog(spark, items=zero)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        bundle_lines(cat).collect()
+    assert all(r["bundle_weight"] is None for r in bundle_lines(cat, zero_safe=True).collect())
+    kids = expand_parents(sales_frame(spark, [sale()]), cat).collect()
+    assert len(kids) == 4 and all(k["net_sales"] == 0.0 for k in kids)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        expand_parents(sales_frame(spark, [sale()]), cat, pricing="weighted").collect()

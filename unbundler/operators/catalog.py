@@ -75,7 +75,12 @@ def with_weights(lines: DataFrame, bundles: DataFrame, items: DataFrame, *, zero
     if zero_safe:
         weight = F.try_divide(F.col("bundle_item_price"), F.col("item_total"))
     else:
-        weight = F.col("bundle_item_price") / F.col("item_total")
+        # Fail on a zero total whatever the session's ANSI setting says about division by zero.
+        weight = F.when(
+            F.col("item_total") == 0,
+            F.raise_error(F.concat(F.lit("[DIVIDE_BY_ZERO] item prices of bundle "), F.col("bundle_id").cast("string"),
+                                   F.lit(" total zero"))),
+        ).otherwise(F.col("bundle_item_price") / F.col("item_total"))
     return out.withColumn("bundle_weight", weight).withColumn(
         "bundle_line_price", F.col("bundle_weight") * F.col("bundle_price")
     )
