@@ -15,8 +15,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
 from pyspark.sql.types import StringType, StructField, StructType
 
 from unbundler.schemas import SALES_COLUMNS, SALES_SCHEMA
@@ -42,13 +40,26 @@ def write_sales_table(df: DataFrame, path: str) -> None:
     overwrite_partitions(spread_by_date(df.select(SALES_COLUMNS)), path, ["filedate"])
 
 
-def quarantine_reason() -> F.Column:
-    copies = F.count(F.lit(1)).over(Window.partitionBy("recordseq"))
-    return (
+def with_quarantine_reason(lines: DataFrame) -> DataFrame:
+    """Add ``reason``: why a line cannot be keyed, or NULL when it can.
+
+    Repeated ids are found by counting lines per id with a partial aggregate
+    (NULL ids left out), so neither a NULL nor a heavily repeated id gathers its
+    lines in one task; only the repeated ids are joined back.
+    """
+    repeated = (
+        lines.filter(F.col("recordseq").isNotNull())
+        .groupBy("recordseq")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .filter(F.col("_copies") > 1)
+    )
+    flagged = lines.join(repeated, "recordseq", "left")
+    reason = (
         F.when(F.col("recordseq").isNull(), "null_recordseq")
-        .when(copies > 1, "duplicate_recordseq")
+        .when(F.col("_copies").isNotNull(), "duplicate_recordseq")
         .when(F.col("filedate").isNull(), "null_filedate")
     )
+    return flagged.withColumn("reason", reason).drop("_copies")
 
 
 def ingest_sales_export(
@@ -58,10 +69,9 @@ def ingest_sales_export(
 
     Quarantined lines go to ``quarantine`` with a ``reason`` column, in a
     partition named after the source, so reloading the same export replaces
-    them as well. The id check counts lines per ``recordseq`` with a window;
-    each window partition is one id, so no task holds more than a handful of rows.
+    them as well.
     """
-    lines = read_path(spark, source, SALES_SCHEMA).withColumn("reason", quarantine_reason())
+    lines = with_quarantine_reason(read_path(spark, source, SALES_SCHEMA))
     accepted = lines.filter(F.col("reason").isNull()).drop("reason")
     write_sales_table(accepted, target)
     load_id = hashlib.sha256(source.encode()).hexdigest()[:16]
