@@ -23,6 +23,15 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    For catalog-derived tables joined to sales: the hint keeps a hot product from
+    skewing a shuffle join; past the limit Spark (and its skew-join handling) decides.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
 def join_to_catalog(
     sales: DataFrame,
     lines: DataFrame,

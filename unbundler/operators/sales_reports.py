@@ -22,6 +22,7 @@ from unbundler.functions.text import (
 )
 from unbundler.operators.breakout import ARCHIVED_TEXT, expansion_lines, match_lines
 from unbundler.operators.catalog import Catalog, bundle_item_totals
+from unbundler.operators.joins import checked_broadcast
 from unbundler.schemas import TEXT_LIMIT, too_long
 
 # A whole-word occurrence of the bundle marker: not preceded or followed by a letter.
@@ -49,7 +50,7 @@ def archived_batches(archive: DataFrame) -> DataFrame:
 
 def unmatched_bundle_sales(sales: DataFrame, catalog: Catalog) -> DataFrame:
     """Bundle sales lines of any batch whose product matches no catalog line, per product key."""
-    keys = expansion_lines(catalog).select("line_key").distinct()
+    keys = checked_broadcast(expansion_lines(catalog).select("line_key").distinct())
     candidates = sales.filter(is_bundle_title() & has_variant())
     unmatched = candidates.join(keys, text_key(candidates["product_id"]) == keys["line_key"], "left_anti")
     return unmatched.groupBy(text_key("product_id").alias("product_key")).agg(
@@ -396,7 +397,7 @@ def sold_price_vs_catalog(sales: DataFrame, bundles: DataFrame) -> DataFrame:
             text_key("product_id").alias("product_key"), text_key("variant_id").alias("variant_key"), "product_price"
         )
     )
-    differing = lines.join(prices, ["product_key", "variant_key"]).filter(
+    differing = lines.join(checked_broadcast(prices), ["product_key", "variant_key"]).filter(
         F.abs(F.col("product_price") - F.col("catalog_price")) > 0.005
     )
     return differing.groupBy("product_key", "variant_key").agg(
@@ -446,6 +447,7 @@ def breakout_impact_by_batch(sales: DataFrame, catalog: Catalog) -> DataFrame:
     parents = sales.filter(
         is_bundle_title() & has_variant() & F.col("filedate").isNotNull() & F.col("accountname").isNotNull()
     ).select("filedate", account_key().alias("account_key"), text_key("product_id").alias("_key"), "net_sales")
+    per_product = checked_broadcast(per_product)
     joined = parents.join(per_product, parents["_key"] == per_product["line_key"], "left")
     return joined.groupBy("filedate", "account_key").agg(
         F.count(F.lit(1)).alias("parents"),
@@ -482,6 +484,6 @@ def link_account_mismatches(sales: DataFrame, catalog: Catalog) -> DataFrame:
         .groupBy(text_key("product_id").alias("product_key"), account_key().alias("account_key"))
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("net_sales").alias("net_sales"))
     )
-    joined = sold.join(link_accounts, "product_key")
+    joined = sold.join(checked_broadcast(link_accounts), "product_key")
     covered = F.array_contains("link_accounts", F.col("account_key")) | F.array_contains("link_accounts", ANY_ACCOUNT)
     return joined.filter(~covered).select("product_key", "account_key", "lines", "net_sales", "link_accounts")
