@@ -143,3 +143,16 @@ def test_impact_of_the_default_batch_equals_its_reconciliation(spark, sf001):
         rec["parents"], rec["children"], rec["unmatched_parents"]
     )
     assert abs(impact["child_net"] - rec["child_net"]) < 1e-6 and abs(impact["parent_net"] - rec["parent_net"]) < 1e-6
+
+
+def test_first_round_of_repeated_breakouts_is_one_breakout(spark, sf001):
+    from unbundler.plans import table_jobs as T
+
+    rounds = {r["round"]: r for r in T.breakout_until_stable(spark, sf001).collect()}
+    parents = B.select_bundle_sales(spark, sf001).count()
+    children = B.expand_bundles(spark, sf001).count()
+    assert rounds[1]["parents"] == parents and rounds[1]["children"] == children
+    assert 1 <= len(rounds) <= 3
+    for k in rounds:
+        if k > 1:
+            assert rounds[k]["parents"] <= rounds[k - 1]["children"]
