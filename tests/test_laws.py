@@ -156,3 +156,20 @@ def test_first_round_of_repeated_breakouts_is_one_breakout(spark, sf001):
     for k in rounds:
         if k > 1:
             assert rounds[k]["parents"] <= rounds[k - 1]["children"]
+
+
+def test_request_status_covers_every_complete_request(spark, sf001):
+    from unbundler.sources.tables import read_table
+
+    status = R.request_status(spark, sf001)
+    assert {r["status"] for r in status.collect()} <= {"no_data", "served", "pending"}
+    complete = read_table(spark, sf001, "breakout_requests").filter(
+        F.col("filedate").isNotNull() & F.col("accountname").isNotNull()
+    )
+    assert status.agg(F.sum("requests")).first()[0] == complete.count()
+
+
+def test_processed_batches_count_lines_once(spark, sf001):
+    rows = R.processed_batches(spark, sf001).collect()
+    assert rows and all(r["archived_lines"] <= r["archive_rows"] for r in rows)
+    assert all(r["first_archived"] <= r["last_archived"] for r in rows if r["first_archived"] is not None)
