@@ -189,3 +189,17 @@ def test_zero_item_total_fails_weights_but_not_catalog_expansion(spark):
     assert len(kids) == 4 and all(k["net_sales"] == 0.0 for k in kids)
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         expand_parents(sales_frame(spark, [sale()]), cat, pricing="weighted").collect()
+
+
+def test_undo_restores_sales_and_archive(spark):
+    work = tempfile.mkdtemp(prefix="unbundler-undo-")
+    store = SalesStore(sales=f"{work}/shop_sales.parquet", archive=f"{work}/bundle_archive.parquet")
+    rows = [sale(recordseq=1), sale(recordseq=2, accountname="Other")]
+    write_table(sales_frame(spark, rows), store.sales, ["filedate"])
+    old = (7, 207, 1, DAY, "p", "v", "XL", "t", None, None, 1, "Acme", AT, "earlier")
+    write_table(spark.createDataFrame([old], ARCHIVE_SCHEMA), store.archive)
+    job = BatchBreakout(spark, store, catalog(spark), DAY, "acme", f"{work}/stage", created_at=AT, created_by="me")
+    assert job.run().sales.count() == 5
+    undone = job.undo()
+    assert sorted(r["recordseq"] for r in undone.sales.collect()) == [1, 2]
+    assert [r["createuser"] for r in undone.archive.collect()] == ["earlier"]
