@@ -25,7 +25,7 @@ from unbundler.llm.words import chunks, slice_hashes
 
 SPACE, LETTER, NUMBER, OTHER, CLOSED = range(5)
 # Text encoded at once, in bytes.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 
 
 def _byte_names() -> dict[str, int]:
