@@ -145,9 +145,11 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("call_id"), F.lit("plain").alias("status"), F.array().cast("array<string>").alias("errors"),
         F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("json"),
     )
-    events = message_events.unionByName(call_events).unionByName(result_events)
-    # Numbered by a range sort over all conversations, so that a very long one is spread over tasks.
-    order = [F.col(c).asc_nulls_first() for c in ("conv_id", "late", "depth", "place", "kind", "json")]
+    message_events.unionByName(call_events).unionByName(result_events).write.parquet(f"{stage}/events")
+    events = messages.sparkSession.read.parquet(f"{stage}/events").withColumn("tie", F.xxhash64("json"))
+    # Numbered by a range sort over all conversations, so that a very long one is spread over tasks. Its keys
+    # are short, since a sample of them goes to the driver.
+    order = [F.col(c).asc_nulls_first() for c in ("conv_id", "late", "depth", "place", "kind", "tie")]
     numbered = assign_consecutive_ids(events, order, 0, "number")
     starts = numbered.groupBy("conv_id").agg(F.min("number").alias("start")).withColumnRenamed("conv_id", "own")
     return numbered.join(starts, F.col("conv_id").eqNullSafe(F.col("own"))).select(
