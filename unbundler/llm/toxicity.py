@@ -32,7 +32,7 @@ MIN_TEXTS = 3
 MIN_SHARE = 0.005
 # Cyrillic and Greek letters and the signs that pass for Latin letters.
 LOOKALIKES = str.maketrans(
-    "авекмнорстухіјѕԁɡαβεικνορτυχω0134578@$!|", "abekmhopctyxijsdgabeiknoptuxwoieastbasii"
+    "авекмнорстухіјѕԁɡαβεικνορτυχω0134578@$", "abekmhopctyxijsdgabeiknoptuxwoieastbas"
 )
 
 
