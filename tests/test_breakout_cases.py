@@ -17,7 +17,7 @@ from unbundler.sources.sinks import write_table
 AT = dt.datetime(2020, 7, 10)
 
 
-def run(spark, rows, cat=None, account="ACME", run_twice=False, options=None, archive_rows_=()):
+def run(spark, rows, cat=None, account="HARBOUR TAPES", run_twice=False, options=None, archive_rows_=()):
     work = tempfile.mkdtemp(prefix="unbundler-case-")
     store = SalesStore(sales=f"{work}/shop_sales.parquet", archive=f"{work}/bundle_archive.parquet")
     write_table(sales_frame(spark, rows), store.sales, ["filedate"])
@@ -43,19 +43,19 @@ def test_golden_case_totals_and_weights(spark):
 def test_golden_case_end_to_end(spark):
     result = run(spark, [sale()])
     sales = result.sales.orderBy("recordseq").collect()
-    assert [r["recordseq"] for r in sales] == [238415, 238416, 238417, 238418]
+    assert [r["recordseq"] for r in sales] == [500018, 500019, 500020, 500021]
     by_upc = {r["variant_id"]: r for r in sales}
     assert set(by_upc) == {i[1] for i in ITEMS}
     cd = by_upc["888072062993"]
     assert cd["net_sales"] == cd["gross_sales"] == cd["total_sales"] == cd["product_price"] == 7.5
-    assert cd["fix_upc"] == "888072062993" and cd["product_title"].endswith("-CD\t")
-    assert cd["order_id"] == 1851480604770 and cd["variant_title"] == "XL" and cd["product_id"] == UPC
+    assert cd["fix_upc"] == "888072062993" and cd["product_title"].endswith("-LP\t")
+    assert cd["order_id"] == 7300000000042 and cd["variant_title"] == "XL" and cd["product_id"] == UPC
     archive = result.archive.collect()
     assert len(archive) == 1
     a = archive[0]
-    assert (a["recordseq"], a["distributorid"], a["formattypeid"], a["accountname"]) == (238414, 207, 1, "Acme")
+    assert (a["recordseq"], a["distributorid"], a["formattypeid"], a["accountname"]) == (500017, 207, 1, "Harbour Tapes")
     assert float(a["amount"]) == 19.98 and a["variant_type"] == "XL" and a["createuser"] == "tester"
-    assert [r["recordseq"] for r in result.parents.collect()] == [238414]
+    assert [r["recordseq"] for r in result.parents.collect()] == [500017]
 
 
 def test_catalog_price_not_weighted_price(spark):
@@ -78,13 +78,13 @@ def test_return_books_positive_item_prices(spark):
 def test_unmatched_parent_leaves_one_empty_child(spark, product):
     result = run(spark, [sale(product_id=product)])
     rows = result.sales.collect()
-    assert len(rows) == 1 and rows[0]["recordseq"] == 238415
+    assert len(rows) == 1 and rows[0]["recordseq"] == 500018
     assert all(rows[0][c] is None for c in ("product_price", "product_title", "variant_id", "fix_upc", "net_sales"))
     assert result.archive.count() == 1
 
 
 def test_two_links_double_the_children(spark):
-    cat = catalog(spark, links=[(207, 1, "WEBSHOP", "ACME"), (208, 1, "SECOND", "N/A")])
+    cat = catalog(spark, links=[(207, 1, "WEBSHOP", "HARBOUR TAPES"), (208, 1, "SECOND", "N/A")])
     assert expand_parents(sales_frame(spark, [sale()]), cat).count() == 8
     assert expand_parents(sales_frame(spark, [sale()]), cat, dedupe_links=True).count() == 4
     weights = bundle_lines(cat).agg(F.sum("bundle_weight")).first()[0]
@@ -92,10 +92,10 @@ def test_two_links_double_the_children(spark):
 
 
 def test_account_rule(spark):
-    df = sales_frame(spark, [sale(recordseq=1, accountname="ACME  "), sale(recordseq=2, accountname="Acmé")])
-    assert [r["recordseq"] for r in select_parents(df, DAY, "acme ").collect()] == [1]
+    df = sales_frame(spark, [sale(recordseq=1, accountname="HARBOUR TAPES  "), sale(recordseq=2, accountname="Acmé")])
+    assert [r["recordseq"] for r in select_parents(df, DAY, "harbour tapes ").collect()] == [1]
     assert select_parents(df, DAY, None).count() == 0
-    assert select_parents(df, None, "acme").count() == 0
+    assert select_parents(df, None, "harbour tapes").count() == 0
 
 
 def test_title_and_variant_rules(spark):
@@ -107,8 +107,8 @@ def test_title_and_variant_rules(spark):
         sale(recordseq=5, filedate=dt.date(2019, 11, 22)),
     ]
     df = sales_frame(spark, rows)
-    assert sorted(r["recordseq"] for r in select_parents(df, DAY, "acme").collect()) == [2, 3]
-    kept = remove_parents(df, select_parents(df, DAY, "acme"), DAY, "acme")
+    assert sorted(r["recordseq"] for r in select_parents(df, DAY, "harbour tapes").collect()) == [2, 3]
+    kept = remove_parents(df, select_parents(df, DAY, "harbour tapes"), DAY, "harbour tapes")
     assert sorted(r["recordseq"] for r in kept.collect()) == [1, 4, 5]
 
 
@@ -133,7 +133,7 @@ def test_rerun_expands_children_again(spark):
 def test_lineage_makes_reruns_harmless(spark):
     result = run(spark, [sale()], run_twice=True, options=BreakoutOptions(track_lineage=True))
     assert result.sales.count() == 4
-    assert result.sales.filter(F.col("parent_recordseq") == 238414).count() == 4
+    assert result.sales.filter(F.col("parent_recordseq") == 500017).count() == 4
 
 
 def test_keep_unmatched_leaves_parent_in_place(spark):
@@ -165,10 +165,10 @@ def test_restart_from_stage_gives_the_same_tables(spark):
     write_table(sales_frame(spark, [sale()]), store.sales, ["filedate"])
     write_table(spark.createDataFrame([], ARCHIVE_SCHEMA), store.archive)
     cat = catalog(spark)
-    first = BatchBreakout(spark, store, cat, DAY, "acme", f"{work}/stage", created_at=AT)
+    first = BatchBreakout(spark, store, cat, DAY, "harbour tapes", f"{work}/stage", created_at=AT)
     first.stage_run()
     first.publish_archive()
-    again = BatchBreakout(spark, store, cat, DAY, "acme", f"{work}/stage", run_id=first.run_id, created_at=AT)
+    again = BatchBreakout(spark, store, cat, DAY, "harbour tapes", f"{work}/stage", run_id=first.run_id, created_at=AT)
     result = again.run()
     assert result.archive.count() == 1 and result.sales.count() == 4
     assert again.run().archive.count() == 1
@@ -176,7 +176,7 @@ def test_restart_from_stage_gives_the_same_tables(spark):
 
 def test_archive_rows_keep_spelling_and_constants(spark):
     row = archive_rows(sales_frame(spark, [sale(distributorid=9, formattypeid=2)]), AT, "me").first()
-    assert (row["distributorid"], row["formattypeid"], row["accountname"]) == (207, 1, "Acme")
+    assert (row["distributorid"], row["formattypeid"], row["accountname"]) == (207, 1, "Harbour Tapes")
 
 
 def test_zero_item_total_fails_weights_but_not_catalog_expansion(spark):
@@ -196,10 +196,57 @@ def test_undo_restores_sales_and_archive(spark):
     store = SalesStore(sales=f"{work}/shop_sales.parquet", archive=f"{work}/bundle_archive.parquet")
     rows = [sale(recordseq=1), sale(recordseq=2, accountname="Other")]
     write_table(sales_frame(spark, rows), store.sales, ["filedate"])
-    old = (7, 207, 1, DAY, "p", "v", "XL", "t", None, None, 1, "Acme", AT, "earlier")
+    old = (7, 207, 1, DAY, "p", "v", "XL", "t", None, None, 1, "Harbour Tapes", AT, "earlier")
     write_table(spark.createDataFrame([old], ARCHIVE_SCHEMA), store.archive)
-    job = BatchBreakout(spark, store, catalog(spark), DAY, "acme", f"{work}/stage", created_at=AT, created_by="me")
+    job = BatchBreakout(spark, store, catalog(spark), DAY, "harbour tapes", f"{work}/stage", created_at=AT, created_by="me")
     assert job.run().sales.count() == 5
     undone = job.undo()
     assert sorted(r["recordseq"] for r in undone.sales.collect()) == [1, 2]
     assert [r["createuser"] for r in undone.archive.collect()] == ["earlier"]
+
+
+def small_store(spark, rows):
+    work = tempfile.mkdtemp(prefix="unbundler-store-")
+    store = SalesStore(sales=f"{work}/shop_sales.parquet", archive=f"{work}/bundle_archive.parquet")
+    write_table(sales_frame(spark, rows), store.sales, ["filedate"])
+    write_table(spark.createDataFrame([], ARCHIVE_SCHEMA), store.archive)
+    return store, f"{work}/stage"
+
+
+def test_restart_keeps_what_others_did_meanwhile(spark):
+    """A run stops after its archive step; another account is broken out and a line arrives before it goes on."""
+    store, stage = small_store(spark, [sale(recordseq=1), sale(recordseq=2, accountname="Other")])
+    cat = catalog(spark)
+    first = BatchBreakout(spark, store, cat, DAY, "harbour tapes", stage, created_at=AT)
+    first.stage_run()
+    first.publish_archive()
+    BatchBreakout(spark, store, cat, DAY, "other", stage, created_at=AT).run()
+    late = sales_frame(spark, [sale(recordseq=50, product_title="A single")])
+    late.write.mode("append").partitionBy("filedate").parquet(store.sales)
+    again = BatchBreakout(spark, store, cat, DAY, "harbour tapes", stage, run_id=first.run_id, created_at=AT)
+    rows = again.run().sales.collect()
+    assert sorted((r["accountname"], r["product_title"] == "A single") for r in rows) == sorted(
+        [("Harbour Tapes", True)] + [("Harbour Tapes", False)] * 4 + [("Other", False)] * 4
+    )
+    assert len({r["recordseq"] for r in rows}) == 9 and again.archive().count() == 2
+
+
+@pytest.mark.parametrize("keep_unmatched", [False, True])
+def test_undo_can_be_repeated(spark, monkeypatch, keep_unmatched):
+    """An undo that stops before its last marker and runs again puts every line back once."""
+    rows = [sale(recordseq=1), sale(recordseq=2, product_id="nope"), sale(recordseq=3, product_title="A single")]
+    store, stage = small_store(spark, rows)
+    job = BatchBreakout(spark, store, catalog(spark), DAY, "harbour tapes", stage, created_at=AT, options=BreakoutOptions(keep_unmatched=keep_unmatched))
+    job.run()
+    with monkeypatch.context() as stopped:
+        stopped.setattr(job, "_mark", lambda step: None)
+        job.undo()
+    job.undo()
+    assert sorted(r["recordseq"] for r in job.sales().collect()) == [1, 2, 3]
+    assert job.archive().count() == 0
+
+
+def test_long_title_of_an_unmatched_line_stops_nothing(spark):
+    rows = [sale(recordseq=1), sale(recordseq=2, product_id="nope", product_title="Bundle " + "x" * 300)]
+    result = run(spark, rows, options=BreakoutOptions(keep_unmatched=True))
+    assert result.sales.count() == 5 and result.archive.count() == 1

@@ -61,7 +61,7 @@ def test_top_bundles_thresholds(spark):
 
 
 def test_audit_sample_takes_five_per_batch(spark):
-    rows = [sale(recordseq=i, accountname="Acme" if i < 12 else "Other") for i in range(15)]
+    rows = [sale(recordseq=i, accountname="Harbour Tapes" if i < 12 else "Other") for i in range(15)]
     df = sales_frame(spark, rows)
     first = sample_parents_for_audit(df, seed=7).collect()
     again = sample_parents_for_audit(df, seed=7).collect()
@@ -69,7 +69,7 @@ def test_audit_sample_takes_five_per_batch(spark):
     per = {}
     for r in first:
         per[r["account_key"]] = per.get(r["account_key"], 0) + 1
-    assert per == {"acme": 5, "other": 3}
+    assert per == {"harbour tapes": 5, "other": 3}
 
 
 def test_classifier_held_out_accuracy(spark, sf0001):

@@ -36,13 +36,13 @@ def test_allocation_conserves_every_amount(spark, amounts, item_prices):
 @SETTINGS
 @given(
     titles=st.lists(st.sampled_from(["Live (Bundle)", "BUNDLE x", "Unbundled", "Album", None]), min_size=1, max_size=8),
-    accounts=st.lists(st.sampled_from(["Acme", "ACME  ", "Acmé", "Other", None]), min_size=8, max_size=8),
+    accounts=st.lists(st.sampled_from(["Harbour Tapes", "HARBOUR TAPES  ", "Acmé", "Other", None]), min_size=8, max_size=8),
 )
 def test_breakout_row_counts(spark, titles, accounts):
     rows = [sale(recordseq=i + 1, product_title=t, accountname=accounts[i]) for i, t in enumerate(titles)]
     sales = sales_frame(spark, rows)
-    parents = select_parents(sales, DAY, "acme")
-    kept = remove_parents(sales, parents, DAY, "acme")
+    parents = select_parents(sales, DAY, "harbour tapes")
+    kept = remove_parents(sales, parents, DAY, "harbour tapes")
     children = expand_parents(parents, catalog(spark))
     n_parents = parents.count()
     assert kept.count() + n_parents == sales.count()

@@ -28,12 +28,12 @@ def test_ingest_quarantines_unkeyed_lines_and_reloads_in_place(spark):
         sale(recordseq=2, accountname="Other"),
         sale(recordseq=None),
         sale(recordseq=3, filedate=None),
-        sale(recordseq=4, accountname=" Acme  "),
+        sale(recordseq=4, accountname=" Harbour Tapes  "),
     ]
     write_table(sales_frame(spark, rows), f"{work}/export")
     accepted, quarantined = ingest_sales_export(spark, f"{work}/export", f"{work}/sales", f"{work}/quarantine")
     assert sorted(r["recordseq"] for r in accepted.collect()) == [1, 4]
-    assert accepted.filter(F.col("recordseq") == 4).first()["accountname"] == " Acme  "
+    assert accepted.filter(F.col("recordseq") == 4).first()["accountname"] == " Harbour Tapes  "
     reasons = sorted((r["recordseq"] or 0, r["reason"]) for r in quarantined.collect())
     assert reasons == [(0, "null_recordseq"), (2, "duplicate_recordseq"), (2, "duplicate_recordseq"), (3, "null_filedate")]
     again, _ = ingest_sales_export(spark, f"{work}/export", f"{work}/sales", f"{work}/quarantine")
@@ -56,9 +56,9 @@ def test_partition_replacement_checks_its_content(spark):
 def test_archive_append_fills_only_omitted_columns(spark):
     path = f"{folder()}/archive"
     write_table(spark.createDataFrame([], ARCHIVE_SCHEMA), path)
-    rows = spark.createDataFrame([(1, "Acme"), (2, None)], "recordseq BIGINT, accountname STRING")
+    rows = spark.createDataFrame([(1, "Harbour Tapes"), (2, None)], "recordseq BIGINT, accountname STRING")
     out = {r["recordseq"]: r for r in append_archive(spark, rows, path).collect()}
-    assert out[1]["accountname"] == "Acme" and out[2]["accountname"] is None
+    assert out[1]["accountname"] == "Harbour Tapes" and out[2]["accountname"] is None
     assert out[1]["createdate"] is not None and out[1]["createuser"]
     rows = spark.createDataFrame([(3,)], "recordseq BIGINT")
     out = {r["recordseq"]: r for r in append_archive(spark, rows, path).collect()}
@@ -93,7 +93,7 @@ def test_upsert_updates_by_key_and_inserts_the_rest(spark):
 
 def test_archive_dedupe_keeps_earliest_and_all_null_ids(spark):
     t1, t2 = dt.datetime(2020, 1, 1), dt.datetime(2020, 2, 1)
-    base = (7, 207, 1, DAY, "p", "v", "XL", "t", None, None, 1, "Acme")
+    base = (7, 207, 1, DAY, "p", "v", "XL", "t", None, None, 1, "Harbour Tapes")
     rows = [base + (t2, "b"), base + (t1, "z"), base + (t1, "a"), (None,) + base[1:] + (t1, "x"), (None,) + base[1:] + (t1, "x")]
     out = dedupe_archive_rows(spark.createDataFrame(rows, ARCHIVE_SCHEMA)).collect()
     kept = [r for r in out if r["recordseq"] == 7]

@@ -48,6 +48,9 @@ from unbundler.sources.tables import read_path
 # Order in which new children are numbered; rows that tie on all four are identical.
 CHILD_ID_ORDER = ["parent_recordseq", "variant_id", "product_title", "net_sales"]
 
+# What tells this run's item lines from another's that took the same ids.
+OWN_ITEM_COLUMNS = ["recordseq", "filedate", "accountname", "order_id", "product_id", "product_title", "variant_id"]
+
 
 @dataclass(frozen=True)
 class SalesStore:
@@ -183,6 +186,10 @@ class BatchBreakout:
             cond = text_key(parents["product_id"]) == keys["line_key"]
         return parents.join(keys, cond, how)
 
+    def replaced(self, parents: DataFrame) -> DataFrame:
+        """The parents that this run archives and replaces: all, or with ``keep_unmatched`` those with a catalog line."""
+        return self.matched(parents, "left_semi") if self.options.keep_unmatched else parents
+
     def stage_run(self) -> None:
         """Snapshot the parents and stage everything the two publishes need."""
         if self._done("staged"):
@@ -191,7 +198,7 @@ class BatchBreakout:
         sales = self.sales()
         snapshot = self.take_snapshot(sales)
 
-        replaced = self.matched(snapshot, "left_semi") if opts.keep_unmatched else snapshot
+        replaced = self.replaced(snapshot)
 
         at = self.created_at or dt.datetime.now().replace(microsecond=0)
         write_table(archive_rows(replaced, at, self.created_by), self._part("archive"))
@@ -206,24 +213,10 @@ class BatchBreakout:
                 match_variant=opts.match_variant,
                 pricing=opts.pricing,
             )
-        start = max_id(sales, "recordseq") + 1
+        # Numbered from 0 here; free ids are taken when the sales are published.
         order = [F.col(c).asc_nulls_first() for c in CHILD_ID_ORDER]
-        with numbered_rows(children, order, start, "recordseq") as numbered:
-            write_table(numbered.select(["recordseq"] + CHILD_COLUMNS), self._part("children"))
-
-        staged_children = read_path(
-            self.spark, self._part("children"), sales_schema(True)
-        )
-        out_cols = SALES_COLUMNS + (["parent_recordseq"] if opts.track_lineage else [])
-        if self.batches is None:
-            touched = sales.filter(F.col("filedate") == F.lit(self.filedate)) if self.filedate else sales.limit(0)
-            kept = remove_parents(touched, replaced, self.filedate, self.account)
-        else:
-            dates = replaced.select(F.col("filedate").alias("_date")).distinct()
-            touched = sales.join(dates, sales["filedate"] == dates["_date"], "left_semi")
-            kept = remove_batch_parents(touched, replaced)
-        partition = kept.select(out_cols).unionByName(staged_children.select(out_cols))
-        write_table(partition, self._part("partition"), ["filedate"])
+        with numbered_rows(children, order, 0, "recordseq") as numbered:
+            write_table(numbered.select(["recordseq"] + CHILD_COLUMNS), self._part("items"))
         self._mark("staged")
 
     def take_snapshot(self, sales: DataFrame | None = None) -> DataFrame:
@@ -238,7 +231,7 @@ class BatchBreakout:
         parents = self.find_parents(sales)
         text = list(ARCHIVED_TEXT.values())
         if self.batches is None:
-            check_text_limit(parents.select(text), text, "archive rows")
+            check_text_limit(self.replaced(parents).select(text), text, "archive rows")
         else:
             parents = self.refuse_long_text(parents)
         write_table(parents, self._part("parents"))
@@ -252,13 +245,14 @@ class BatchBreakout:
             raise RuntimeError(f"run {self.run_id} was not published; nothing to undo")
         if not self._done("undone"):
             schema = sales_schema(self.options.track_lineage)
-            children = read_path(self.spark, self._part("children"), sales_schema(True)).select("recordseq")
-            parents = self.snapshot()
+            # A parent that an interrupted undo already put back is taken out first.
+            parents = self.replaced(self.snapshot())
+            gone = self.children().select("recordseq").unionByName(parents.select("recordseq"))
             dates = parents.select(F.col("filedate").alias("_date")).distinct()
             current = self.sales()
             touched = current.join(dates, current["filedate"] == dates["_date"], "left_semi")
             columns = schema.fieldNames()
-            restored = touched.join(children, "recordseq", "left_anti").select(columns)
+            restored = touched.join(gone, "recordseq", "left_anti").select(columns)
             write_table(restored.unionByName(parents.select(columns)), self._part("undo_partition"), ["filedate"])
             content = read_path(self.spark, self._part("undo_partition"), schema)
             overwrite_partitions(content, self.store.sales, ["filedate"])
@@ -275,13 +269,15 @@ class BatchBreakout:
 
         Returns the parents of the batches that can be served.
         """
-        flagged = parents.withColumn(
-            "_long", F.greatest(*[too_long(c).cast("int") for c in ARCHIVED_TEXT.values()])
-        ).withColumn("account_key", account_key("accountname"))
-        per_batch = flagged.groupBy("filedate", "account_key").agg(
-            F.count(F.lit(1)).alias("parents"), F.max("_long").alias("_refused")
+        keyed = parents.withColumn("account_key", account_key("accountname"))
+        per_batch = keyed.groupBy("filedate", "account_key").agg(F.count(F.lit(1)).alias("parents"))
+        is_long = F.greatest(*[too_long(c).cast("int") for c in ARCHIVED_TEXT.values()]) == 1
+        refusing = (
+            self.replaced(parents).filter(is_long)
+            .select("filedate", account_key("accountname").alias("account_key"), F.lit(1).alias("_refused")).distinct()
         )
-        status = self.batches.join(per_batch, ["filedate", "account_key"], "left").select(
+        counted = per_batch.join(refusing, ["filedate", "account_key"], "left")
+        status = self.batches.join(counted, ["filedate", "account_key"], "left").select(
             "filedate",
             "account_key",
             F.coalesce("parents", F.lit(0)).cast("bigint").alias("parents"),
@@ -292,9 +288,7 @@ class BatchBreakout:
         )
         write_table(status, self._part("status"))
         refused = self.spark.read.parquet(self._part("status")).filter(F.col("status") == "refused_long_text")
-        return flagged.join(refused.select("filedate", "account_key"), ["filedate", "account_key"], "left_anti").drop(
-            "_long", "account_key"
-        )
+        return keyed.join(refused.select("filedate", "account_key"), ["filedate", "account_key"], "left_anti").drop("account_key")
 
     # -- step 2 --------------------------------------------------------------
     def publish_archive(self) -> None:
@@ -312,11 +306,48 @@ class BatchBreakout:
         self._mark("archived")
 
     # -- step 3 --------------------------------------------------------------
+    def _attempts(self) -> int:
+        """How many times item lines were given their ids; more than once only after an interrupted publish."""
+        number = 0
+        while path_exists(self.spark, self._part(f"children-{number}/_SUCCESS")):
+            number += 1
+        return number
+
+    def children(self) -> DataFrame:
+        """The item lines as last published."""
+        return read_path(self.spark, self._part(f"children-{max(0, self._attempts() - 1)}"), sales_schema(True))
+
+    def _without_own_items(self, sales: DataFrame) -> DataFrame:
+        """``sales`` without item lines that an interrupted publish of this run already wrote."""
+        for number in range(self._attempts()):
+            own = read_path(self.spark, self._part(f"children-{number}"), sales_schema(True)).select(OWN_ITEM_COLUMNS)
+            cond = [sales[c].eqNullSafe(own[c]) if c != "recordseq" else sales[c] == own[c] for c in OWN_ITEM_COLUMNS]
+            sales = sales.join(own, cond, "left_anti")
+        return sales
+
     def publish_sales(self) -> None:
-        """Overwrite the batch's filedate partition with the staged content."""
+        """Rewrite the touched dates from what the sales table holds now.
+
+        Lines that other runs or loads added since staging stay. This run's parents go, and its item
+        lines come in under ids that are still free.
+        """
         if self._done("published"):
             return
+        attempt = self._attempts()
+        others = self._without_own_items(self.sales())
+        start = max_id(others, "recordseq") + 1
+        items = read_path(self.spark, self._part("items"), sales_schema(True))
+        write_table(items.withColumn("recordseq", F.col("recordseq") + F.lit(start)), self._part(f"children-{attempt}"))
         if self.parent_count() > 0:
+            replaced = self.replaced(self.snapshot())
+            if self.batches is None:
+                touched = others.filter(F.col("filedate") == F.lit(self.filedate))
+                kept = remove_parents(touched, replaced, self.filedate, self.account)
+            else:
+                dates = replaced.select(F.col("filedate").alias("_date")).distinct()
+                kept = remove_batch_parents(others.join(F.broadcast(dates), others["filedate"] == dates["_date"], "left_semi"), replaced)
+            columns = SALES_COLUMNS + (["parent_recordseq"] if self.options.track_lineage else [])
+            write_table(kept.select(columns).unionByName(self.children().select(columns)), self._part("partition"), ["filedate"])
             content = read_path(self.spark, self._part("partition"), sales_schema(self.options.track_lineage))
             overwrite_partitions(content, self.store.sales, ["filedate"])
         self._mark("published")
@@ -335,7 +366,7 @@ class BatchBreakout:
         return self.result()
 
     def result(self) -> BreakoutResult:
-        children = read_path(self.spark, self._part("children"), sales_schema(True))
+        children = self.children()
         parents = self.snapshot()
         return BreakoutResult(
             sales=self.sales(),

@@ -1,4 +1,4 @@
--- Sum of item prices per bundle row with items.
-SELECT i.bundle_id, b.bundle_upc, SUM(i.bundle_item_price) AS item_total
-FROM bundle_item i JOIN bundle b ON i.bundle_id = b.bundle_id
-GROUP BY i.bundle_id, b.bundle_upc
+-- What the items of each catalog row cost together; rows without items are left out.
+SELECT bundle_id, bundle_upc, cost AS item_total
+FROM (SELECT bundle_id, SUM(bundle_item_price) AS cost FROM bundle_item GROUP BY bundle_id)
+INNER JOIN bundle USING (bundle_id)

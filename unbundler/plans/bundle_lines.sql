@@ -1,11 +1,9 @@
--- Weight and prorated price of each item, once per distributor link.
-WITH t AS (
-  SELECT i.bundle_id, SUM(i.bundle_item_price) AS item_total
-  FROM bundle_item i JOIN bundle b ON i.bundle_id = b.bundle_id GROUP BY i.bundle_id
+-- Each item's share of its bundle, listed for every distributor link.
+WITH costed AS (
+  SELECT *, SUM(bundle_item_price) OVER (PARTITION BY bundle_id) AS cost FROM bundle_item
+), weighed AS (
+  SELECT bundle_id, bundle_item_upc, bundle_item_name, bundle_item_price, bundle_item_price / cost AS share FROM costed
 )
-SELECT b.bundle_upc, i.bundle_item_upc, i.bundle_item_name, b.bundle_price, i.bundle_item_price,
-       i.bundle_item_price / t.item_total AS bundle_weight,
-       (i.bundle_item_price / t.item_total) * b.bundle_price AS bundle_line_price
-FROM bundle b JOIN bundle_item i ON b.bundle_id = i.bundle_id
-JOIN bundle_distributor d ON d.bundle_id = b.bundle_id
-JOIN t ON t.bundle_id = b.bundle_id
+SELECT bundle_upc, bundle_item_upc, bundle_item_name, bundle_price, bundle_item_price,
+       share AS bundle_weight, share * bundle_price AS bundle_line_price
+FROM bundle_distributor INNER JOIN weighed USING (bundle_id) INNER JOIN bundle USING (bundle_id)

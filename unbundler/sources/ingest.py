@@ -25,14 +25,10 @@ QUARANTINE_SCHEMA = StructType(
     SALES_SCHEMA.fields + [StructField("reason", StringType()), StructField("load_id", StringType())]
 )
 
-# How many files one export date is spread over when written; a hot date still fills several tasks.
-FILES_PER_DATE = 4
-
 
 def spread_by_date(df: DataFrame) -> DataFrame:
-    """Cluster rows by filedate for a partitioned write, splitting each date over a few tasks."""
-    salt = F.pmod(F.xxhash64("recordseq"), F.lit(FILES_PER_DATE))
-    return df.repartition(F.col("filedate"), salt)
+    """Cluster rows by filedate for a partitioned write; Spark splits dates by their size."""
+    return df.hint("rebalance", F.col("filedate"))
 
 
 def write_sales_table(df: DataFrame, path: str) -> None:

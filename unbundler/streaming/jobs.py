@@ -116,7 +116,7 @@ def stream_batch_arrivals(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Complete mode hands over the whole (small) result each time; a replayed batch rewrites it.
-        write_table(batch.coalesce(1), f"{output}/latest")
+        write_table(batch, f"{output}/latest")
 
     query = (
         counts.writeStream.outputMode("complete")
