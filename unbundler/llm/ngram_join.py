@@ -87,8 +87,8 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays(columns, names=["shingles" if n == "text" else n for n in part.schema.names])
 
 
-def _links(ids: np.ndarray, asks: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links between the documents of one group and those that ask to join it, as a few (id, id) pairs.
+def _links(ids: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the documents of one group, and those that ask to join it, as a few (id, id) pairs.
 
     The pairs connect the same documents as all links of the group do.
     """
@@ -100,7 +100,7 @@ def _links(ids: np.ndarray, asks: np.ndarray, sizes: np.ndarray, values: np.ndar
     open_ = np.bincount(owner, minlength=len(ids)) * 100 >= SIMILARITY * sizes
     kept = open_[owner]
     owner, token = np.cumsum(open_)[owner[kept]] - 1, token[kept]
-    ids, asks, sizes = ids[open_], asks[open_], sizes[open_]
+    ids, sizes = ids[open_], sizes[open_]
     if len(ids) < 2:
         return ids[:0], ids[:0]
     counts = np.zeros((len(ids), len(ids)), np.float32)
@@ -126,7 +126,7 @@ def _links(ids: np.ndarray, asks: np.ndarray, sizes: np.ndarray, values: np.ndar
 
 
 def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of groups that arrive as consecutive rows (group, doc_id, asks, shingles); one group is held at a time."""
+    """Links of groups that arrive as consecutive rows (group, doc_id, shingles); one group is held at a time."""
 
     def solved(tables: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(tables).combine_chunks()
@@ -134,7 +134,7 @@ def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
         bounds = lists.offsets.to_numpy()
         values = lists.values.to_numpy()[bounds[0] : bounds[-1]]
-        a, b = _links(rows.column("doc_id").to_numpy(), rows.column("asks").to_numpy(), np.diff(bounds).astype(np.int64), values)
+        a, b = _links(rows.column("doc_id").to_numpy(), np.diff(bounds).astype(np.int64), values)
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     held: list[pa.RecordBatch] = []
@@ -158,9 +158,9 @@ _GROUP_SCHEMA = "a long, b long"
 
 
 def _links_of_groups(rows: DataFrame) -> DataFrame:
-    """Links within the groups of ``rows`` (group, doc_id, asks, shingles)."""
+    """Links within the groups of ``rows`` (group, doc_id, shingles)."""
     dealt = rows.repartition("group").sortWithinPartitions("group", "doc_id")
-    return dealt.select("group", "doc_id", "asks", "shingles").mapInArrow(_group_links, _GROUP_SCHEMA)
+    return dealt.select("group", "doc_id", "shingles").mapInArrow(_group_links, _GROUP_SCHEMA)
 
 
 def link_similar(documents: DataFrame) -> DataFrame:
@@ -208,7 +208,7 @@ def link_similar(documents: DataFrame) -> DataFrame:
         F.array("part")
     )
     first_rows = clustered.withColumn("part", F.explode(each)).select(
-        F.xxhash64("cluster", "part").alias("group"), "doc_id", F.lit(False).alias("asks"), "shingles"
+        F.xxhash64("cluster", "part").alias("group"), "doc_id", "shingles"
     )
     _links_of_groups(first_rows).write.parquet(f"{stage}/links")
     links = spark.read.parquet(f"{stage}/links")
@@ -243,13 +243,13 @@ def _across_groups(wide: DataFrame, components: DataFrame, stage: str) -> DataFr
         asking.join(blocks, "cluster")
         .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(1)), "blocks"))
         .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
-        .select("cluster", "part", "block", "doc_id", F.lit(True).alias("asks"), "shingles")
+        .select("cluster", "part", "block", "doc_id", "shingles")
     )
     members = (
         wide.join(blocks, "cluster")
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("cluster", "part", "block", "doc_id", F.lit(False).alias("asks"), "shingles")
+        .select("cluster", "part", "block", "doc_id", "shingles")
     )
-    rows = members.unionByName(asks).select(F.xxhash64("cluster", "part", "block").alias("group"), "doc_id", "asks", "shingles")
+    rows = members.unionByName(asks).select(F.xxhash64("cluster", "part", "block").alias("group"), "doc_id", "shingles")
     _links_of_groups(rows).write.parquet(f"{stage}/links_across")
     return spark.read.parquet(f"{stage}/links_across")
