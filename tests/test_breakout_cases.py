@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from tests.builders import DAY, ITEMS, UPC, catalog, sale, sales_frame
 from unbundler.operators.breakout import archive_rows, expand_parents, remove_parents, select_parents
 from unbundler.operators.catalog import bundle_item_totals, bundle_lines
 from unbundler.operators.pricing import allocate_amounts
-from unbundler.plans.batch import BatchBreakout, BreakoutOptions, SalesStore
+from unbundler.plans.batch import BatchBreakout, BreakoutOptions
 from unbundler.schemas import ARCHIVE_SCHEMA, TextTooLongError
+from unbundler.sources.sales_store import SalesStore
 from unbundler.sources.sinks import write_table
 
 AT = dt.datetime(2020, 7, 10)
@@ -250,3 +252,38 @@ def test_long_title_of_an_unmatched_line_stops_nothing(spark):
     rows = [sale(recordseq=1), sale(recordseq=2, product_id="nope", product_title="Bundle " + "x" * 300)]
     result = run(spark, rows, options=BreakoutOptions(keep_unmatched=True))
     assert result.sales.count() == 5 and result.archive.count() == 1
+
+
+def test_only_touched_dates_are_written(spark):
+    """Over a read-only base, a breakout writes its own date; all others are read from the base."""
+    work = tempfile.mkdtemp(prefix="unbundler-base-")
+    rows = [sale(recordseq=1), sale(recordseq=2, filedate=dt.date(2019, 11, 8)), sale(recordseq=3, filedate=None)]
+    write_table(sales_frame(spark, rows), f"{work}/export")
+    store = SalesStore(sales=f"{work}/sales", archive=f"{work}/archive", base=f"{work}/export")
+    write_table(spark.createDataFrame([], ARCHIVE_SCHEMA), store.archive)
+    job = BatchBreakout(spark, store, catalog(spark), DAY, "harbour tapes", f"{work}/stage", created_at=AT)
+    assert sorted(r["recordseq"] for r in job.run().sales.collect()) == [2, 3, 4, 5, 6, 7]
+    assert [p.name for p in Path(store.sales).glob("filedate=*")] == [f"filedate={DAY}"]
+    assert sorted(r["recordseq"] for r in job.undo().sales.collect()) == [1, 2, 3]
+
+
+def test_two_runs_cannot_publish_at_once(spark, monkeypatch):
+    store, stage = small_store(spark, [sale(recordseq=1), sale(recordseq=2, accountname="Other")])
+    first = BatchBreakout(spark, store, catalog(spark), DAY, "harbour tapes", stage, created_at=AT)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(first, "children", lambda: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            first.run()
+    second = BatchBreakout(spark, store, catalog(spark), DAY, "other", stage, created_at=AT)
+    with pytest.raises(RuntimeError, match=first.run_id):
+        second.run()
+    first.run()
+    assert second.run().sales.count() == 8
+
+
+def test_unsold_bundle_totalling_zero_fails_no_weighted_price(spark):
+    bundles = [(1, UPC, "v", "XL", "sold", 207, 20.0), (2, "unsold", "v", "XL", "free", 207, 5.0)]
+    items = [(1, "A", "a", 1, 3.0), (2, "B", "b", 1, 1.0), (3, "C", "c", 2, 0.0)]
+    cat = catalog(spark, bundles, items, [(207, 1, "WEBSHOP", "N/A"), (207, 2, "WEBSHOP", "N/A")])
+    rows = expand_parents(sales_frame(spark, [sale()]), cat, pricing="weighted").collect()
+    assert sorted(r["net_sales"] for r in rows) == [5.0, 15.0]

@@ -6,11 +6,14 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, sale, sales_frame
+from tests.builders import DAY, catalog, sale, sales_frame
+from unbundler.operators.sales_reports import split_reloaded_lines
 from unbundler.plans import breakout_jobs as B
+from unbundler.plans.batch import BatchBreakout
 from unbundler.plans.catalog_maintenance import append_archive, dedupe_archive_rows, load_catalog, upsert_bundle_catalog
 from unbundler.schemas import ARCHIVE_SCHEMA, BUNDLE_SCHEMA, SALES_SCHEMA, TextTooLongError
 from unbundler.sources.ingest import ingest_sales_export
+from unbundler.sources.sales_store import SalesStore
 from unbundler.sources.sinks import replace_filedate_partition, write_table
 from unbundler.sources.tables import read_path
 
@@ -40,6 +43,54 @@ def test_ingest_quarantines_unkeyed_lines_and_reloads_in_place(spark):
     assert again.count() == 2
 
 
+def test_exports_sharing_a_date_keep_each_others_lines(spark):
+    """Two shops' exports and a late file for one date, each loaded twice, then a corrected one."""
+    work, other_day = folder(), dt.date(2019, 11, 8)
+    exports = {
+        "first": [sale(recordseq=1), sale(recordseq=2, filedate=other_day)],
+        "second": [sale(recordseq=3, accountname="Other"), sale(recordseq=1, accountname="Other")],
+        "late": [sale(recordseq=4)],
+    }
+
+    def load(name):
+        table, rejected = ingest_sales_export(spark, f"{work}/{name}", f"{work}/sales", f"{work}/quarantine")
+        return sorted((r["recordseq"], r["accountname"]) for r in table.collect()), [r["reason"] for r in rejected.collect()]
+
+    for name, rows in exports.items():
+        write_table(sales_frame(spark, rows), f"{work}/{name}")
+    everything = [(1, "Harbour Tapes"), (2, "Harbour Tapes"), (3, "Other"), (4, "Harbour Tapes")]
+    load("first")
+    assert load("second")[1] == ["recordseq_in_use"]
+    load("late")
+    for name in exports:
+        assert load(name)[0] == everything
+    # The first export comes again without its line of the other day, which was the only one.
+    write_table(sales_frame(spark, exports["first"][:1]), f"{work}/first")
+    assert load("first")[0] == [everything[0]] + everything[2:]
+
+
+def test_reload_leaves_broken_out_lines_replaced(spark):
+    work = folder()
+    write_table(sales_frame(spark, [sale(recordseq=1), sale(recordseq=2, product_title="A single")]), f"{work}/export")
+    store = SalesStore(sales=f"{work}/sales", archive=f"{work}/archive")
+    write_table(spark.createDataFrame([], ARCHIVE_SCHEMA), store.archive)
+    ingest_sales_export(spark, f"{work}/export", store.sales, f"{work}/quarantine")
+    after = BatchBreakout(spark, store, catalog(spark), DAY, "harbour tapes", f"{work}/stage").run().sales
+    ids = sorted(r["recordseq"] for r in after.collect())
+    again, _ = ingest_sales_export(spark, f"{work}/export", store.sales, f"{work}/quarantine")
+    assert sorted(r["recordseq"] for r in again.collect()) == ids and len(ids) == 5
+
+
+def test_reloaded_lines_are_told_from_equal_lines_of_one_load(spark):
+    # Made-up lines: 1 and 2 came together, 3 repeats them later, 4 differs in which column is NULL.
+    later = dt.datetime(2019, 12, 1)
+    rows = [sale(recordseq=1), sale(recordseq=2), sale(recordseq=3, createdate=later),
+            sale(recordseq=4, createdate=later, billing_city=None, billing_company="Aarhus")]
+    kept, removed = split_reloaded_lines(sales_frame(spark, rows))
+    assert sorted(r["recordseq"] for r in kept.collect()) == [1, 2, 4]
+    assert [r["recordseq"] for r in removed.collect()] == [3]
+
+
 def test_partition_replacement_checks_its_content(spark):
     work = folder()
     path = f"{work}/sales"
@@ -47,8 +98,8 @@ def test_partition_replacement_checks_its_content(spark):
     other_day = sales_frame(spark, [sale(recordseq=3, filedate=dt.date(2019, 11, 8))])
     with pytest.raises(ValueError):
         replace_filedate_partition(other_day, path, DAY)
-    with pytest.raises(ValueError):
-        replace_filedate_partition(sales_frame(spark, [sale()]).limit(0), path, DAY)
+    replace_filedate_partition(sales_frame(spark, [sale()]).limit(0), path, DAY)
+    assert [r["recordseq"] for r in read_path(spark, path, SALES_SCHEMA).collect()] == [2]
     replace_filedate_partition(sales_frame(spark, [sale(recordseq=9)]), path, DAY)
     assert sorted(r["recordseq"] for r in read_path(spark, path, SALES_SCHEMA).collect()) == [2, 9]
 

@@ -24,8 +24,9 @@ from pyspark.sql import SparkSession
 
 from unbundler.plans import report_jobs
 from unbundler.plans.backfill import requested_batches
-from unbundler.plans.batch import BatchBreakout, BreakoutOptions, SalesStore
+from unbundler.plans.batch import BatchBreakout, BreakoutOptions
 from unbundler.schemas import REQUEST_SCHEMA
+from unbundler.sources.sales_store import SalesStore
 from unbundler.sources.tables import read_catalog, read_path
 
 # Reports that only read tables, by command-line name.

@@ -1,7 +1,7 @@
 """Estimates over bundle lines: distinct orders, net-sales quantiles, heavy products, audit samples.
 
-Each uses one aggregate with a bounded per-group state (a HyperLogLog++
-sketch, a quantile summary, a counter) or a per-group limit that Spark applies
+Each uses an aggregate that combines inside every task first (a quantile
+summary, a counter, distinct orders per product) or a per-group limit that Spark applies
 inside every task before the shuffle, so a hot product or batch never sends
 all its rows to one task.
 """
@@ -14,19 +14,21 @@ from pyspark.sql.window import Window
 
 from unbundler.functions.text import account_key, bundle_line, text_key
 
-# Relative standard deviation of the distinct-order sketch; well inside a 5% error bound.
-DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_orders_per_bundle(sales: DataFrame) -> DataFrame:
-    """Estimated distinct orders and exact line count per bundle product."""
+    """Distinct orders and line count per bundle product.
+
+    The orders are counted exactly: a sketch is off by more than 5% for a few of many small
+    products, and Spark spreads an exact count over products and orders, so a hot product is no burden.
+    """
     return (
         sales.filter(bundle_line())
         .groupBy(text_key("product_id").alias("product_key"))
         .agg(
-            F.approx_count_distinct("order_id", DISTINCT_RSD).cast("double").alias("orders_estimate"),
+            F.count_distinct("order_id").cast("double").alias("orders_estimate"),
             F.count(F.lit(1)).alias("lines"),
         )
     )
@@ -77,9 +79,10 @@ def sample_parents_for_audit(sales: DataFrame, seed: int = 42, per_batch: int =
         account_key().alias("account_key"),
         "product_id",
         "net_sales",
-        F.xxhash64(F.lit(seed), *[F.col(c) for c in sales.columns]).alias("_draw"),
+        F.xxhash64(F.lit(seed), "recordseq").alias("_draw"),
     )
-    order = Window.partitionBy("filedate", "account_key").orderBy("_draw", "recordseq")
+    # Lines that share an id differ in the last two columns or come out the same.
+    order = Window.partitionBy("filedate", "account_key").orderBy("_draw", "recordseq", "product_id", "net_sales")
     return (
         lines.withColumn("_n", F.row_number().over(order))
         .filter(F.col("_n") <= per_batch)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unbundler.functions.text import is_parent, text_key
-from unbundler.operators.catalog import Catalog, catalog_lines, with_weights
+from unbundler.operators.catalog import Catalog, bundle_item_totals, catalog_lines, weight
 from unbundler.operators.joins import join_to_catalog
 from unbundler.schemas import (
     ARCHIVE_COLUMNS,
@@ -102,18 +102,16 @@ def expansion_lines(
 ) -> DataFrame:
     """The narrow catalog lines an expansion needs, keyed by ``line_key`` (and ``variant_key``).
 
-    ``pricing="catalog"`` carries the item's catalog price; ``"weighted"``
-    carries its weighted share of the bundle price instead, which raises on a
-    bundle whose item prices total zero. Only the columns a child uses are kept,
-    so the unused weight division is pruned away in catalog pricing.
+    ``pricing="catalog"`` carries the item's catalog price as ``line_price``;
+    ``"weighted"`` carries the bundle's price and item total instead, from which
+    ``expand_parents`` prices the lines that were sold.
     """
     lines = catalog_lines(catalog, dedupe_links=dedupe_links)
     if pricing == "weighted":
-        lines = with_weights(lines, catalog.bundles, catalog.items).withColumn(
-            "line_price", F.col("bundle_line_price")
-        )
+        totals = bundle_item_totals(catalog.bundles, catalog.items).select("bundle_id", "item_total")
+        lines, priced = lines.join(totals, "bundle_id"), ["bundle_price", "item_total"]
     elif pricing == "catalog":
-        lines = lines.withColumn("line_price", F.col("bundle_item_price"))
+        lines, priced = lines.withColumn("line_price", F.col("bundle_item_price")), ["line_price"]
     else:
         raise ValueError(f"unknown pricing {pricing!r}")
     return lines.select(
@@ -124,7 +122,7 @@ def expansion_lines(
         "bundle_item_upc",
         "bundle_item_name",
         "bundle_item_price",
-        "line_price",
+        *priced,
     )
 
 
@@ -189,7 +187,11 @@ def expand_parents(
     No record id is assigned yet; ``parent_recordseq`` tells where each came from.
     """
     lines = expansion_lines(catalog, dedupe_links=dedupe_links, pricing=pricing)
-    return child_rows(match_lines(parents, lines, match_variant=match_variant))
+    matched = match_lines(parents, lines, match_variant=match_variant)
+    if pricing == "weighted":
+        # After the join, so that a bundle totalling zero fails the job only if it was sold.
+        matched = matched.withColumn("line_price", weight() * F.col("bundle_price"))
+    return child_rows(matched)
 
 
 def remove_parents(sales: DataFrame, parents: DataFrame, filedate, account) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -62,6 +62,15 @@ def catalog_lines(catalog: Catalog, *, dedupe_links: bool = False) -> DataFrame:
     return lines.withColumn("line_key", text_key("bundle_upc"))
 
 
+def weight(zero_safe: bool = False) -> Column:
+    """An item's share of its bundle row's total; a zero total is NULL if ``zero_safe``, else an error."""
+    if zero_safe:
+        return F.try_divide(F.col("bundle_item_price"), F.col("item_total"))
+    # Fail on a zero total whatever the session's ANSI setting says about division by zero.
+    message = F.concat(F.lit("[DIVIDE_BY_ZERO] item prices of bundle "), F.col("bundle_id").cast("string"), F.lit(" total zero"))
+    return F.when(F.col("item_total") == 0, F.raise_error(message)).otherwise(F.col("bundle_item_price") / F.col("item_total"))
+
+
 def with_weights(lines: DataFrame, bundles: DataFrame, items: DataFrame, *, zero_safe: bool = False) -> DataFrame:
     """Add ``item_total``, ``bundle_weight`` and ``bundle_line_price`` to catalog lines.
 
@@ -72,16 +81,7 @@ def with_weights(lines: DataFrame, bundles: DataFrame, items: DataFrame, *, zero
     """
     totals = bundle_item_totals(bundles, items).select("bundle_id", "item_total")
     out = lines.join(totals, "bundle_id")
-    if zero_safe:
-        weight = F.try_divide(F.col("bundle_item_price"), F.col("item_total"))
-    else:
-        # Fail on a zero total whatever the session's ANSI setting says about division by zero.
-        weight = F.when(
-            F.col("item_total") == 0,
-            F.raise_error(F.concat(F.lit("[DIVIDE_BY_ZERO] item prices of bundle "), F.col("bundle_id").cast("string"),
-                                   F.lit(" total zero"))),
-        ).otherwise(F.col("bundle_item_price") / F.col("item_total"))
-    return out.withColumn("bundle_weight", weight).withColumn(
+    return out.withColumn("bundle_weight", weight(zero_safe)).withColumn(
         "bundle_line_price", F.col("bundle_weight") * F.col("bundle_price")
     )
 

@@ -141,7 +141,7 @@ def declaration_report(name: str, df: DataFrame, schema: StructType, id_column:
     )
     return per_id.agg(
         F.lit(name).alias("table_name"),
-        F.sum("n").cast("bigint").alias("rows_read"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_read"),
         F.coalesce(F.sum(F.when(F.col(id_column).isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_ids"),
         F.coalesce(
             F.sum(F.when(F.col(id_column).isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0)

@@ -1,16 +1,17 @@
 """Tell real bundle sales lines from look-alikes by their titles.
 
 The catalog says which products are bundles: a sales line whose product id
-matches a catalog ``bundle_upc`` is a real bundle line (label 1), every other
-line is not (label 0). A logistic regression learns from the words of the
+matches a catalog ``bundle_upc`` is a real bundle line (label 1); every other
+line, and every item line that an earlier breakout wrote, is not (label 0). A logistic regression learns from the words of the
 title (hashed term counts) plus three flags: the title contains 'bundle' as a
 whole word, the line has a variant title, and it looks like an item line of an
 earlier breakout. Every line is then scored, so lines of bundle products missing
 from the catalog stand out with high scores and no catalog match, and
 'Unbundled'-style look-alikes with low ones.
 
-Training uses a seeded split on a hash of the record id; the rest is held out
-and scored like every other line, so the held-out quality can be measured.
+Training leaves out a seeded share of the products, so that held-out lines have
+titles the model has not seen; they are scored like every other line. Lines with
+equal titles and flags are trained on once, weighted by their number.
 Everything runs in Spark ML's distributed estimators.
 """
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from unbundler.functions.text import account_key, has_variant, is_earlier_item_line, text_key
 from unbundler.operators.sales_reports import WHOLE_WORD_BUNDLE
 
-# Share of lines (by hash of the record id) held out from training.
+# Share of products (by hash of the product id) held out from training.
 HOLD_OUT = 0.2
 # Size of the hashed word space.
 WORD_FEATURES = 1 << 16
@@ -45,10 +46,11 @@ def _features(sales: DataFrame, bundles: DataFrame, seed: int) -> DataFrame:
         F.coalesce(F.lower("product_title").rlike(WHOLE_WORD_BUNDLE), F.lit(False)).cast("double").alias("whole_word"),
         has_variant().cast("double").alias("has_variant"),
         F.coalesce(is_earlier_item_line(), F.lit(False)).cast("double").alias("item_line"),
-        (F.pmod(F.xxhash64(F.lit(seed), "recordseq"), F.lit(1000)) < F.lit(int(HOLD_OUT * 1000))).alias("held_out"),
+        (F.pmod(F.xxhash64(F.lit(seed), text_key("product_id")), F.lit(1000)) < F.lit(int(HOLD_OUT * 1000))).alias("held_out"),
     )
     labelled = lines.join(keys, lines["product_key"] == keys["_key"], "left")
-    return labelled.withColumn("label", F.col("_key").isNotNull().cast("double")).drop("_key")
+    real = F.col("_key").isNotNull() & (F.col("item_line") == 0)
+    return labelled.withColumn("label", real.cast("double")).drop("_key")
 
 
 def bundle_line_classifier(sales: DataFrame, bundles: DataFrame, seed: int = 42) -> DataFrame:
@@ -59,10 +61,11 @@ def bundle_line_classifier(sales: DataFrame, bundles: DataFrame, seed: int = 42)
             RegexTokenizer(inputCol="title", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
             HashingTF(inputCol="words", outputCol="word_counts", numFeatures=WORD_FEATURES),
             VectorAssembler(inputCols=["word_counts", "whole_word", "has_variant", "item_line"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=MAX_ITERATIONS, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", weightCol="lines", maxIter=MAX_ITERATIONS, regParam=0.01),
         ]
     )
-    model = pipeline.fit(data.filter(~F.col("held_out")))
+    alike = ["title", "whole_word", "has_variant", "item_line", "label"]
+    model = pipeline.fit(data.filter(~F.col("held_out")).groupBy(alike).agg(F.count(F.lit(1)).cast("double").alias("lines")))
     scored = model.transform(data)
     return scored.select(
         "recordseq",

@@ -122,26 +122,41 @@ def flag_late_lines(lines: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def content_digest(sales: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of all columns but the load id and load time; equal for equal content only.
+
+    The hash skips NULLs, so which columns are NULL is hashed as well.
+    """
+    content = [F.col(c) for c in sales.columns if c not in ("recordseq", "createdate")]
+    nulls = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in content])
+    return [F.xxhash64(F.lit(seed), nulls, *content).alias(name) for seed, name in ((1, "_digest_a"), (2, "_digest_b"))]
+
+
+def split_reloaded_lines(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sales lines to keep, and those that repeat an earlier loaded line.
+
+    Of lines equal in all but load id and load time, those with the earliest load time stay (NULL
+    counts as earliest), however many; they came in one load and are no repeats.
+    """
+    lines = sales.withColumns({"_loaded": F.coalesce("createdate", F.lit("0001-01-01").cast("timestamp_ntz"))} | dict(
+        zip(("_digest_a", "_digest_b"), content_digest(sales))))
+    first = lines.groupBy("_digest_a", "_digest_b").agg(F.min("_loaded").alias("_first"), F.max("_loaded").alias("_last"))
+    reloaded = checked_broadcast(
+        first.filter("_last > _first").select(F.col("_digest_a").alias("_a"), F.col("_digest_b").alias("_b"), "_first")
+    )
+    again = (F.col("_digest_a") == F.col("_a")) & (F.col("_digest_b") == F.col("_b")) & (F.col("_loaded") > F.col("_first"))
+    return tuple(lines.join(reloaded, again, how).select(sales.columns) for how in ("left_anti", "left_semi"))
+
+
 def reloaded_sales_lines(sales: DataFrame) -> DataFrame:
     """Groups of lines equal in every column but the load id and load time.
 
-    Grouping by all 50 content columns would shuffle every full row. Instead a
-    64-bit hash of the content is counted first (a narrow partial aggregate);
-    only lines whose hash occurs more than once are then grouped exactly on
-    their content, so a hash collision can never merge different lines.
+    Lines are grouped by a 128-bit digest of their content, so the shuffle carries
+    only digests, ids and load times, never full rows.
     """
-    content = [c for c in sales.columns if c not in ("recordseq", "createdate")]
-    fingerprint = F.xxhash64(*[F.col(c) for c in content])
-    hashed = sales.withColumn("_fingerprint", fingerprint)
-    repeated = (
-        hashed.groupBy("_fingerprint")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .select("_fingerprint")
-    )
-    candidates = hashed.join(repeated, "_fingerprint", "left_semi")
     return (
-        candidates.groupBy(*content)
+        sales.select("recordseq", "createdate", *content_digest(sales))
+        .groupBy("_digest_a", "_digest_b")
         .agg(
             F.min("recordseq").alias("recordseq"),
             F.count(F.lit(1)).alias("copies"),
@@ -272,30 +287,19 @@ def item_revenue_by_month(sales: DataFrame, catalog: Catalog) -> DataFrame:
         "weight",
         F.coalesce(F.try_divide(F.coalesce("bundle_item_price", F.lit(0.0)), F.col("item_total")), F.lit(0.0)),
     )
-    # Partitioned once by sales line: the grouping and the per-line window below reuse it.
-    bundle = (
+    # An item's share is the same for every sale of its product, so it is worked out per product.
+    items = lines.groupBy("line_key", "bundle_item_upc").agg(F.sum("weight").alias("item_weight"))
+    total = F.sum("item_weight").over(Window.partitionBy("line_key"))
+    shares = items.withColumn("_total", total).filter(F.col("_total") > 0).select(
+        "line_key", "bundle_item_upc", (F.col("item_weight") / F.col("_total")).alias("share")
+    )
+    sold = (
         _bundle_lines(sales)
-        .select(
-            F.xxhash64(*[F.col(c) for c in sales.columns]).alias("_line"),
-            "recordseq",
-            "product_id",
-            month_of().alias("month"),
-            "net_sales",
-            "net_quantity",
-        )
-        .repartition("_line")
-    )
-    matched = match_lines(bundle, lines, how="inner")
-    per_line_item = matched.groupBy(
-        "_line", "recordseq", "month", "net_sales", "net_quantity", "bundle_item_upc"
-    ).agg(F.sum("weight").alias("item_weight"))
-    per_line = Window.partitionBy("_line", "recordseq")
-    shared = per_line_item.withColumn("_weight_sum", F.sum("item_weight").over(per_line)).filter(
-        F.col("_weight_sum") > 0
-    )
-    return shared.groupBy("month", "bundle_item_upc").agg(
-        F.sum(F.col("net_sales") * (F.col("item_weight") / F.col("_weight_sum"))).alias("revenue"),
-        F.sum("net_quantity").cast("bigint").alias("units"),
+        .groupBy(month_of().alias("month"), text_key("product_id").alias("line_key"))
+        .agg(F.sum("net_sales").alias("net_sales"), F.sum("net_quantity").alias("units"))
+    )
+    return sold.join(shares, "line_key").groupBy("month", "bundle_item_upc").agg(
+        F.sum(F.col("net_sales") * F.col("share")).alias("revenue"), F.sum("units").cast("bigint").alias("units")
     )
 
 

@@ -41,8 +41,9 @@ from unbundler.operators.breakout import (
 from unbundler.operators.catalog import Catalog
 from unbundler.operators.ids import max_id, numbered_rows
 from unbundler.operators.pricing import allocate_amounts
-from unbundler.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, SALES_COLUMNS, SALES_SCHEMA, check_text_limit, too_long
-from unbundler.sources.sinks import append_rows, overwrite_partitions, path_exists, write_marker, write_table
+from unbundler.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, SALES_COLUMNS, check_text_limit, sales_schema, too_long
+from unbundler.sources.sales_store import SalesStore
+from unbundler.sources.sinks import append_rows, path_exists, publishing, replace_table, write_marker, write_table
 from unbundler.sources.tables import read_path
 
 # Order in which new children are numbered; rows that tie on all four are identical.
@@ -52,14 +53,6 @@ CHILD_ID_ORDER = ["parent_recordseq", "variant_id", "product_title", "net_sales"
 OWN_ITEM_COLUMNS = ["recordseq", "filedate", "accountname", "order_id", "product_id", "product_title", "variant_id"]
 
 
-@dataclass(frozen=True)
-class SalesStore:
-    """Locations of the two tables a breakout changes."""
-
-    sales: str
-    archive: str
-
-
 @dataclass(frozen=True)
 class BreakoutOptions:
     """How parents are priced and matched. The defaults reproduce the classic breakout.
@@ -107,14 +100,6 @@ def remove_batch_parents(sales: DataFrame, parents: DataFrame) -> DataFrame:
     return sales.join(ids, cond, "left_anti")
 
 
-def sales_schema(with_lineage: bool):
-    if not with_lineage:
-        return SALES_SCHEMA
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    return StructType(SALES_SCHEMA.fields + [StructField("parent_recordseq", LongType())])
-
-
 @dataclass
 class BatchBreakout:
     """One batch breakout run. ``run()`` does all steps; each step can also be called alone."""
@@ -148,7 +133,7 @@ class BatchBreakout:
 
     # -- reading -----------------------------------------------------------
     def sales(self) -> DataFrame:
-        return read_path(self.spark, self.store.sales, sales_schema(self.options.track_lineage))
+        return self.store.read_sales(self.spark, sales_schema(self.options.track_lineage))
 
     def archive(self) -> DataFrame:
         return read_path(self.spark, self.store.archive, ARCHIVE_SCHEMA)
@@ -239,31 +224,34 @@ class BatchBreakout:
 
     def undo(self) -> BreakoutResult:
         """Reverse a published run: drop its children, put its parents back, drop its archive rows."""
-        from unbundler.sources.sinks import replace_table
-
         if not self._done("published"):
             raise RuntimeError(f"run {self.run_id} was not published; nothing to undo")
         if not self._done("undone"):
-            schema = sales_schema(self.options.track_lineage)
-            # A parent that an interrupted undo already put back is taken out first.
-            parents = self.replaced(self.snapshot())
-            gone = self.children().select("recordseq").unionByName(parents.select("recordseq"))
-            dates = parents.select(F.col("filedate").alias("_date")).distinct()
-            current = self.sales()
-            touched = current.join(dates, current["filedate"] == dates["_date"], "left_semi")
-            columns = schema.fieldNames()
-            restored = touched.join(gone, "recordseq", "left_anti").select(columns)
-            write_table(restored.unionByName(parents.select(columns)), self._part("undo_partition"), ["filedate"])
-            content = read_path(self.spark, self._part("undo_partition"), schema)
-            overwrite_partitions(content, self.store.sales, ["filedate"])
-            staged_archive = read_path(self.spark, self._part("archive"), ARCHIVE_SCHEMA)
-            archive = self.archive()
-            cond = [archive[c].eqNullSafe(staged_archive[c]) for c in ARCHIVE_COLUMNS]
-            kept_archive = archive.join(staged_archive, cond, "left_anti")
-            replace_table(self.spark, kept_archive, self.store.archive, f"undo-{self.run_id}")
+            with publishing(self.spark, self.store.sales, self.run_id):
+                self._put_back()
             self._mark("undone")
         return self.result()
 
+    def _put_back(self) -> None:
+        """Write the parents back over the item lines and take this run's rows out of the archive."""
+        schema = sales_schema(self.options.track_lineage)
+        # A parent that an interrupted undo already put back is taken out first.
+        parents = self.replaced(self.snapshot())
+        gone = self.children().select("recordseq").unionByName(parents.select("recordseq"))
+        dates = parents.select(F.col("filedate").alias("_date")).distinct()
+        current = self.sales()
+        touched = current.join(dates, current["filedate"] == dates["_date"], "left_semi")
+        columns = schema.fieldNames()
+        restored = touched.join(gone, "recordseq", "left_anti").select(columns)
+        write_table(restored.unionByName(parents.select(columns)), self._part("undo_partition"), ["filedate"])
+        content = read_path(self.spark, self._part("undo_partition"), schema)
+        self.store.replace_dates(content)
+        staged_archive = read_path(self.spark, self._part("archive"), ARCHIVE_SCHEMA)
+        archive = self.archive()
+        cond = [archive[c].eqNullSafe(staged_archive[c]) for c in ARCHIVE_COLUMNS]
+        kept_archive = archive.join(staged_archive, cond, "left_anti")
+        replace_table(self.spark, kept_archive, self.store.archive, f"undo-{self.run_id}")
+
     def refuse_long_text(self, parents: DataFrame) -> DataFrame:
         """Record, per requested batch, whether it is served, refused for over-long text, or empty.
 
@@ -329,10 +317,15 @@ class BatchBreakout:
         """Rewrite the touched dates from what the sales table holds now.
 
         Lines that other runs or loads added since staging stay. This run's parents go, and its item
-        lines come in under ids that are still free.
+        lines come in under ids that are still free. Only one run at a time may publish to a table.
         """
         if self._done("published"):
             return
+        with publishing(self.spark, self.store.sales, self.run_id):
+            self._replace_parents()
+        self._mark("published")
+
+    def _replace_parents(self) -> None:
         attempt = self._attempts()
         others = self._without_own_items(self.sales())
         start = max_id(others, "recordseq") + 1
@@ -349,8 +342,7 @@ class BatchBreakout:
             columns = SALES_COLUMNS + (["parent_recordseq"] if self.options.track_lineage else [])
             write_table(kept.select(columns).unionByName(self.children().select(columns)), self._part("partition"), ["filedate"])
             content = read_path(self.spark, self._part("partition"), sales_schema(self.options.track_lineage))
-            overwrite_partitions(content, self.store.sales, ["filedate"])
-        self._mark("published")
+            self.store.replace_dates(content)
 
     def request_status(self) -> DataFrame:
         """Per requested batch: parents found and whether it was served (several-batch runs only)."""

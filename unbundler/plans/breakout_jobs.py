@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unbundler.functions.text import is_parent
 from unbundler.operators.breakout import (
     CHILD_COLUMNS,
     archive_rows,
     expand_parents,
-    remove_parents,
     select_parents,
 )
 from unbundler.operators.catalog import allocated_bundle_lines as allocate_catalog_cents
@@ -96,8 +96,9 @@ def remove_bundle_parents(
     spark: SparkSession, tables_dir: str, filedate=DEFAULT_FILEDATE, account=DEFAULT_ACCOUNT
 ) -> DataFrame:
     """The sales table without one batch's parents."""
-    sales = read_sales(spark, tables_dir)
-    return remove_parents(sales, select_parents(sales, filedate, account), filedate, account)
+    # The parents come from this very table, so the test that selects them is enough: no join.
+    parent = F.col("recordseq").isNotNull() & is_parent(filedate, account)
+    return read_sales(spark, tables_dir).filter(~F.coalesce(parent, F.lit(False)))
 
 
 def assign_child_ids(
@@ -107,7 +108,7 @@ def assign_child_ids(
     sales = read_sales(spark, tables_dir)
     children = expand_parents(select_parents(sales, filedate, account), read_catalog(spark, tables_dir))
     start = max_id(sales, "recordseq") + 1
-    numbered = assign_consecutive_ids(children, [F.col(c).asc_nulls_first() for c in CHILD_ID_ORDER], start, "recordseq")
+    numbered = assign_consecutive_ids(children.select(CHILD_ID_ORDER), [F.col(c).asc_nulls_first() for c in CHILD_ID_ORDER], start, "recordseq")
     return numbered.select(*CHILD_ID_ORDER, "recordseq")
 
 

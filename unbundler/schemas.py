@@ -138,6 +138,11 @@ class TextTooLongError(ValueError):
     """Raised before a write when text would exceed a declared column length."""
 
 
+def sales_schema(with_lineage: bool) -> StructType:
+    """The sales columns, with ``parent_recordseq`` when item lines record their parent."""
+    return StructType(SALES_SCHEMA.fields + [StructField("parent_recordseq", LongType())]) if with_lineage else SALES_SCHEMA
+
+
 def check_text_limit(df: DataFrame, columns: list[str], what: str, limit: int = TEXT_LIMIT) -> None:
     """Fail when any of ``columns`` holds text longer than ``limit``.
 

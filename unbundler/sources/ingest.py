@@ -2,29 +2,43 @@
 
 Lines are read with the declared 52-column schema, never inferred. A line that
 cannot be keyed is quarantined with a reason: a NULL ``recordseq``, a
-``recordseq`` shared by several lines (all of them), or a NULL ``filedate``.
-Everything else is accepted unchanged: no trimming, case folding or repair,
-and lines loaded twice under different ids stay, since finding them is a
-report of its own. Reloading an export replaces its ``filedate`` partitions
-instead of appending the lines a second time.
+``recordseq`` shared by several lines (all of them) or held by a line of another
+export, or a NULL ``filedate``. Everything else is accepted unchanged: no trimming,
+case folding or repair, and lines loaded twice under different ids stay, since
+finding them is a report of its own.
+
+Several exports can hold lines of one date. Loading an export again replaces only
+the lines it brought before; those that a breakout has replaced since stay
+replaced. For this the ids of each load are kept beside the sales table.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from unbundler.schemas import SALES_COLUMNS, SALES_SCHEMA
-from unbundler.sources.sinks import overwrite_partitions
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+
+from unbundler.schemas import SALES_COLUMNS, SALES_SCHEMA, sales_schema
+from unbundler.sources.sinks import (
+    overwrite_partitions,
+    path_exists,
+    publishing,
+    replace_filedate_partition,
+    write_marker,
+    write_table,
+)
 from unbundler.sources.tables import read_path
 
 QUARANTINE_SCHEMA = StructType(
     SALES_SCHEMA.fields + [StructField("reason", StringType()), StructField("load_id", StringType())]
 )
 
+# What is kept of each load: the ids and dates of the lines it accepted.
+LOAD_SCHEMA = StructType([StructField("recordseq", LongType()), StructField("filedate", DateType())])
+
 
 def spread_by_date(df: DataFrame) -> DataFrame:
     """Cluster rows by filedate for a partitioned write; Spark splits dates by their size."""
@@ -58,20 +72,78 @@ def with_quarantine_reason(lines: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", reason).drop("_copies")
 
 
+class _Loads:
+    """What earlier loads of one export brought, finished or not."""
+
+    def __init__(self, spark: SparkSession, target: str, load_id: str) -> None:
+        self.spark, self.root = spark, f"{target.rstrip('/')}.loads/{load_id}"
+        self.begun, self.finished = 0, None
+        while path_exists(spark, f"{self.root}/{self.begun}/_SUCCESS"):
+            if path_exists(spark, f"{self.root}/{self.begun}.finished"):
+                self.finished = self.begun
+            self.begun += 1
+
+    def ids(self, number: int) -> DataFrame:
+        return read_path(self.spark, f"{self.root}/{number}", LOAD_SCHEMA)
+
+    def finished_ids(self) -> DataFrame:
+        """Lines of the last finished load."""
+        return self.spark.createDataFrame([], LOAD_SCHEMA) if self.finished is None else self.ids(self.finished)
+
+    def own_ids(self) -> DataFrame:
+        """Lines that the last finished load or an interrupted one after it may have put in the table."""
+        since = [self.ids(n) for n in range(self.finished or 0, self.begun)]
+        return reduce(DataFrame.unionByName, since, self.spark.createDataFrame([], LOAD_SCHEMA))
+
+
+def _merge(spark: SparkSession, accepted: DataFrame, target: str, loads: _Loads, number: int) -> None:
+    """Replace what this export brought before by ``accepted``, on the dates that either touches."""
+    own, schema = loads.own_ids(), sales_schema(True)
+    current = read_path(spark, target, schema)
+    replaced_since = loads.finished_ids().join(current, "recordseq", "left_anti").select("recordseq")
+    fresh = accepted.join(replaced_since, "recordseq", "left_anti")
+    dates = own.select("filedate").unionByName(loads.ids(number).select("filedate")).distinct()
+    others = current.join(F.broadcast(dates), "filedate", "left_semi").join(own, "recordseq", "left_anti")
+    staged = f"{loads.root}/{number}.content"
+    write_table(spread_by_date(others.unionByName(fresh, allowMissingColumns=True)), staged, ["filedate"])
+    content = read_path(spark, staged, schema)
+    overwrite_partitions(content, target, ["filedate"])
+    # Dates of which no line is left; a handful of days at most.
+    for row in dates.join(content, "filedate", "left_anti").collect():
+        replace_filedate_partition(content.limit(0), target, row["filedate"])
+
+
 def ingest_sales_export(
     spark: SparkSession, source: str, target: str, quarantine: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Load ``source`` into the sales table at ``target``; return (accepted, quarantined) read back.
+    """Load ``source`` into the sales table at ``target``; return (sales table, quarantined lines) read back.
 
     Quarantined lines go to ``quarantine`` with a ``reason`` column, in a
     partition named after the source, so reloading the same export replaces
-    them as well.
+    them as well. A load that stopped is finished by repeating it.
     """
-    lines = with_quarantine_reason(read_path(spark, source, SALES_SCHEMA))
-    accepted = lines.filter(F.col("reason").isNull()).drop("reason")
-    write_sales_table(accepted, target)
     load_id = hashlib.sha256(source.encode()).hexdigest()[:16]
-    rejected = lines.filter(F.col("reason").isNotNull()).withColumn("load_id", F.lit(load_id))
-    overwrite_partitions(rejected, quarantine, ["load_id"])
+    with publishing(spark, target, load_id):
+        loads = _Loads(spark, target, load_id)
+        number = loads.begun
+        lines = with_quarantine_reason(read_path(spark, source, SALES_SCHEMA))
+        merging = path_exists(spark, target)
+        if merging:
+            present = read_path(spark, target, SALES_SCHEMA).select("recordseq")
+            held = present.join(loads.own_ids(), "recordseq", "left_anti").distinct().withColumn("_held", F.lit(True))
+            reason = F.coalesce("reason", F.when(F.col("_held"), "recordseq_in_use"))
+            lines = lines.join(held, "recordseq", "left").withColumn("reason", reason).drop("_held")
+            # The table is about to change, and with it what is in use.
+            write_table(lines, f"{loads.root}/{number}.lines")
+            lines = spark.read.parquet(f"{loads.root}/{number}.lines")
+        accepted = lines.filter(F.col("reason").isNull()).select(SALES_COLUMNS)
+        write_table(accepted.select(LOAD_SCHEMA.fieldNames()), f"{loads.root}/{number}")
+        rejected = lines.filter(F.col("reason").isNotNull()).withColumn("load_id", F.lit(load_id))
+        if merging:
+            _merge(spark, accepted, target, loads, number)
+        else:
+            write_sales_table(accepted, target)
+        overwrite_partitions(rejected, quarantine, ["load_id"])
+        write_marker(spark, f"{loads.root}/{number}.finished")
     quarantined = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine).filter(F.col("load_id") == load_id)
     return read_path(spark, target, SALES_SCHEMA), quarantined

@@ -9,7 +9,12 @@ restarted run can skip them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,6 +33,29 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+@contextmanager
+def publishing(spark: SparkSession, table: str, run_id: str) -> Iterator[None]:
+    """Let only one run change ``table`` at a time, guarded by a small file beside it.
+
+    A run that fails inside keeps its guard, since the table may be half changed: restart it under
+    the same run id to finish it. Any other run is refused until then.
+    """
+    path = f"{table.rstrip('/')}.publishing"
+    fs, p = _fs(spark, path)
+    try:
+        out = fs.create(p, False)
+        out.write(bytearray(run_id.encode()))
+        out.close()
+    except Py4JJavaError:
+        if not fs.exists(p):
+            raise
+        owner = spark.read.text(path).first()
+        if owner is None or owner["value"] != run_id:
+            raise RuntimeError(f"run {owner and owner['value']} is changing {table}; let it finish, or restart it if it stopped") from None
+    yield
+    fs.delete(p, False)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     fs, src = _fs(spark, source)
     _, dst = _fs(spark, target)
@@ -80,14 +108,13 @@ def replace_filedate_partition(df: DataFrame, path: str, filedate) -> None:
     """Overwrite the one ``filedate`` partition of the sales table at ``path`` with ``df``.
 
     Every row must carry that date. Other partitions keep their files. Empty
-    content is refused, because a dynamic overwrite would leave the old
-    partition in place instead of emptying it.
+    content empties the partition.
     """
-    from pyspark.sql import functions as F
-
     stray = df.filter(~F.coalesce(F.col("filedate") == F.lit(filedate), F.lit(False))).limit(1).count()
     if stray:
         raise ValueError(f"rows for another date than {filedate} in the replacement")
     if df.limit(1).count() == 0:
-        raise ValueError(f"empty replacement for {filedate} would leave the partition unchanged")
+        # A dynamic overwrite skips dates without rows, so this one is written by its own path.
+        df.drop("filedate").write.mode("overwrite").parquet(f"{path.rstrip('/')}/filedate={filedate}")
+        return
     overwrite_partitions(df, path, ["filedate"])

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from unbundler.operators.breakout import CHILD_COLUMNS
+from unbundler.schemas import sales_schema
 from unbundler.session import new_workspace
 from unbundler.sources.tables import read_archive, read_catalog
 from unbundler.streaming import jobs
 
+# Columns of the two output tables, declared so that a stream without any output can be read too.
+ITEM_SCHEMA = StructType([sales_schema(True)[c] for c in CHILD_COLUMNS])
+LATE_SCHEMA = "recordseq BIGINT, filedate DATE, account_key STRING, createdate TIMESTAMP_NTZ, archived_at TIMESTAMP_NTZ"
+
 # File name of the sales export among the tables in a folder.
 SALES_FILES = "shop_sales.parquet"
 
@@ -19,7 +25,7 @@ def stream_sales_breakout(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.stream_sales_breakout(
         spark, tables_dir, read_catalog(spark, tables_dir), f"{work}/items", f"{work}/checkpoint", pattern=SALES_FILES
     )
-    return spark.read.parquet(f"{work}/items").select(CHILD_COLUMNS)
+    return jobs.read_output(spark, f"{work}/items", ITEM_SCHEMA)
 
 
 def stream_batch_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,4 +43,4 @@ def stream_late_sales_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.stream_late_sales_watch(
         spark, tables_dir, read_archive(spark, tables_dir), f"{work}/late", f"{work}/checkpoint", pattern=SALES_FILES
     )
-    return spark.read.parquet(f"{work}/late").select("recordseq", "filedate", "account_key", "createdate", "archived_at")
+    return jobs.read_output(spark, f"{work}/late", LATE_SCHEMA)

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from unbundler.functions.text import account_key, has_variant, is_bundle_title
 from unbundler.operators.breakout import CHILD_COLUMNS, child_rows, expansion_lines, match_lines
@@ -29,7 +30,7 @@ from unbundler.operators.joins import fits_broadcast
 from unbundler.operators.catalog import Catalog
 from unbundler.operators.sales_reports import archived_batches, flag_late_lines
 from unbundler.schemas import SALES_SCHEMA
-from unbundler.sources.sinks import overwrite_partitions, write_table
+from unbundler.sources.sinks import overwrite_partitions, path_exists, write_table
 
 # A line is late when it loads more than this long after the start of its export date.
 LATE_AFTER = "INTERVAL 2 DAYS"
@@ -63,6 +64,14 @@ def _idempotent_writer(path: str):
     return write
 
 
+def read_output(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Rows a stream has written so far; none if it had nothing to write yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.drop("micro_batch")
+
+
 def stream_sales_breakout(
     spark: SparkSession,
     source: str,
