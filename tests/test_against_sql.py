@@ -72,6 +72,10 @@ JOBS = {
     "item_units_after_breakout": R.item_units_after_breakout,
     "sold_price_vs_catalog": R.sold_price_vs_catalog,
     "conform_archive_rows": R.conform_archive_rows,
+    "products_bought_together": R.products_bought_together,
+    "remove_reloaded_lines": T.remove_reloaded_lines,
+    "draft_missing_bundles": T.draft_missing_bundles,
+    "recover_emptied_lines": T.recover_emptied_lines,
 }
 
 

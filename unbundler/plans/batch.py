@@ -66,6 +66,7 @@ class BreakoutOptions:
     - ``match_variant``: use only the bundle row of the variant sold.
     - ``track_lineage``: never take earlier item lines for parents, and keep
       ``parent_recordseq`` on the sales table.
+    - ``archive_once``: do not archive parents again whose id the archive already holds.
     """
 
     pricing: str = "catalog"
@@ -73,6 +74,7 @@ class BreakoutOptions:
     dedupe_links: bool = False
     match_variant: bool = False
     track_lineage: bool = False
+    archive_once: bool = False
 
 
 @dataclass
@@ -175,6 +177,11 @@ class BatchBreakout:
         """The parents that this run archives and replaces: all, or with ``keep_unmatched`` those with a catalog line."""
         return self.matched(parents, "left_semi") if self.options.keep_unmatched else parents
 
+    def to_archive(self, parents: DataFrame) -> DataFrame:
+        """Those of the parents that get an archive row."""
+        rows = self.replaced(parents)
+        return rows.join(self.archive().select("recordseq"), "recordseq", "left_anti") if self.options.archive_once else rows
+
     def stage_run(self) -> None:
         """Snapshot the parents and stage everything the two publishes need."""
         if self._done("staged"):
@@ -186,7 +193,7 @@ class BatchBreakout:
         replaced = self.replaced(snapshot)
 
         at = self.created_at or dt.datetime.now().replace(microsecond=0)
-        write_table(archive_rows(replaced, at, self.created_by), self._part("archive"))
+        write_table(archive_rows(self.to_archive(snapshot), at, self.created_by), self._part("archive"))
 
         if opts.pricing == "allocated":
             children = allocate_amounts(replaced, self.catalog)
@@ -216,7 +223,7 @@ class BatchBreakout:
         parents = self.find_parents(sales)
         text = list(ARCHIVED_TEXT.values())
         if self.batches is None:
-            check_text_limit(self.replaced(parents).select(text), text, "archive rows")
+            check_text_limit(self.to_archive(parents).select(text), text, "archive rows")
         else:
             parents = self.refuse_long_text(parents)
         write_table(parents, self._part("parents"))
@@ -261,7 +268,7 @@ class BatchBreakout:
         per_batch = keyed.groupBy("filedate", "account_key").agg(F.count(F.lit(1)).alias("parents"))
         is_long = F.greatest(*[too_long(c).cast("int") for c in ARCHIVED_TEXT.values()]) == 1
         refusing = (
-            self.replaced(parents).filter(is_long)
+            self.to_archive(parents).filter(is_long)
             .select("filedate", account_key("accountname").alias("account_key"), F.lit(1).alias("_refused")).distinct()
         )
         counted = per_batch.join(refusing, ["filedate", "account_key"], "left")

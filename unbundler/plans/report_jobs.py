@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unbundler.operators import approx, catalog_reports, sales_reports
+from unbundler.operators import approx, catalog_reports, catalog_upkeep, sales_reports
 from unbundler.operators.breakout import select_parents
 from unbundler.operators.catalog import bundle_item_totals, bundle_lines
 from unbundler.plans.defaults import DEFAULT_ACCOUNT, DEFAULT_FILEDATE
@@ -222,3 +222,8 @@ def breakout_impact_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_account_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bundle products sold by accounts that none of their distributor links names."""
     return sales_reports.link_account_mismatches(read_sales(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that shoppers buy in one order and no bundle holds yet."""
+    return catalog_upkeep.products_bought_together(read_sales(spark, tables_dir), read_table(spark, tables_dir, "bundle"))
