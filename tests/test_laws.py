@@ -173,3 +173,22 @@ def test_processed_batches_count_lines_once(spark, sf001):
     rows = R.processed_batches(spark, sf001).collect()
     assert rows and all(r["archived_lines"] <= r["archive_rows"] for r in rows)
     assert all(r["first_archived"] <= r["last_archived"] for r in rows if r["first_archived"] is not None)
+
+
+def test_catching_up_breaks_out_what_earlier_runs_left(spark, tmp_path):
+    """A late line and one archived but never removed are replaced; only the late one is archived anew."""
+    from tests.builders import ITEMS, catalog, sale, sales_frame
+    from unbundler.operators.breakout import archive_rows
+    from unbundler.plans.table_jobs import catch_up_earlier_breakouts
+    from unbundler.sources.sinks import write_table
+
+    # Made-up lines: 1 archived and still there, 2 late, 3 of a batch never broken out.
+    rows = sales_frame(spark, [sale(recordseq=1), sale(recordseq=2), sale(recordseq=3, accountname="Other")])
+    tables, made = str(tmp_path), catalog(spark)
+    write_table(rows, f"{tables}/shop_sales.parquet")
+    write_table(archive_rows(rows.filter("recordseq = 1"), None, "earlier"), f"{tables}/bundle_archive.parquet")
+    for name, table in (("bundle", made.bundles), ("bundle_item", made.items), ("bundle_distributor", made.links)):
+        write_table(table, f"{tables}/{name}.parquet")
+    after = catch_up_earlier_breakouts(spark, tables).collect()
+    assert [r["recordseq"] for r in after if r["fix_upc"] is None] == [3]
+    assert len(after) == 1 + 2 * len(ITEMS) == len({r["recordseq"] for r in after})

@@ -2,6 +2,9 @@
 
 Commands:
 
+- ``set-up``: from delivered catalog and sales files, create all tables and views in a
+  folder and break out a first batch.
+- ``create-tables``, ``load-catalog``, ``ingest``: the single steps of a set-up.
 - ``breakout``: break out one batch of the sales table at ``--sales`` (partitioned by
   ``filedate``), appending to the archive at ``--archive``; restart a stopped run
   with the same ``--run-id``.
@@ -22,10 +25,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from unbundler.plans import report_jobs
+from unbundler.plans import report_jobs, setup
 from unbundler.plans.backfill import requested_batches
 from unbundler.plans.batch import BatchBreakout, BreakoutOptions
+from unbundler.plans.catalog_maintenance import create_tables
+from unbundler.plans.defaults import DEFAULT_ACCOUNT, DEFAULT_FILEDATE
 from unbundler.schemas import REQUEST_SCHEMA
+from unbundler.sources.ingest import ingest_sales_export
 from unbundler.sources.sales_store import SalesStore
 from unbundler.sources.tables import read_catalog, read_path
 
@@ -65,6 +71,7 @@ REPORTS = {
         "sample_parents_for_audit",
         "item_value_estimate",
         "restate_earlier_item_lines",
+        "products_bought_together",
     )
 }
 
@@ -83,6 +90,21 @@ def parser() -> argparse.ArgumentParser:
         for flag in ("keep-unmatched", "dedupe-links", "match-variant", "track-lineage"):
             q.add_argument(f"--{flag}", action="store_true")
 
+    c = sub.add_parser("create-tables", help="create the empty catalog and archive tables")
+    c.add_argument("--tables", required=True, help="folder for the tables")
+
+    for name, what in (("load-catalog", "load delivered catalog tables"), ("set-up", "create, load and break out everything")):
+        s = sub.add_parser(name, help=what)
+        s.add_argument("--source", required=True, help="folder holding the delivered tables")
+        s.add_argument("--tables", required=True, help="folder for the tables")
+    s.add_argument("--date", type=dt.date.fromisoformat, default=DEFAULT_FILEDATE)
+    s.add_argument("--account", default=DEFAULT_ACCOUNT)
+
+    i = sub.add_parser("ingest", help="load one sales export")
+    i.add_argument("--source", required=True, help="export file or folder")
+    i.add_argument("--sales", required=True, help="sales table")
+    i.add_argument("--quarantine", required=True, help="table for lines that cannot be loaded")
+
     b = sub.add_parser("breakout", help="break out one batch")
     job_args(b)
     b.add_argument("--date", required=True, type=dt.date.fromisoformat)
@@ -130,6 +152,19 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "report":
         REPORTS[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
         return 0
+    if args.command == "create-tables":
+        print("created:", ", ".join(create_tables(spark, args.tables)))
+        return 0
+    if args.command == "load-catalog":
+        setup.load_delivered_catalog(spark, args.source, args.tables)
+        return 0
+    if args.command == "set-up":
+        setup.set_up(spark, args.source, args.tables, args.date, args.account).show(truncate=False)
+        return 0
+    if args.command == "ingest":
+        _, rejected = ingest_sales_export(spark, args.source, args.sales, args.quarantine)
+        print(f"{rejected.count()} lines quarantined")
+        return 0
     if args.command == "breakout":
         job = _job(spark, args, filedate=args.date, account=args.account)
         result = job.run()
