@@ -90,5 +90,5 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_corpus(spark, folder, "documents")
     held_out = F.coalesce(_fold(5) == 0, F.lit(False))
     labels = read_corpus(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.train(documents.select("doc_id", "text").join(labels, "doc_id").select("toxic", "text"))
+    model = toxicity.train(toxicity.draw_labelled(documents, labels))
     return toxicity.score(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unbundler.session import ensure_checkpoint_dir
+
 # Labelled texts of each class that training reads, about; entries and exception phrases kept at most.
 TEXTS_PER_CLASS = 5_000
 MAX_ENTRIES = 3_000
@@ -152,6 +154,21 @@ def _pruned(entries: dict[str, float]) -> tuple[tuple[str, float], ...]:
     return tuple(sorted(kept.items(), key=lambda e: (-e[1], e[0]))[:MAX_ENTRIES])
 
 
+def draw_labelled(documents: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> DataFrame:
+    """``(toxic, text)`` of about ``texts_per_class`` documents of each class, for ``train``.
+
+    ``documents`` has doc_id and text, ``labels`` doc_id and toxic. The draw is made among the labels, which
+    leaves so few of them that they are broadcast: no text is shuffled. Rows without an id or label are left out.
+    """
+    known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sizes = dict(map(tuple, known.groupBy("toxic").count().collect()))
+    share = F.when(F.col("toxic") == 1, texts_per_class / sizes.get(1, 1)).otherwise(texts_per_class / sizes.get(0, 1))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / F.lit(1_000_003.0) < share)
+    ensure_checkpoint_dir(documents.sparkSession)
+    # Training reads the drawn texts several times, the documents only once.
+    return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("toxic", "text").checkpoint()
+
+
 def train(labelled: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
     """Learn the lexicon, the exception phrases and the curve from ``labelled`` (toxic 0/1, text).
 
