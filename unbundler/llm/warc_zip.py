@@ -37,6 +37,8 @@ MIN_REVISIT_BYTES = 100
 # Compressed bytes in one WARC member, and fetched at once, about.
 MEMBER_BYTES = 16_000_000
 RANGE_BYTES = 4_000_000
+# Compressed bytes that one task reads, about, once every core has work.
+TASK_BYTES = 128_000_000
 _URN = "urn:page:"
 
 
@@ -48,7 +50,8 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 def with_revisits(pages: DataFrame) -> DataFrame:
     """Pages (page_id, url, html) with the page that each repeats, if any (refers_to), and its payload as bytes.
 
-    NULL html is an empty payload. Only pages whose payload repeats are looked up again, so payloads are not shuffled.
+    NULL html is an empty payload. Only digests that repeat are joined back. Up to the broadcast limit this shuffles
+    no payload; beyond it each payload is shuffled once.
     """
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -107,7 +110,7 @@ def write_archive(stream: io.IOBase, records: Iterator[bytes], member_bytes: int
 
 
 def write_warcs(pages: DataFrame, folder: str, date: dt.datetime) -> DataFrame:
-    """Write one archive from each partition of ``pages`` into ``folder``; returns the manifest (archive, records)."""
+    """Write one archive from each partition of ``pages`` into ``folder``; returns the manifest (archive, records, bytes)."""
     stamp = date.strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +124,11 @@ def write_warcs(pages: DataFrame, folder: str, date: dt.datetime) -> DataFrame:
         name = f"{uuid.uuid4().hex}.zip"
         with files.open_output_stream(f"{root}/{name}") as stream:
             total = write_archive(stream, records())
-        yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([total], pa.int64())], names=["archive", "records"])
+            size = stream.tell()
+        yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([total], pa.int64()), pa.array([size], pa.int64())],
+                                         names=["archive", "records", "bytes"])
 
-    with_revisits(pages).mapInArrow(write, "archive string, records long").write.parquet(f"{folder}/manifest")
+    with_revisits(pages).mapInArrow(write, "archive string, records long, bytes long").write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
 
@@ -244,6 +249,8 @@ def read_warcs(spark: SparkSession, folder: str) -> DataFrame:
                                  _page(fields.get("warc-refers-to")), payload if kind == "response" else None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    listed = spark.read.parquet(f"{folder}/manifest").where("records > 0").select("archive")
-    found = listed.mapInArrow(ranges, "archive string, start long, end long").repartition("archive", "start")
+    listed = spark.read.parquet(f"{folder}/manifest").where("records > 0")
+    # The rows that name the ranges are tiny, so their number of tasks is set by the bytes behind them.
+    tasks = max((listed.agg(F.sum("bytes")).first()[0] or 0) // TASK_BYTES, spark.sparkContext.defaultParallelism)
+    found = listed.select("archive").mapInArrow(ranges, "archive string, start long, end long").repartition(tasks, "archive", "start")
     return found.mapInArrow(records, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
