@@ -48,37 +48,45 @@ def _runs(lines: DataFrame, min_words: int) -> DataFrame:
     return starts.unionByName(ends).distinct()
 
 
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs more than once."""
-    return rows.join(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key), key, "left_semi")
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _shared(rows: DataFrame, path: str) -> DataFrame:
+    """The rows whose ``rank`` occurs more than once, kept in ``path``.
+
+    The repeated ranks are written before the join: Spark can only split a very common line over several
+    tasks when the join reads plain tables.
+    """
+    repeated = _written(rows.groupBy("rank").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("rank"), f"{path}_repeated")
+    return _written(rows.join(repeated, "rank", "left_semi"), path)
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc, line)`` for every line inside a later copy of a repeated run; reads ``documents`` (doc, text)."""
     spark = documents.sparkSession
     stage = new_workspace(spark, "lines")
-    _lines(documents).write.parquet(f"{stage}/lines")
-    lines = spark.read.parquet(f"{stage}/lines")
-    _shared(lines.select("doc", "at", "words", F.col("id").alias("rank")), "rank").write.parquet(f"{stage}/ranks_1")
-    ranks = spark.read.parquet(f"{stage}/ranks_1")
+    lines = _written(_lines(documents), f"{stage}/lines")
+    ranks = _shared(lines.select("doc", "at", "words", F.col("id").alias("rank")), f"{stage}/ranks_1")
     # Only stretches of repeated lines can hold a repeated run, and only these are measured.
     gap = F.col("at") - F.row_number().over(Window.partitionBy("doc").orderBy("at"))
     stretches = ranks.select(F.struct("doc", gap.alias("gap")).alias("doc"), "at", "words")
-    _runs(stretches, min_words).select("doc.doc", "at", "n").write.parquet(f"{stage}/runs")
-    runs = spark.read.parquet(f"{stage}/runs")
+    runs = _written(_runs(stretches, min_words).select("doc.doc", "at", "n"), f"{stage}/runs")
 
     copies, length = [], 1
     while length <= min_words:
         here = runs.where((F.col("n") >= length) & (F.col("n") < 2 * length))
         tail = ranks.select("doc", F.col("at").alias("tail_at"), F.col("rank").alias("tail"))
-        keyed = (
+        keyed = _written(
             here.join(ranks.select("doc", "at", "rank"), ["doc", "at"])
             .withColumn("tail_at", (F.col("at") + F.col("n") - length).cast("int"))
             .join(tail, ["doc", "tail_at"])
-            .select("doc", "at", "n", F.xxhash64("n", "rank", "tail").alias("run"))
+            .select("doc", "at", "n", F.xxhash64("n", "rank", "tail").alias("run")),
+            f"{stage}/keyed_{length}",
         )
         firsts = keyed.groupBy("run").agg(F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
-        later = keyed.join(firsts, "run").where((F.col("doc") != F.col("first.doc")) | (F.col("at") != F.col("first.at")))
+        later = keyed.join(_written(firsts, f"{stage}/firsts_{length}"), "run").where((F.col("doc") != F.col("first.doc")) | (F.col("at") != F.col("first.at")))
         later.select("doc", "at", "n").write.parquet(f"{stage}/copies_{length}")
         copies.append(f"{stage}/copies_{length}")
         if runs.where(F.col("n") >= 2 * length).isEmpty():
@@ -86,8 +94,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         next_half = ranks.select("doc", (F.col("at") - length).cast("int").alias("at"), F.col("rank").alias("next"))
         doubled = ranks.join(next_half, ["doc", "at"]).select("doc", "at", F.xxhash64("rank", "next").alias("rank"))
         length *= 2
-        _shared(doubled, "rank").write.parquet(f"{stage}/ranks_{length}")
-        ranks = spark.read.parquet(f"{stage}/ranks_{length}")
+        ranks = _shared(_written(doubled, f"{stage}/doubled_{length}"), f"{stage}/ranks_{length}")
 
     covered = spark.read.parquet(*copies).select("doc", F.explode(F.sequence("at", (F.col("at") + F.col("n") - 1).cast("int"))).alias("at"))
     return covered.distinct().join(lines.select("doc", "at", "line"), ["doc", "at"]).select("doc", "line")
