@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unbundler.session import ensure_checkpoint_dir
+from unbundler.session import new_workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,21 +15,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node hands its larger neighbours to its
     smallest one, then its smaller neighbours. The links shrink to stars in a few passes, also for
-    long chains. Each pass is a partly aggregated minimum and a join, so one node with very many
-    links is spread over tasks. Passes are checkpointed in the shared folder. Links with a NULL end are
-    ignored; an empty table gives an empty result.
+    long chains. Each pass is a partly aggregated minimum and a join. Both are written to the shared folder
+    first: Spark can only split one node's very many links over several tasks when the join reads plain tables.
+    Links with a NULL end are ignored; an empty table gives an empty result.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    links = (
+    spark, stage, number = edges.sparkSession, new_workspace(edges.sparkSession, "components"), count()
+
+    def written(table: DataFrame) -> DataFrame:
+        path = f"{stage}/{next(number)}"
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
+    def to_smallest(links: DataFrame, larger: bool) -> DataFrame:
+        return written(_to_smallest(links, written(_smallest(links)), larger))
+
+    links = written(
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .where("a IS NOT NULL AND b IS NOT NULL AND a != b")
         .distinct()
-        .checkpoint()
     )
     state = _fingerprint(links)
     while True:
-        links = _to_smallest(_both_ways(links), larger=True)
-        links = _to_smallest(links, larger=False).checkpoint()
+        links = to_smallest(_both_ways(links), larger=True)
+        links = to_smallest(links, larger=False)
         new_state = _fingerprint(links)
         if new_state == state:
             break
@@ -41,9 +51,13 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
+def _smallest(links: DataFrame) -> DataFrame:
+    """``(a, low)``: the smallest of each ``a`` and its neighbours."""
+    return links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+
+
+def _to_smallest(links: DataFrame, smallest: DataFrame, larger: bool) -> DataFrame:
     """Link the larger (or the smaller) neighbours ``b`` of each ``a`` to the smallest of ``a`` and its neighbours."""
-    smallest = links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
     joined = links.join(smallest, "a")
     if larger:
         moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))

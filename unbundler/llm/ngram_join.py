@@ -182,7 +182,9 @@ def link_similar(documents: DataFrame) -> DataFrame:
     firsts = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     keyed = signed.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     keys = keyed.select("doc_id", F.explode("keys").alias("key"))
-    leaders = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    # Written before the join, so that Spark can split a key of very many documents over several tasks.
+    keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("size")).where("size > 1").write.parquet(f"{stage}/leaders")
+    leaders = spark.read.parquet(f"{stage}/leaders")
     # Typical documents share their keys with many others.
     keys.join(leaders.hint("shuffle_hash"), "key").groupBy("doc_id", "leader").agg(F.sum("size").alias("weight")).write.parquet(
         f"{stage}/candidates"
