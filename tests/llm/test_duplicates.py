@@ -8,7 +8,7 @@ import pytest
 
 from unbundler.llm import fuse_filter
 from unbundler.llm.components import connected_components
-from unbundler.llm.decontaminate import find_leaks
+from unbundler.llm.decontaminate import MASKS, SHORT_MASKS, find_leaks
 from unbundler.llm.exact_dedup import mark_copies
 from unbundler.llm.line_dedup import drop_repeated_lines
 from unbundler.llm.ngram_join import link_similar
@@ -149,6 +149,34 @@ def test_benchmark_leaks(spark, documents):
     assert got == {(1, 1): 40, (2, 1): 35, (4, 2): 7, (9, 1): 40}
 
 
+def test_masks_fit_however_half_the_words_are_kept():
+    for n in [*range(5, 12), *range(12, 23, 2)]:  # an odd number of words is an even one and a spare
+        kept = np.arange(1 << n, dtype=np.int32)
+        kept = kept[np.bitwise_count(kept) == (n + 1) // 2]
+        for mask in SHORT_MASKS if n < 12 else MASKS:
+            for at in range(n - mask[-1]):
+                bits = sum(1 << (at + k) for k in mask)
+                kept = kept[kept & bits != bits]
+        assert not len(kept), n
+
+
+def test_benchmark_leaks_down_to_half_the_words(spark):
+    """Items with replaced words, made up for the test: all with half their words in place are found, and no others."""
+    draw = np.random.default_rng(40)
+    items = {n: sentence(500 + n, n) for n in [*range(5, 31), 59, 150]}
+    texts, want = {}, set()
+    for n, item in items.items():
+        half = n // 2
+        for places in (range(0, n, 4), range(1, n, 2), range(half), range(n - half, n), *(draw.permutation(n)[: half + k] for k in (0, 0, 0, 1))):
+            doc = len(texts)
+            texts[doc] = f"{sentence(1_000 + doc, 30)} {swapped(item, places)}" + f" {sentence(9_000 + doc, 70)}" * (doc % 2)
+            if 2 * (n - len(places)) >= n:
+                want.add((doc, n, n - len(places), 30))
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = find_leaks(rows, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.matched_words, r.first_word) for r in got.collect()} == want
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert link_similar(none).collect() == []
