@@ -149,6 +149,16 @@ def test_benchmark_leaks(spark, documents):
     assert got == {(1, 1): 40, (2, 1): 35, (4, 2): 7, (9, 1): 40}
 
 
+def test_repeated_lines_of_rows_that_came_twice(spark):
+    shared = "\n".join(sentence(k, 20) for k in (24, 25, 26))
+    rows = [(1, shared), (2, f"x\n{shared}\ny"), (2, f"x\n{shared}\ny"), (None, f"{shared}\nz"), (None, f"{shared}\nz")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # Rows without a doc_id come first.
+    assert sorted((r.doc_id or 0, r.text, tuple(r.removed_lines)) for r in got) == [
+        (0, f"{shared}\nz", ()), (0, f"{shared}\nz", ()), (1, "", (0, 1, 2)), (2, "x\ny", (1, 2, 3)), (2, "x\ny", (1, 2, 3)),
+    ]
+
+
 def test_masks_fit_however_half_the_words_are_kept():
     for n in [*range(5, 12), *range(12, 23, 2)]:  # an odd number of words is an even one and a spare
         kept = np.arange(1 << n, dtype=np.int32)

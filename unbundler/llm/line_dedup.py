@@ -64,10 +64,16 @@ def _shared(rows: DataFrame, path: str) -> DataFrame:
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(doc, line)`` for every line inside a later copy of a repeated run; reads ``documents`` (doc, text)."""
+    """``(doc, line)`` for every line inside a later copy of a repeated run.
+
+    Reads ``documents`` (doc, text); rows that agree in both count as one.
+    """
     spark = documents.sparkSession
     stage = new_workspace(spark, "lines")
     lines = _written(_lines(documents), f"{stage}/lines")
+    # Every line has one place in the suffix array, also when its document came in several rows.
+    if not lines.where("at = 0").groupBy("doc").agg(F.count(F.lit(1)).alias("times")).where("times > 1").isEmpty():
+        lines = _written(lines.distinct(), f"{stage}/distinct_lines")
     ranks = _shared(lines.select("doc", "at", "words", F.col("id").alias("rank")), f"{stage}/ranks_1")
     # Only stretches of repeated lines can hold a repeated run, and only these are measured.
     gap = F.col("at") - F.row_number().over(Window.partitionBy("doc").orderBy("at"))
