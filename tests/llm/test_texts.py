@@ -142,7 +142,7 @@ def test_tool_calls(spark):
     for conv in (1, 2):
         assert sorted(r.position for r in got if r.conv_id == conv) == list(range(sum(r.conv_id == conv for r in got)))
     assert place[1, "call", "x", "linked"] < place[1, "result", "x", "linked"]
-    assert place[1, "call", "z", "linked"] < place[1, "call", "y", "unanswered"]
+    assert place[1, "call", "z", "linked"] < place[1, "result", "z", "linked"] < place[1, "call", "y", "unanswered"]
     assert {(1, "call", "x", "repeated"), (1, "call", "p", "circular"), (1, "call", "q", "circular"), (1, "result", "z", "repeated"),
             (1, "result", "lost", "orphan"), (1, "result", None, "orphan")} <= set(place)
     errors = {(r.conv_id, r.call_id): r.errors for r in got if r.kind == "call"}

@@ -47,8 +47,8 @@ def _argument_errors(parsed: Column, schema: Column) -> Column:
     return F.when(given.isNull(), F.array(F.lit("malformed arguments"))).otherwise(F.sort_array(F.concat(missing, extra, wrong)))
 
 
-def _ordered_calls(calls: DataFrame, stage: str) -> DataFrame:
-    """Calls with ``late``, the last log place among the calls they build on, and ``depth``, how many those are.
+def _ordered_calls(calls: DataFrame, results: DataFrame, stage: str) -> DataFrame:
+    """Calls with ``late``, the last log place among them and the calls and results they build on, and ``depth``, how many calls those are.
 
     Every pass doubles the distance that a call looks back, so a chain of n calls takes log2(n) passes.
     Calls whose chain runs in a circle keep their place in the log and are marked.
@@ -56,9 +56,14 @@ def _ordered_calls(calls: DataFrame, stage: str) -> DataFrame:
     spark = calls.sparkSession
     first = calls.where("first")
     known = first.select("conv_id", F.col("id").alias("after"), F.lit(True).alias("known"))
+    answers = results.where("first").select("conv_id", "id", F.col("place").alias("answer"))
+    # A call need not wait for its own result, but those that use the result must: they get ``passed``.
     chain = (
-        first.join(known, ["conv_id", "after"], "left")
-        .select("conv_id", "id", F.when(F.col("known"), F.col("after")).alias("up"), F.col("place").alias("late"), F.lit(0).cast("long").alias("depth"))
+        first.join(known, ["conv_id", "after"], "left").join(answers, ["conv_id", "id"], "left")
+        .select(
+            "conv_id", "id", F.when(F.col("known"), F.col("after")).alias("up"), F.col("place").alias("late"),
+            F.greatest("place", "answer").alias("passed"), F.lit(0).cast("long").alias("depth"),
+        )
         .withColumn("depth", F.when(F.col("up").isNull(), 0).otherwise(1).cast("long"))
     )
     total, reach, number = first.count(), 1, 0
@@ -68,10 +73,10 @@ def _ordered_calls(calls: DataFrame, stage: str) -> DataFrame:
         if reach > 2 * total or chain.where("up IS NOT NULL").isEmpty():
             break
         above = chain.select(
-            "conv_id", F.col("id").alias("up"), F.col("up").alias("next"), F.col("late").alias("late_up"), F.col("depth").alias("depth_up")
+            "conv_id", F.col("id").alias("up"), F.col("up").alias("next"), F.col("passed").alias("passed_up"), F.col("depth").alias("depth_up")
         )
         chain = chain.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "id", F.col("next").alias("up"), F.greatest("late", "late_up").alias("late"),
+            "conv_id", "id", F.col("next").alias("up"), F.greatest("late", "passed_up").alias("late"), F.greatest("passed", "passed_up").alias("passed"),
             (F.col("depth") + F.coalesce("depth_up", F.lit(0))).alias("depth"),
         )
         reach, number = reach * 2, number + 1
@@ -112,7 +117,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     marked(calls).write.parquet(f"{stage}/calls")
     marked(results).write.parquet(f"{stage}/results")
     calls, results = (messages.sparkSession.read.parquet(f"{stage}/{n}") for n in ("calls", "results"))
-    chain = _ordered_calls(calls, stage)
+    chain = _ordered_calls(calls, results, stage)
     chain.select("conv_id", "id", "circular", "late", "depth").write.parquet(f"{stage}/order")
     chain = messages.sparkSession.read.parquet(f"{stage}/order")
     answered = results.where("first").select("conv_id", "id", F.lit(True).alias("answered"))
