@@ -36,3 +36,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(tables_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return os.path.join(tables_root(), "sf0.1")
