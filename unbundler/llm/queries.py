@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unbundler.llm import bpe, exact_dedup, language_id, line_dedup, ngram_join, sharding, toxicity, warc_zip
+from unbundler.llm import bit_planes, bpe, exact_dedup, fill_middle, language_id, line_dedup, line_quality, ngram_join, sharding, toxicity, warc_zip
 from unbundler.llm import decontaminate as leaks
 from unbundler.llm.tables import read_corpus, tokenizer_file
 from unbundler.session import new_workspace
@@ -92,3 +92,28 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_corpus(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
     model = toxicity.train(toxicity.draw_labelled(documents, labels))
     return toxicity.score(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding with its cluster and exact squared distance to the centroid."""
+    return bit_planes.cluster_vectors(read_corpus(spark, folder, "embeddings"))
+
+
+def middles_last(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was rearranged for fill-in-the-middle training, with digests of the new and the restored text."""
+    rearranged = fill_middle.rearrange(read_corpus(spark, folder, "documents"))
+    return rearranged.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, from line labels learned without the labels of a fifth of them."""
+    documents = read_corpus(spark, folder, "documents")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    labels = read_corpus(spark, folder, "labels").select("doc_id", "quality").where(~held_out)
+    good_share = labels.where("quality IN (0, 1)").agg(F.avg("quality")).first()[0] or 0.0
+    model = line_quality.train(line_quality.draw_labelled(documents, labels), good_share)
+    scored = line_quality.score(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "good_lines")
