@@ -66,11 +66,13 @@ def _ordered_calls(calls: DataFrame, results: DataFrame, stage: str) -> DataFram
         )
         .withColumn("depth", F.when(F.col("up").isNull(), 0).otherwise(1).cast("long"))
     )
-    total, reach, number = first.count(), 1, 0
+    # No chain is longer than the calls of its conversation.
+    longest = first.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    reach, number = 1, 0
     while True:
         chain.write.parquet(f"{stage}/chain_{number}")
         chain = spark.read.parquet(f"{stage}/chain_{number}")
-        if reach > 2 * total or chain.where("up IS NOT NULL").isEmpty():
+        if reach > 2 * longest or chain.where("up IS NOT NULL").isEmpty():
             break
         above = chain.select(
             "conv_id", F.col("id").alias("up"), F.col("up").alias("next"), F.col("passed").alias("passed_up"), F.col("depth").alias("depth_up")
@@ -93,8 +95,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     checked at its top level). ``position`` counts from 0 in each conversation.
 
     A call is ``linked``, ``unanswered``, ``repeated`` (its id was used before) or ``circular``; a result is
-    ``linked``, ``orphan`` or ``repeated`` (the call already had one). Nothing is dropped. NULL ids link with
-    nothing, and a NULL turn comes first. Ties in the log are broken by content.
+    ``linked``, ``orphan`` or ``repeated`` (the call already had one). Nothing is dropped or multiplied: of several equal
+    events one is the first and the others repeat it. NULL ids link with nothing, and a NULL turn comes first.
+    Ties in the log are broken by content.
     """
     stage = new_workspace(messages.sparkSession, "chat")
     rows = messages.select(
@@ -109,14 +112,17 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         "conv_id", F.struct("turn", tie.alias("tie"), F.lit(0).alias("n")).alias("place"), F.col("tool_call_id").alias("id"), "text"
     )
 
-    def marked(events: DataFrame) -> DataFrame:
-        """Events with whether they are the first of their id."""
+    def marked(events: DataFrame, name: str) -> DataFrame:
+        """Events with whether they are the first of their id; a number given to each keeps equal ones apart."""
+        events.withColumn("place", F.struct("place.*", F.monotonically_increasing_id().alias("copy"))).write.parquet(f"{stage}/{name}_numbered")
+        events = events.sparkSession.read.parquet(f"{stage}/{name}_numbered")
         firsts = events.groupBy("conv_id", "id").agg(F.min("place").alias("first_place"))
-        return events.join(firsts, ["conv_id", "id"], "left").withColumn("first", F.coalesce(F.col("place") == F.col("first_place"), F.lit(False))).drop("first_place")
+        events.join(firsts, ["conv_id", "id"], "left").withColumn(
+            "first", F.coalesce(F.col("place") == F.col("first_place"), F.lit(False))
+        ).drop("first_place").write.parquet(f"{stage}/{name}")
+        return events.sparkSession.read.parquet(f"{stage}/{name}")
 
-    marked(calls).write.parquet(f"{stage}/calls")
-    marked(results).write.parquet(f"{stage}/results")
-    calls, results = (messages.sparkSession.read.parquet(f"{stage}/{n}") for n in ("calls", "results"))
+    calls, results = marked(calls, "calls"), marked(results, "results")
     chain = _ordered_calls(calls, results, stage)
     chain.select("conv_id", "id", "circular", "late", "depth").write.parquet(f"{stage}/order")
     chain = messages.sparkSession.read.parquet(f"{stage}/order")
@@ -144,7 +150,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         F.array().cast("array<string>").alias("errors"),
         F.to_json(F.struct(F.col("text").alias("content"), F.lit("tool").alias("role"), F.col("id").alias("tool_call_id"))).alias("json"),
     )
-    plain = F.struct("turn", tie.alias("tie"), F.lit(0).alias("n"))
+    plain = F.struct("turn", tie.alias("tie"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("copy"))
     message_events = rows.where("role IS NULL OR role != 'tool'").select(
         "conv_id", plain.alias("late"), F.lit(0).cast("long").alias("depth"), plain.alias("place"), F.lit("message").alias("kind"),
         F.lit(None).cast("string").alias("call_id"), F.lit("plain").alias("status"), F.array().cast("array<string>").alias("errors"),
