@@ -34,3 +34,9 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint folder for one job's tables and stage."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def drop_workspace(spark: SparkSession, path: str) -> None:
+    """Delete a folder of intermediate tables that the calling job made itself and no longer reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
