@@ -73,6 +73,26 @@ def test_similar_documents_beyond_one_group(spark):
     assert {tuple(r) for r in link_similar(rows).collect()} == groups_by_brute_force_fast(texts)
 
 
+def test_large_cluster_with_few_links(spark):
+    """Documents that share boilerplate, too little for a link, and a few real near copies among them."""
+    boilerplate = sentence(7, 130)
+    texts = {i: f"{boilerplate} {sentence(1_000 + i, 66)}" for i in range(700)}
+    texts |= {1_000 + i: swapped(texts[i], [150]) for i in range(0, 700, 70)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {tuple(r) for r in link_similar(rows).collect()}
+    assert got == groups_by_brute_force_fast(texts)
+    assert len({component for _, _, component in got}) == 700
+
+
+def test_similar_texts_under_one_id(spark):
+    """A doc_id that comes with two texts, each with a near copy of its own."""
+    one, two = sentence(8, 90), sentence(9, 90)
+    rows = [(5, one), (5, two), (3, swapped(one, [4])), (4, swapped(two, [4])), (None, one), (6, None)]
+    got = link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, 3), (3, 3), (4, 4), (5, 3), (5, 4), (6, 6)]
+    assert link_similar(spark.createDataFrame(rows[:0], "doc_id long, text string")).count() == 0
+
+
 def groups_by_brute_force_fast(texts):
     """As above for many texts: distinct texts are compared once, and groups found by walking links."""
     sets = {i: frozenset(tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)) for i, t in texts.items()}

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from unbundler.session import new_workspace
+from unbundler.session import drop_workspace, new_workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,60 +13,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node hands its larger neighbours to its
     smallest one, then its smaller neighbours. The links shrink to stars in a few passes, also for
-    long chains. Each pass is a partly aggregated minimum and a join. Both are written to the shared folder
-    first: Spark can only split one node's very many links over several tasks when the join reads plain tables.
-    Links with a NULL end are ignored; an empty table gives an empty result.
+    long chains. Only the first step can meet a node with very many links, so only its minima are written before
+    they are joined: Spark can split such a node over several tasks when the join reads plain tables. What a pass
+    wrote is deleted after the next one. Links with a NULL end are ignored; an empty table gives an empty result.
     """
-    spark, stage, number = edges.sparkSession, new_workspace(edges.sparkSession, "components"), count()
-
-    def written(table: DataFrame) -> DataFrame:
-        path = f"{stage}/{next(number)}"
-        table.write.parquet(path)
-        return spark.read.parquet(path)
-
-    def to_smallest(links: DataFrame, larger: bool) -> DataFrame:
-        return written(_to_smallest(links, written(_smallest(links)), larger))
-
-    links = written(
-        edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .where("a IS NOT NULL AND b IS NOT NULL AND a != b")
-        .distinct()
-    )
-    state = _fingerprint(links)
-    while True:
-        links = to_smallest(_both_ways(links), larger=True)
-        links = to_smallest(links, larger=False)
-        new_state = _fingerprint(links)
-        if new_state == state:
-            break
-        state = new_state
+    spark, stage = edges.sparkSession, new_workspace(edges.sparkSession, "components")
+
+    def written(links: DataFrame, name: str) -> tuple[DataFrame, dict]:
+        """The links as a table, and sums that tell whether they changed."""
+        seen = Observation()
+        links.observe(
+            seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("x"), F.sum(F.xxhash64("b", "a").cast("decimal(38,0)")).alias("s")
+        ).write.parquet(f"{stage}/{name}")
+        return spark.read.parquet(f"{stage}/{name}"), seen.get
+
+    pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a IS NOT NULL AND b IS NOT NULL AND a != b")
+    links, state = written(pairs.distinct(), "links_0")
+    number, before = 0, None
+    while state["n"] and state != before:
+        number, before = number + 1, state
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        _smallest(both).write.parquet(f"{stage}/smallest_{number}")
+        handed = both.join(spark.read.parquet(f"{stage}/smallest_{number}"), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        handed, _ = written(handed.where("a != b").distinct(), f"handed_{number}")
+        smallest = _smallest(handed)
+        moved = handed.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(smallest.select("a", F.col("low").alias("b")))
+        links, state = written(moved.where("a != b").distinct(), f"links_{number}")
+        for done in (f"links_{number - 1}", f"smallest_{number}", f"handed_{number}"):
+            drop_workspace(spark, f"{stage}/{done}")
     members = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return members.unionByName(roots)
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-
-
 def _smallest(links: DataFrame) -> DataFrame:
     """``(a, low)``: the smallest of each ``a`` and its neighbours."""
     return links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-
-
-def _to_smallest(links: DataFrame, smallest: DataFrame, larger: bool) -> DataFrame:
-    """Link the larger (or the smaller) neighbours ``b`` of each ``a`` to the smallest of ``a`` and its neighbours."""
-    joined = links.join(smallest, "a")
-    if larger:
-        moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    else:
-        moved = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
-            smallest.select("a", F.col("low").alias("b"))
-        )
-    return moved.where("a != b").distinct()
-
-
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(
-        links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a").cast("decimal(38,0)"))).first()
-    )

@@ -2,14 +2,15 @@
 
 Documents with equal shingle sets collapse into one representative. Representatives that agree on
 one of ``BANDS`` keys, each made of ``ROWS`` minimum hashes, are drawn into one cluster of similar
-documents. A cluster is stored as a token-group matrix: its documents are dealt into groups of
-at most ``GROUP`` documents, and each group keeps the union of its members' shingles. A document
-can only link into a group whose union holds enough of its shingles; only such groups are opened,
-and there the shared shingles are counted exactly.
+documents. A cluster of at most ``GROUP`` documents is one group, in which all shared shingles are counted.
 
-A large cluster is first compared with its most typical document. Only documents that this leaves
-outside the main component are then held against all groups, so a large group of near copies costs
-work in proportion to its size, and no list of all pairs is ever made.
+A larger cluster becomes a token-group matrix. Its documents are dealt into groups of similar ones, by their smallest
+shingle hash, and each group keeps the union of its members' shingles as a table. First every group is
+compared within itself and with the cluster's most typical document. Documents that this leaves outside the main
+component then look for other groups. A link needs three quarters of a document's shingles, so any quarter
+of them and one more holds a shared one: a group whose union has none of the document's rarest quarter can't hold a
+link and stays closed. The others are opened, and there the links are counted exactly. So a large group of near
+copies costs work in proportion to its size, as does a large cluster that only shares boilerplate.
 
 Two documents that link miss each other in all keys with a chance below 4e-8 at the threshold
 and 1e-11 at a similarity of 0.8; counts and links are otherwise exact (64-bit shingle hashes).
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 
 from unbundler.llm.components import connected_components
 from unbundler.llm.words import chunks, mix, shingles_of, words_of
-from unbundler.session import new_workspace
+from unbundler.operators.ids import assign_consecutive_ids
+from unbundler.operators.joins import checked_broadcast
+from unbundler.session import drop_workspace, new_workspace
 
 SHINGLE_WORDS = 5
 # A link needs 100 * shared >= SIMILARITY * union.
@@ -41,6 +44,17 @@ _random = np.random.default_rng(20)
 _FACTORS = _random.integers(1, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 
 
+def _prints(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Two 64-bit fingerprints of each text's shingle set; zero for an empty set."""
+    full = np.flatnonzero(np.diff(first))
+    prints = np.zeros((2, len(first) - 1), np.uint64)
+    if len(full):
+        with np.errstate(over="ignore"):
+            prints[0, full] = np.add.reduceat(mix(values), first[:-1][full])
+            prints[1, full] = np.bitwise_xor.reduceat(mix(values + np.uint64(7)), first[:-1][full])
+    return prints.view(np.int64)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, number of shingles, two set fingerprints and the band keys of each document."""
     for batch in batches:
@@ -50,12 +64,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.diff(first)
             full = np.flatnonzero(sizes)
             keys = np.zeros((len(full), BANDS), np.uint64)
-            prints = np.zeros((2, len(sizes)), np.uint64)
+            prints = _prints(values, first)
             if len(full):
                 at = first[:-1][full]
                 with np.errstate(over="ignore"):
-                    prints[0, full] = np.add.reduceat(mix(values), at)
-                    prints[1, full] = np.bitwise_xor.reduceat(mix(values + np.uint64(7)), at)
                     short = (values >> np.uint64(32)).astype(np.uint32)
                     for band in range(BANDS):
                         key = np.full(len(full), band + 1, np.uint64)
@@ -67,8 +79,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [
                     part.column(0),
                     pa.array(sizes.astype(np.int64)),
-                    pa.array(prints[0].view(np.int64)),
-                    pa.array(prints[1].view(np.int64)),
+                    pa.array(prints[0]),
+                    pa.array(prints[1]),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel().view(np.int64))),
                 ],
                 names=["doc_id", "n_shingles", "print_a", "print_b", "keys"],
@@ -76,15 +88,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows with the text replaced by its shingle hashes."""
+    """(node, cluster, shingles) of rows (node, cluster, print_a, text) whose text has that fingerprint."""
     for batch in batches:
-        at = batch.schema.get_field_index("text")
-        for start, end in chunks(batch.column(at)):
+        for start, end in chunks(batch.column(3)):
             part = batch.slice(start, end - start)
-            values, first = shingles_of(words_of(part.column(at)), SHINGLE_WORDS)
+            values, first = shingles_of(words_of(part.column(3)), SHINGLE_WORDS)
             lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.view(np.int64)))
-            columns = [lists if i == at else c for i, c in enumerate(part.columns)]
-            yield pa.RecordBatch.from_arrays(columns, names=["shingles" if n == "text" else n for n in part.schema.names])
+            rows = pa.RecordBatch.from_arrays([part.column(0), part.column(1), lists], names=["node", "cluster", "shingles"])
+            yield rows.filter(pa.array(_prints(values, first)[0] == part.column(2).to_numpy()))
 
 
 def _links(ids: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +137,7 @@ def _links(ids: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> tuple[np.n
 
 
 def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of groups that arrive as consecutive rows (group, doc_id, shingles); one group is held at a time."""
+    """Links of groups that arrive as consecutive rows (group, node, shingles); one group is held at a time."""
 
     def solved(tables: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(tables).combine_chunks()
@@ -134,7 +145,7 @@ def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
         bounds = lists.offsets.to_numpy()
         values = lists.values.to_numpy()[bounds[0] : bounds[-1]]
-        a, b = _links(rows.column("doc_id").to_numpy(), np.diff(bounds).astype(np.int64), values)
+        a, b = _links(rows.column("node").to_numpy(), np.diff(bounds).astype(np.int64), values)
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     held: list[pa.RecordBatch] = []
@@ -154,13 +165,15 @@ def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield solved(held)
 
 
-_GROUP_SCHEMA = "a long, b long"
+def _links_of_groups(rows: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` within the groups of ``rows`` (group, node, shingles); in each group ``b`` is the smallest node that ``a`` reaches."""
+    dealt = rows.repartition("group").sortWithinPartitions("group", "node")
+    return dealt.select("group", "node", "shingles").mapInArrow(_group_links, "a long, b long")
 
 
-def _links_of_groups(rows: DataFrame) -> DataFrame:
-    """Links within the groups of ``rows`` (group, doc_id, shingles)."""
-    dealt = rows.repartition("group").sortWithinPartitions("group", "doc_id")
-    return dealt.select("group", "doc_id", "shingles").mapInArrow(_group_links, _GROUP_SCHEMA)
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def link_similar(documents: DataFrame) -> DataFrame:
@@ -170,88 +183,99 @@ def link_similar(documents: DataFrame) -> DataFrame:
     shingles and link with nothing. Equal texts always share a component. Rows that repeat a doc_id
     are answered row by row. A NULL doc_id gets a component only by equality with other texts.
     """
-    spark = documents.sparkSession
-    stage = new_workspace(spark, "similar")
+    stage = new_workspace(documents.sparkSession, "similar")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"
-    ).write.parquet(f"{stage}/signatures")
-    signed = spark.read.parquet(f"{stage}/signatures")
-
+    signed = _written(
+        texts.mapInArrow(_signatures, "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"), f"{stage}/signatures"
+    )
+    # Every distinct shingle set is one node of the link search.
     same = ["n_shingles", "print_a", "print_b"]
-    firsts = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    keyed = signed.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    keys = keyed.select("doc_id", F.explode("keys").alias("key"))
+    sets = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
+    sets = _written(sets.withColumn("node", F.monotonically_increasing_id()), f"{stage}/sets")
+
+    keys = signed.join(sets, [*same, "doc_id"]).select("node", F.explode("keys").alias("key"))
     # Written before the join, so that Spark can split a key of very many documents over several tasks.
-    keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("size")).where("size > 1").write.parquet(f"{stage}/leaders")
-    leaders = spark.read.parquet(f"{stage}/leaders")
+    leaders = keys.groupBy("key").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    leaders = _written(leaders, f"{stage}/leaders")
     # Typical documents share their keys with many others.
-    keys.join(leaders.hint("shuffle_hash"), "key").groupBy("doc_id", "leader").agg(F.sum("size").alias("weight")).write.parquet(
-        f"{stage}/candidates"
+    candidates = _written(
+        keys.join(leaders.hint("shuffle_hash"), "key").groupBy("node", "leader").agg(F.sum("size").alias("weight")), f"{stage}/candidates"
     )
-    candidates = spark.read.parquet(f"{stage}/candidates")
+    drop_workspace(documents.sparkSession, f"{stage}/leaders")
+    clusters = connected_components(candidates.select(F.col("node").alias("a"), F.col("leader").alias("b"))).withColumnRenamed("component", "cluster")
 
-    clusters = connected_components(candidates.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
-    weights = candidates.groupBy("doc_id").agg(F.sum("weight").alias("weight"))
-    placed = clusters.join(weights, clusters["node"] == weights["doc_id"]).select("doc_id", F.col("component").alias("cluster"), "weight")
-    shape = placed.groupBy("cluster").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(GROUP)).alias("groups"), F.max_by("doc_id", F.struct("weight", "doc_id")).alias("typical")
+    placed = clusters.join(sets.select("node", "doc_id", "print_a"), "node")
+    members = _written(
+        texts.join(placed, "doc_id").select("node", "cluster", "print_a", "text").mapInArrow(_shingle_rows, "node long, cluster long, shingles array<long>"),
+        f"{stage}/members",
     )
-    placed = placed.join(shape, "cluster").select(
-        "doc_id", "cluster", "groups", "typical", F.pmod(F.xxhash64("doc_id"), "groups").alias("part")
+    large = _written(clusters.groupBy("cluster").count().where(F.col("count") > GROUP).select("cluster"), f"{stage}/large")
+    if large.isEmpty():
+        links = _links_of_groups(members.withColumnRenamed("cluster", "group"))
+    else:
+        large = checked_broadcast(large)
+        small = members.join(large, "cluster", "left_anti").withColumnRenamed("cluster", "group")
+        weights = candidates.groupBy("node").agg(F.sum("weight").alias("weight"))
+        links = _links_of_groups(small).unionByName(_matrix_links(members.join(large, "cluster", "left_semi").dropDuplicates(["node"]), weights, stage))
+    links = _written(links, f"{stage}/links")
+
+    # Each component goes by its smallest document.
+    linked = links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+    linked = linked.join(sets.select("node", "doc_id"), "node")
+    names = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = sets.join(linked.join(names, "component").select("node", "component_id"), "node", "left").select(
+        *same, F.coalesce("component_id", "doc_id").alias("component_id")
     )
-    texts.join(placed, "doc_id").mapInArrow(
-        _shingle_rows, "doc_id long, shingles array<long>, cluster long, groups long, typical long, part long"
-    ).write.parquet(f"{stage}/clustered")
-    clustered = spark.read.parquet(f"{stage}/clustered").dropDuplicates(["doc_id"])
-
-    # Every group with the cluster's typical document; small clusters are finished by this.
-    each = F.when(F.col("doc_id") == F.col("typical"), F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).otherwise(
-        F.array("part")
-    )
-    first_rows = clustered.withColumn("part", F.explode(each)).select(
-        F.xxhash64("cluster", "part").alias("group"), "doc_id", "shingles"
-    )
-    _links_of_groups(first_rows).write.parquet(f"{stage}/links")
-    links = spark.read.parquet(f"{stage}/links")
+    return signed.drop("keys").join(named, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
-    wide = clustered.where("groups > 1")
-    if not wide.isEmpty():
-        links = _across_groups(wide, connected_components(links), stage).unionByName(links)
-    components = connected_components(links)
 
-    named = firsts.join(components, firsts["first_id"] == components["node"], "left").select(
-        *same, F.coalesce("component", "first_id").alias("component_id")
-    )
-    return signed.drop("keys").join(named, same, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+def _matrix_links(members: DataFrame, weights: DataFrame, stage: str) -> DataFrame:
+    """Links ``(a, b)`` of large clusters, where ``b`` is the smallest node that ``a`` reaches; ``members`` has node, cluster and shingles."""
+    lowest = members.select("node", "cluster", F.get("shingles", F.lit(0)).alias("lowest"))
+    numbered = assign_consecutive_ids(lowest, [F.col("cluster"), F.col("lowest"), F.col("node")], 0, "number")
+    parts = numbered.select("node", F.floor(F.col("number") / GROUP).alias("part"))
+    members = _written(members.join(parts, "node"), f"{stage}/matrix")
+
+    typical = members.join(weights, "node").groupBy("cluster").agg(F.max_by("node", F.struct("weight", "node")).alias("node"))
+    everywhere = members.select("cluster", "part").distinct().join(
+        members.join(F.broadcast(typical.select("node")), "node", "left_semi").select("cluster", "node", "shingles"), "cluster"
     )
+    group = F.xxhash64("cluster", "part").alias("group")
+    within = members.select(group, "node", "shingles").unionByName(everywhere.select(group, "node", "shingles")).dropDuplicates(["group", "node"])
+    links = connected_components(_written(_links_of_groups(within), f"{stage}/links_within"))
 
+    labelled = members.join(links, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    main = labelled.groupBy("cluster", "label").count().groupBy("cluster").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
+    asking = labelled.join(F.broadcast(main), "cluster").where("label != main").select("cluster", "part", "node", "shingles")
+    opened = _opened_groups(members, asking, stage)
 
-def _across_groups(wide: DataFrame, components: DataFrame, stage: str) -> DataFrame:
-    """Links between the groups of large clusters: documents outside the main component ask at every group."""
-    spark = wide.sparkSession
-    labelled = wide.join(components, wide["doc_id"] == components["node"], "left").withColumn(
-        "label", F.coalesce("component", "doc_id")
-    )
-    main = (
-        labelled.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("cluster").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
-    )
-    asking = labelled.join(main, "cluster").where("label != main").drop("node", "component", "label", "main")
-    # Askers go in blocks too, so that no task holds more than a block of askers and a group.
-    blocks = asking.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / F.lit(GROUP)).alias("blocks"))
+    # Askers go in blocks, so that no task holds more than a group and about as many askers.
+    blocks = opened.groupBy("cluster", "part").agg(F.ceil(F.count(F.lit(1)) / F.lit(GROUP)).alias("blocks"))
     asks = (
-        asking.join(blocks, "cluster")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(1)), "blocks"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
-        .select("cluster", "part", "block", "doc_id", "shingles")
+        opened.join(blocks, ["cluster", "part"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .join(members.select("node", "shingles"), "node").select("cluster", "part", "block", "node", "shingles")
+    )
+    hosts = members.join(blocks, ["cluster", "part"]).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = hosts.select(*asks.columns).unionByName(asks).select(F.xxhash64("cluster", "part", "block").alias("group"), "node", "shingles")
+    across = _written(_links_of_groups(rows), f"{stage}/links_across")
+    if not across.isEmpty():
+        links = connected_components(across.unionByName(links.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    return links.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def _opened_groups(members: DataFrame, asking: DataFrame, stage: str) -> DataFrame:
+    """``(cluster, part, node)``: the groups whose union of shingles can hold a link of an asking document."""
+    token = F.explode("shingles").alias("token")
+    unions = _written(members.select("cluster", "part", token).distinct(), f"{stage}/unions")
+    spread = _written(unions.groupBy("cluster", "token").agg(F.count(F.lit(1)).alias("groups")), f"{stage}/spread")
+    enough = F.floor(F.size("found") * (100 - SIMILARITY) / 100).cast("int") + 1
+    rarest = (
+        asking.select("cluster", "part", "node", token).join(spread, ["cluster", "token"])
+        .groupBy("cluster", "part", "node").agg(F.array_sort(F.collect_list(F.struct("groups", "token"))).alias("found"))
+        .select("cluster", F.col("part").alias("own"), "node", F.explode(F.slice("found", F.lit(1), enough)).alias("x"))
+        # A shingle that one group has is the document's own.
+        .where("x.groups > 1").select("cluster", "own", "node", F.col("x.token").alias("token"))
     )
-    members = (
-        wide.join(blocks, "cluster")
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("cluster", "part", "block", "doc_id", "shingles")
+    return _written(
+        rarest.join(unions, ["cluster", "token"]).where("part != own").select("cluster", "part", "node").distinct(), f"{stage}/opened"
     )
-    rows = members.unionByName(asks).select(F.xxhash64("cluster", "part", "block").alias("group"), "doc_id", "shingles")
-    _links_of_groups(rows).write.parquet(f"{stage}/links_across")
-    return spark.read.parquet(f"{stage}/links_across")
