@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from unbundler.llm import fuse_filter
+from unbundler.llm import fuse_filter, queries
 from unbundler.llm.components import connected_components
 from unbundler.llm.decontaminate import MASKS, SHORT_MASKS, find_leaks
 from unbundler.llm.exact_dedup import mark_copies
@@ -110,11 +110,15 @@ def groups_by_brute_force_fast(texts):
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
+    let_workers_import(spark)
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(500, 700)]
     edges = spark.createDataFrame([*chain, *star, (3, 3), (None, 4)], "a long, b long")
     want = {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(500, 700)]}
-    assert {r.node: r.component for r in connected_components(edges).collect()} == want
+    # All in one task, joins until little is left, and joins alone.
+    for links_per_task in (1_000, 250, 0):
+        assert {r.node: r.component for r in connected_components(edges, links_per_task).collect()} == want
+    assert connected_components(edges.limit(0)).count() == 0
 
 
 def test_exact_copies(documents, texts):
@@ -213,3 +217,16 @@ def test_empty_tables(spark):
     assert drop_repeated_lines(none).collect() == []
     assert mark_copies(none, none).collect() == []
     assert find_leaks(none, spark.createDataFrame([], "item_id long, text string")).collect() == []
+
+
+def test_overlapping_repeats_keep_their_first_occurrence(spark):
+    line = sentence(30, 30)
+    rows = [(1, "\n".join([line] * 3)), (2, "\n".join([line] * 2)), (3, line), (4, "\n".join(["start", *[line] * 5, "end"]))]
+    got = {r.doc_id: r.removed_lines for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: [2], 2: [0, 1], 3: [], 4: [1, 2, 3, 4, 5]}
+
+
+def test_exact_copies_with_very_large_ids(spark, tmp_path):
+    top = (1 << 63) - 1
+    spark.createDataFrame([(top, "a"), (top - 1, "a"), (top - 2, "b")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert {(r.doc_id, r.keep_id) for r in queries.exact_copies(spark, str(tmp_path)).collect()} == {(top, top - 1), (top - 1, top - 1), (top - 2, top - 2)}

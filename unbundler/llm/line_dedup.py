@@ -93,7 +93,11 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         )
         firsts = keyed.groupBy("run").agg(F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
         later = keyed.join(_written(firsts, f"{stage}/firsts_{length}"), "run").where((F.col("doc") != F.col("first.doc")) | (F.col("at") != F.col("first.at")))
-        later.select("doc", "at", "n").write.parquet(f"{stage}/copies_{length}")
+        # A run that overlaps its first occurrence leaves that whole.
+        after_first = F.when(F.col("doc") == F.col("first.doc"), F.col("first.at") + F.col("n"))
+        later.select("doc", F.greatest("at", after_first).cast("int").alias("at"), (F.col("at") + F.col("n") - 1).cast("int").alias("upto")).write.parquet(
+            f"{stage}/copies_{length}"
+        )
         copies.append(f"{stage}/copies_{length}")
         if runs.where(F.col("n") >= 2 * length).isEmpty():
             break
@@ -102,7 +106,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         length *= 2
         ranks = _shared(_written(doubled, f"{stage}/doubled_{length}"), f"{stage}/ranks_{length}")
 
-    covered = spark.read.parquet(*copies).select("doc", F.explode(F.sequence("at", (F.col("at") + F.col("n") - 1).cast("int"))).alias("at"))
+    covered = spark.read.parquet(*copies).select("doc", F.explode(F.sequence("at", "upto")).alias("at"))
     return covered.distinct().join(lines.select("doc", "at", "line"), ["doc", "at"]).select("doc", "line")
 
 

@@ -45,7 +45,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the first equal one. The older half by id is the snapshot, the rest a new batch."""
     documents = read_corpus(spark, folder, "documents")
-    middle = documents.agg(F.floor((F.min("doc_id") + F.max("doc_id")) / 2)).first()[0] or 0
+    least, most = documents.agg(F.min("doc_id"), F.max("doc_id")).first()
+    middle = 0 if least is None else (least + most) // 2
     older = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
     return exact_dedup.mark_copies(documents.where(older), documents.where(~older))
 
