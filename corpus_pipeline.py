@@ -19,8 +19,14 @@ from unbundler.session import new_workspace
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, and those that no language explains better than plain bytes."""
-    scored = language_id.identify(docs, language_id.train(docs.select("lang", "text")))
+    """Drop documents without a letter, and those that no language explains better than plain bytes.
+
+    Where no document names its language, none can be learned, and every document with a letter stays.
+    """
+    model = language_id.train(docs.select("lang", "text"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}") | F.col("doc_id").isNull())
+    scored = language_id.identify(docs, model)
     rejected = scored.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("bits_per_byte") >= 8))
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
