@@ -238,7 +238,7 @@ def _matrix_links(members: DataFrame, weights: DataFrame, stage: str) -> DataFra
 
     typical = members.join(weights, "node").groupBy("cluster").agg(F.max_by("node", F.struct("weight", "node")).alias("node"))
     everywhere = members.select("cluster", "part").distinct().join(
-        members.join(F.broadcast(typical.select("node")), "node", "left_semi").select("cluster", "node", "shingles"), "cluster"
+        members.join(typical.select("node"), "node", "left_semi").select("cluster", "node", "shingles"), "cluster"
     )
     group = F.xxhash64("cluster", "part").alias("group")
     within = members.select(group, "node", "shingles").unionByName(everywhere.select(group, "node", "shingles")).dropDuplicates(["group", "node"])
@@ -246,7 +246,7 @@ def _matrix_links(members: DataFrame, weights: DataFrame, stage: str) -> DataFra
 
     labelled = members.join(links, "node", "left").withColumn("label", F.coalesce("component", "node"))
     main = labelled.groupBy("cluster", "label").count().groupBy("cluster").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-    asking = labelled.join(F.broadcast(main), "cluster").where("label != main").select("cluster", "part", "node", "shingles")
+    asking = labelled.join(main, "cluster").where("label != main").select("cluster", "part", "node", "shingles")
     opened = _opened_groups(members, asking, stage)
 
     # Askers go in blocks, so that no task holds more than a group and about as many askers.
