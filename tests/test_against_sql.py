@@ -37,7 +37,6 @@ JOBS = {
     "breakout_keep_unmatched": B.breakout_keep_unmatched,
     "breakout_with_lineage": B.breakout_with_lineage,
     "snapshot_parents": T.snapshot_parents,
-    "undo_breakout": T.undo_breakout,
     "ingest_sales_export": T.ingest_sales_export,
     "dedupe_archive": T.dedupe_archive,
     "stream_sales_breakout": S.stream_sales_breakout,

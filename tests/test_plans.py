@@ -1,13 +1,17 @@
 """Physical plans: batch filters reach the scan, no Python UDF, no cartesian product."""
 
+import glob
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from unbundler.operators.breakout import expand_parents, select_parents
+from unbundler.plans.batch import BatchBreakout
 from unbundler.plans.defaults import DEFAULT_ACCOUNT, DEFAULT_FILEDATE
 from unbundler.plans.report_jobs import bundle_sales_by_month, catalog_issues, sample_parents_for_audit
 from unbundler.sources.ingest import write_sales_table
+from unbundler.sources.sales_store import SalesStore
 from unbundler.sources.tables import read_catalog, read_path, read_sales
 from unbundler.schemas import SALES_SCHEMA
 
@@ -25,6 +29,25 @@ def test_batch_read_prunes_partitions_and_pushes_filters(spark, sf001):
     assert "PushedFilters: [IsNotNull(variant_title)" in plan or "IsNotNull(variant_title)" in plan
 
 
+def test_batch_read_skips_row_groups_of_other_accounts(spark, sf001):
+    path = tempfile.mkdtemp(prefix="unbundler-plan-") + "/shop_sales.parquet"
+    spark.conf.set("parquet.block.size", 20_000)
+    try:
+        write_sales_table(read_sales(spark, sf001), path)
+    finally:
+        spark.conf.unset("parquet.block.size")
+    job = BatchBreakout(spark, SalesStore(path, path), read_catalog(spark, sf001), DEFAULT_FILEDATE, DEFAULT_ACCOUNT, path)
+    batch = job.batch_sales()
+    plan = plan_of(batch)
+    assert "PartitionFilters: [isnotnull(filedate" in plan and "EqualTo(account_key,kestrel sound)" in plan
+    # What the statistics of the stored key leave to read.
+    groups = [pq.ParquetFile(f).metadata for f in glob.glob(f"{path}/filedate={DEFAULT_FILEDATE}/*.parquet")]
+    key = groups[0].schema.to_arrow_schema().get_field_index("account_key")
+    ranges = [m.row_group(i).column(key).statistics for m in groups for i in range(m.num_row_groups)]
+    assert sum(r.min <= "kestrel sound" <= r.max for r in ranges if r.has_min_max) <= len(ranges) / 2
+    assert batch.filter(F.col("accountname") == DEFAULT_ACCOUNT).count() == read_sales(spark, sf001).filter((F.col("filedate") == F.lit(DEFAULT_FILEDATE)) & (F.col("accountname") == DEFAULT_ACCOUNT)).count()
+
+
 def test_expansion_broadcasts_the_checked_catalog(spark, sf001):
     children = expand_parents(select_parents(read_sales(spark, sf001), DEFAULT_FILEDATE, DEFAULT_ACCOUNT), read_catalog(spark, sf001))
     plan = plan_of(children)

@@ -39,11 +39,11 @@ from unbundler.operators.breakout import (
     select_parents,
 )
 from unbundler.operators.catalog import Catalog
-from unbundler.operators.ids import max_id, numbered_rows
+from unbundler.operators.ids import numbered_rows
 from unbundler.operators.pricing import allocate_amounts
 from unbundler.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, SALES_COLUMNS, check_text_limit, sales_schema, too_long
 from unbundler.sources.sales_store import SalesStore
-from unbundler.sources.sinks import append_rows, path_exists, publishing, replace_table, write_marker, write_table
+from unbundler.sources.sinks import append_rows, finish_swap, path_exists, publishing, replace_table, write_marker, write_table
 from unbundler.sources.tables import read_path
 
 # Order in which new children are numbered; rows that tie on all four are identical.
@@ -118,6 +118,8 @@ class BatchBreakout:
     created_by: str | None = None
     # Several batches at once: a frame of (filedate, account_key); replaces filedate and account.
     batches: DataFrame | None = None
+    # Lines whose sale the archive holds under another recordseq.
+    archived_elsewhere: DataFrame | None = None
 
     # -- locations ---------------------------------------------------------
     @property
@@ -180,6 +182,8 @@ class BatchBreakout:
     def to_archive(self, parents: DataFrame) -> DataFrame:
         """Those of the parents that get an archive row."""
         rows = self.replaced(parents)
+        if self.archived_elsewhere is not None:
+            rows = rows.join(self.archived_elsewhere, "recordseq", "left_anti")
         return rows.join(self.archive().select("recordseq"), "recordseq", "left_anti") if self.options.archive_once else rows
 
     def stage_run(self) -> None:
@@ -187,8 +191,7 @@ class BatchBreakout:
         if self._done("staged"):
             return
         opts = self.options
-        sales = self.sales()
-        snapshot = self.take_snapshot(sales)
+        snapshot = self.take_snapshot()
 
         replaced = self.replaced(snapshot)
 
@@ -211,7 +214,13 @@ class BatchBreakout:
             write_table(numbered.select(["recordseq"] + CHILD_COLUMNS), self._part("items"))
         self._mark("staged")
 
-    def take_snapshot(self, sales: DataFrame | None = None) -> DataFrame:
+    def batch_sales(self) -> DataFrame:
+        """Lines that may be parents: of a single batch, only what its date and account need."""
+        if self.batches is not None:
+            return self.sales()
+        return self.store.read_batch(self.spark, sales_schema(self.options.track_lineage), self.filedate, self.account)
+
+    def take_snapshot(self) -> DataFrame:
         """Write the parents durably under the stage, replacing an earlier snapshot of this run.
 
         Later reads of the snapshot return these rows even after the sales
@@ -219,8 +228,7 @@ class BatchBreakout:
         does not promise. Over-long archive text fails a single-batch run here,
         before anything else is written.
         """
-        sales = self.sales() if sales is None else sales
-        parents = self.find_parents(sales)
+        parents = self.find_parents(self.batch_sales())
         text = list(ARCHIVED_TEXT.values())
         if self.batches is None:
             check_text_limit(self.to_archive(parents).select(text), text, "archive rows")
@@ -235,6 +243,7 @@ class BatchBreakout:
             raise RuntimeError(f"run {self.run_id} was not published; nothing to undo")
         if not self._done("undone"):
             with publishing(self.spark, self.store.sales, self.run_id):
+                finish_swap(self.spark, self.store.archive)
                 self._put_back()
             self._mark("undone")
         return self.result()
@@ -334,18 +343,18 @@ class BatchBreakout:
 
     def _replace_parents(self) -> None:
         attempt = self._attempts()
-        others = self._without_own_items(self.sales())
-        start = max_id(others, "recordseq") + 1
         items = read_path(self.spark, self._part("items"), sales_schema(True))
+        start = self.store.reserve_ids(self.spark, items.count(), self.run_id)
         write_table(items.withColumn("recordseq", F.col("recordseq") + F.lit(start)), self._part(f"children-{attempt}"))
         if self.parent_count() > 0:
-            replaced = self.replaced(self.snapshot())
+            replaced, sales = self.replaced(self.snapshot()), self.sales()
             if self.batches is None:
-                touched = others.filter(F.col("filedate") == F.lit(self.filedate))
+                touched = self._without_own_items(sales.filter(F.col("filedate") == F.lit(self.filedate)))
                 kept = remove_parents(touched, replaced, self.filedate, self.account)
             else:
-                dates = replaced.select(F.col("filedate").alias("_date")).distinct()
-                kept = remove_batch_parents(others.join(F.broadcast(dates), others["filedate"] == dates["_date"], "left_semi"), replaced)
+                dates = F.broadcast(replaced.select(F.col("filedate").alias("_date")).distinct())
+                touched = sales.join(dates, sales["filedate"] == dates["_date"], "left_semi")
+                kept = remove_batch_parents(self._without_own_items(touched), replaced)
             columns = SALES_COLUMNS + (["parent_recordseq"] if self.options.track_lineage else [])
             write_table(kept.select(columns).unionByName(self.children().select(columns)), self._part("partition"), ["filedate"])
             content = read_path(self.spark, self._part("partition"), sales_schema(self.options.track_lineage))

@@ -66,8 +66,8 @@ def set_up(
     load_delivered_catalog(spark, source, root)
     views = publish_views(spark, root)
     sales = table_path(root, "shop_sales")
-    # An earlier set-up's sales and load record are moved aside, so that its breakout does not carry over.
-    for old in (sales, f"{sales}.loads"):
+    # An earlier set-up's sales, load record and id ranges are moved aside, so that its breakout does not carry over.
+    for old in (sales, f"{sales}.loads", f"{sales}.ids"):
         if path_exists(spark, old):
             rename(spark, old, f"{old}.previous-{uuid.uuid4().hex[:12]}")
     ingest_sales_export(spark, table_path(source, "shop_sales"), sales, f"{root}/sales_quarantine")

@@ -21,8 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from unbundler.operators.ids import max_id
 from unbundler.schemas import SALES_COLUMNS, SALES_SCHEMA, sales_schema
+from unbundler.sources.id_ranges import keep_above
 from unbundler.sources.sinks import (
+    laid_out,
     overwrite_partitions,
     path_exists,
     publishing,
@@ -47,7 +50,7 @@ def spread_by_date(df: DataFrame) -> DataFrame:
 
 def write_sales_table(df: DataFrame, path: str) -> None:
     """Write (or rewrite) the filedate partitions that ``df`` holds rows for."""
-    overwrite_partitions(spread_by_date(df.select(SALES_COLUMNS)), path, ["filedate"])
+    overwrite_partitions(laid_out(spread_by_date(df.select(SALES_COLUMNS))), path, ["filedate"])
 
 
 def with_quarantine_reason(lines: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def _merge(spark: SparkSession, accepted: DataFrame, target: str, loads: _Loads,
     staged = f"{loads.root}/{number}.content"
     write_table(spread_by_date(others.unionByName(fresh, allowMissingColumns=True)), staged, ["filedate"])
     content = read_path(spark, staged, schema)
-    overwrite_partitions(content, target, ["filedate"])
+    overwrite_partitions(laid_out(content), target, ["filedate"])
     # Dates of which no line is left; a handful of days at most.
     for row in dates.join(content, "filedate", "left_anti").collect():
         replace_filedate_partition(content.limit(0), target, row["filedate"])
@@ -138,6 +141,7 @@ def ingest_sales_export(
             lines = spark.read.parquet(f"{loads.root}/{number}.lines")
         accepted = lines.filter(F.col("reason").isNull()).select(SALES_COLUMNS)
         write_table(accepted.select(LOAD_SCHEMA.fieldNames()), f"{loads.root}/{number}")
+        keep_above(spark, target, max_id(loads.ids(number), "recordseq"), load_id)
         rejected = lines.filter(F.col("reason").isNotNull()).withColumn("load_id", F.lit(load_id))
         if merging:
             _merge(spark, accepted, target, loads, number)

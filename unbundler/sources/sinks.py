@@ -16,6 +16,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unbundler.functions.text import account_key
+
+# Column that stored sales files have besides those of the sales table.
+STORED_KEY = "account_key"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -28,6 +33,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in ``folder``; none if it does not exist."""
+    fs, p = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
@@ -86,15 +97,34 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Complete a ``replace_table`` that stopped after it had moved the old table aside.
+
+    Jobs that may follow a stopped one call this before they read the table.
+    """
+    fs, table = _fs(spark, path)
+    if fs.exists(table):
+        return
+    for found in fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.previous-*")) or []:
+        staged = found.getPath().toString().replace(".previous-", ".staged-")
+        if path_exists(spark, staged):
+            rename(spark, staged, path)
+            return
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str, run_id: str) -> str:
     """Swap in a new version of the table at ``path``.
 
     The new rows are written completely to a side folder first (they may be
     computed from the table itself), then the old folder is moved aside and
-    the new one moved into place. The old version is kept at the returned path.
+    the new one moved into place. The old version is kept at the returned path. A run that
+    stopped on the way is finished by repeating it under its run id; once its version is in place, repeating changes nothing.
     """
     staged = f"{path.rstrip('/')}.staged-{run_id}"
     previous = f"{path.rstrip('/')}.previous-{run_id}"
+    finish_swap(spark, path)
+    if path_exists(spark, previous):
+        return previous
     if not path_exists(spark, staged):
         write_table(df, staged + ".tmp")
         rename(spark, staged + ".tmp", staged)
@@ -104,6 +134,14 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, run_id: str) ->
     return previous
 
 
+def laid_out(sales: DataFrame) -> DataFrame:
+    """Sales lines as they are stored: sorted by account within each date's files, with the key that accounts match on.
+
+    A reader of one batch skips the row groups and pages of other accounts by the key's statistics.
+    """
+    return sales.withColumn(STORED_KEY, account_key("accountname")).sortWithinPartitions("filedate", STORED_KEY)
+
+
 def replace_filedate_partition(df: DataFrame, path: str, filedate) -> None:
     """Overwrite the one ``filedate`` partition of the sales table at ``path`` with ``df``.
 
@@ -117,4 +155,4 @@ def replace_filedate_partition(df: DataFrame, path: str, filedate) -> None:
         # A dynamic overwrite skips dates without rows, so this one is written by its own path.
         df.drop("filedate").write.mode("overwrite").parquet(f"{path.rstrip('/')}/filedate={filedate}")
         return
-    overwrite_partitions(df, path, ["filedate"])
+    overwrite_partitions(laid_out(df), path, ["filedate"])
