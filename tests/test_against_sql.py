@@ -39,6 +39,7 @@ JOBS = {
     "snapshot_parents": T.snapshot_parents,
     "ingest_sales_export": T.ingest_sales_export,
     "dedupe_archive": T.dedupe_archive,
+    "clean_catalog": T.clean_catalog,
     "stream_sales_breakout": S.stream_sales_breakout,
     "stream_batch_arrivals": S.stream_batch_arrivals,
     "stream_late_sales_watch": S.stream_late_sales_watch,

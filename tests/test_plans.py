@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from unbundler.operators.breakout import expand_parents, select_parents
+from unbundler.operators.pricing import allocate_amounts
 from unbundler.plans.batch import BatchBreakout
 from unbundler.plans.defaults import DEFAULT_ACCOUNT, DEFAULT_FILEDATE
 from unbundler.plans.report_jobs import bundle_sales_by_month, catalog_issues, sample_parents_for_audit
@@ -56,6 +57,13 @@ def test_expansion_broadcasts_the_checked_catalog(spark, sf001):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_allocation_shuffles_no_sales(spark, sf001):
+    children = allocate_amounts(select_parents(read_sales(spark, sf001), DEFAULT_FILEDATE, DEFAULT_ACCOUNT), read_catalog(spark, sf001))
+    # Whatever is exchanged lies below the broadcast of the catalog.
+    above = plan_of(children).split("BroadcastExchange")[0]
+    assert "BroadcastHashJoin" in above and "Exchange" not in above and "Window" not in above and "Python" not in above
+
+
 def test_reports_stay_in_the_jvm(spark, sf001):
     for df in (catalog_issues(spark, sf001), bundle_sales_by_month(spark, sf001)):
         plan = plan_of(df)

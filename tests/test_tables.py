@@ -10,7 +10,7 @@ from tests.builders import DAY, catalog, sale, sales_frame
 from unbundler.operators.sales_reports import split_reloaded_lines
 from unbundler.plans import breakout_jobs as B
 from unbundler.plans.batch import BatchBreakout
-from unbundler.plans.catalog_maintenance import append_archive, dedupe_archive_rows, load_catalog, upsert_bundle_catalog
+from unbundler.plans.catalog_maintenance import append_archive, clean_catalog, dedupe_archive_rows, load_catalog, upsert_bundle_catalog
 from unbundler.schemas import ARCHIVE_SCHEMA, BUNDLE_SCHEMA, SALES_SCHEMA, TextTooLongError
 from unbundler.sources.ingest import ingest_sales_export
 from unbundler.sources.sales_store import SalesStore
@@ -207,3 +207,20 @@ def test_restatement_spreads_the_archived_amount(spark):
     second = [r for r in out if r["filedate"] != DAY]
     assert {r["archive_match"] for r in second} == {"ambiguous"}
     assert all(r["restated_net_sales"] == r["catalog_net_sales"] for r in second)
+
+
+def test_clean_catalog_drops_repeats_and_orphans(spark, tmp_path):
+    """A small catalog made up for the test, cleaned twice."""
+    items = [(1, "u1", "LP", 1, 5.0), (2, "u1", "LP", 1, 5.0), (3, "u1", "LP ", 1, 5.0), (4, "u2", None, 1, None), (5, "u2", None, 1, None), (6, "u1", "LP", 9, 5.0), (7, "u1", "LP", None, 5.0)]
+    links = [(207, 1, "WEB", "N/A"), (207, 1, "WEB", "N/A"), (208, 1, "WEB", "N/A"), (207, 9, "WEB", "N/A"), (207, None, None, None)]
+    small = catalog(spark, items=items, links=links)
+    for table, name in ((small.bundles, "bundle"), (small.items, "bundle_item"), (small.links, "bundle_distributor")):
+        write_table(table, f"{tmp_path}/{name}.parquet")
+    found = clean_catalog(spark, str(tmp_path)).collect()
+    assert {r.bundle_item_id: r.status for r in found if r.source == "item"} == {
+        1: "kept", 2: "repeated", 3: "kept", 4: "kept", 5: "repeated", 6: "orphan", 7: "orphan"
+    }
+    assert sorted((r.bundle_dist_id, r.status) for r in found if r.source == "link") == [(207, "kept"), (207, "orphan"), (207, "orphan"), (207, "repeated"), (208, "kept")]
+    assert spark.read.parquet(f"{tmp_path}/dropped_items.parquet").count() == 4
+    assert {r.status for r in clean_catalog(spark, str(tmp_path)).collect()} == {"kept"}
+    assert spark.read.parquet(f"{tmp_path}/bundle_item.parquet").count() == 3

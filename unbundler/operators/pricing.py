@@ -2,120 +2,85 @@
 
 ``allocate_amounts`` splits each of a parent's amounts over its item lines by
 weight, in whole cents, so that every amount sums back to the parent's to the
-cent. The windows are per parent and hold only that parent's item lines, so
-their size is bounded by the catalog, not by the sales volume.
+cent. Every sale of a product has the same item lines and shares, so the catalog keeps them as one
+array for each product. The sales meet it by a broadcast join and split their amounts with array functions,
+in the task that read them: no sales row is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from unbundler.operators.breakout import CHILD_COLUMNS, expansion_lines, match_lines
+from unbundler.functions.text import text_key
+from unbundler.operators.breakout import CHILD_COLUMNS, expansion_lines
 from unbundler.operators.catalog import Catalog, bundle_item_totals
+from unbundler.operators.joins import join_to_catalog
 from unbundler.schemas import SALES_COLUMNS
 
 # Parent amounts that are split across item lines.
 SPLIT_AMOUNTS = ["total_sales", "discounts", "gross_sales", "net_sales", "returns", "shipping", "taxes"]
 
 
-def _parent_token() -> F.Column:
-    """A hash of the whole parent row; with the record id it identifies a parent even if the id were NULL."""
-    return F.xxhash64(*[F.col(c) for c in SALES_COLUMNS])
+def product_shares(catalog: Catalog) -> DataFrame:
+    """``(line_key, items)``: every product's item lines with their share of a sale, ordered by barcode, then name.
+
+    A line's weight is its item price over its bundle row's item total (a NULL price counts 0), its share that
+    weight over the sum of the product's weights. Products whose weights sum to zero are left out.
+    """
+    totals = bundle_item_totals(catalog.bundles, catalog.items).select("bundle_id", "item_total")
+    weight = F.coalesce(F.try_divide(F.coalesce(F.col("bundle_item_price"), F.lit(0.0)), F.col("item_total")), F.lit(0.0))
+    line = F.struct("bundle_item_upc", "bundle_item_name", "bundle_id", "bundle_item_id", weight.alias("weight"))
+    lines = expansion_lines(catalog).filter(F.col("line_key").isNotNull()).join(totals, "bundle_id", "left")
+    products = lines.groupBy("line_key").agg(F.sort_array(F.collect_list(line)).alias("lines"), F.sum(weight).alias("weights"))
+    share = F.transform("lines", lambda x: F.struct(x["bundle_item_upc"].alias("upc"), x["bundle_item_name"].alias("name"), (x["weight"] / F.col("weights")).alias("share")))
+    return products.filter("weights > 0").select("line_key", share.alias("items"))
 
 
-# A parent is its record id (unique by the table's rules) together with the hash of its row.
-PARENT = ["recordseq", "_parent"]
+def _split(sales: DataFrame, amount: str) -> DataFrame:
+    """``sales`` with ``_<amount>``: the amount of each of ``items``, in whole cents.
+
+    Each item gets the floor of its share; the cents left over go one each to the largest remainders, first come first.
+    """
+    cents, exact, whole, winners = (f"_{amount}_{name}" for name in ("cents", "exact", "whole", "winners"))
+    sales = sales.withColumn(cents, F.round(F.col(amount) * 100).cast("bigint"))
+    sales = sales.withColumn(exact, F.transform("items", lambda x: F.abs(F.col(cents)).cast("double") * x["share"]))
+    sales = sales.withColumn(whole, F.transform(exact, lambda e: F.floor(e).cast("bigint")))
+    left = F.abs(F.col(cents)) - F.aggregate(whole, F.lit(0).cast("bigint"), lambda total, x: total + x)
+    by_remainder = F.sort_array(F.transform(exact, lambda e, i: F.struct((F.floor(e) - e).alias("missing"), i.alias("i"))))
+    sales = sales.withColumn(winners, F.transform(F.slice(by_remainder, F.lit(1), F.greatest(left, F.lit(0)).cast("int")), lambda x: x["i"]))
+
+    def share(x: Column, i: Column) -> Column:
+        got = x + F.when(F.array_contains(winners, i), 1).otherwise(0)
+        return F.when(F.col(cents) < 0, -got).otherwise(got).cast("double") / 100
+
+    return sales.withColumn(f"_{amount}", F.transform(whole, share)).drop(cents, exact, whole, winners)
 
 
 def allocate_amounts(parents: DataFrame, catalog: Catalog) -> DataFrame:
     """Children whose amounts are the parent's amounts split by item weight in cents.
 
-    A line's weight is its item price over its bundle row's item total (a NULL
-    price counts 0); its share is that weight over the sum of the parent's
-    weights. Each amount becomes ``round(amount * 100)`` cents; every line gets
-    the floor of its share of the absolute cents, and the leftover cents go one
-    each to the largest remainders (ties to the lower barcode, then name). The
+    Each amount becomes ``round(amount * 100)`` cents, which the product's item lines share (see ``product_shares``); leftover
+    cents go to the largest remainders (ties to the lower barcode, then name). The
     sign follows the parent. ``product_price`` is the line's gross sales over
     the absolute quantity, in cents, NULL for a zero quantity. A parent with no
     line, or whose weights sum to zero, keeps its amounts on one line whose item
     columns (title, variant id, barcode) are NULL.
-
-    All splitting runs on narrow rows (parent token, line, amounts); the wide
-    parent rows are joined to the result once, with a left join that also
-    yields the single line of a parent that cannot be split.
     """
-    totals = bundle_item_totals(catalog.bundles, catalog.items).select("bundle_id", "item_total")
-    lines = expansion_lines(catalog).join(totals, "bundle_id", "left").withColumn(
-        "weight",
-        F.coalesce(
-            F.try_divide(F.coalesce(F.col("bundle_item_price"), F.lit(0.0)), F.col("item_total")), F.lit(0.0)
-        ),
-    )
-    keyed = parents.withColumn("_parent", _parent_token())
-    # Partition the narrow parents by their token once: the catalog join keeps this partitioning and
-    # the per-parent windows below reuse it, so the fan-out to item lines runs in parallel without
-    # another exchange.
-    narrow_parents = keyed.select(*PARENT, "product_id", *SPLIT_AMOUNTS).repartition(*PARENT)
-    matched = match_lines(narrow_parents, lines, how="inner", salt_source=F.col("_parent"))
-    per_parent = Window.partitionBy(*PARENT)
-    line_order = [
-        F.col(c).asc_nulls_first() for c in ("bundle_item_upc", "bundle_item_name", "bundle_id", "bundle_item_id")
-    ]
-    matched = matched.withColumns(
-        {
-            "_weight_sum": F.sum("weight").over(per_parent),
-            "_line": F.row_number().over(per_parent.orderBy(*line_order)),
-        }
-    )
-    rows = matched.filter(F.col("_weight_sum") > 0).withColumn("_share", F.col("weight") / F.col("_weight_sum"))
-    # One row per line and amount, so a single window ranks the remainders of all amounts.
-    amounts = F.array(
-        *[
-            F.struct(F.lit(i).alias("k"), F.round(F.col(a) * 100).cast("bigint").alias("cents"))
-            for i, a in enumerate(SPLIT_AMOUNTS)
-        ]
-    )
-    item = [*PARENT, "_line", "bundle_item_upc", "bundle_item_name"]
-    narrow = rows.select(*item, "_share", F.explode(amounts).alias("a")).select(*item, "_share", "a.k", "a.cents")
-    exact = F.abs(F.col("cents")).cast("double") * F.col("_share")
-    narrow = narrow.withColumns({"_base": F.floor(exact).cast("bigint"), "_rem": exact - F.floor(exact)})
-    per_amount = Window.partitionBy(*PARENT, "k")
-    ranked = narrow.withColumns(
-        {
-            "_left": F.abs(F.col("cents")) - F.sum("_base").over(per_amount),
-            "_rank": F.row_number().over(per_amount.orderBy(F.desc("_rem"), *line_order[:2], F.asc("_line"))),
-        }
-    )
-    got = F.col("_base") + F.when(F.col("_rank") <= F.col("_left"), 1).otherwise(0)
-    signed = F.when(F.col("cents") < 0, -got).otherwise(got)
-    ranked = ranked.withColumn("_new", signed.cast("double") / 100)
-    allocated = ranked.groupBy(*item).agg(
-        *[F.max(F.when(F.col("k") == i, F.col("_new"))).alias(f"_{a}_new") for i, a in enumerate(SPLIT_AMOUNTS)]
-    )
-    allocated = allocated.withColumnsRenamed({c: f"_allocated{c}" for c in PARENT})
-    cond = [keyed[c].eqNullSafe(allocated[f"_allocated{c}"]) for c in PARENT]
-    joined = keyed.join(allocated, cond, "left").drop(*[f"_allocated{c}" for c in PARENT])
-    split = F.col("_line").isNotNull()
+    sales = join_to_catalog(parents, product_shares(catalog), [text_key("product_id")], ["line_key"]).drop("line_key")
+    for amount in SPLIT_AMOUNTS:
+        sales = _split(sales, amount)
+    lines = F.arrays_zip("items", *[f"_{amount}" for amount in SPLIT_AMOUNTS])
+    rows = sales.select(*SALES_COLUMNS, F.explode_outer(lines).alias("line"))
+    split = F.col("line").isNotNull()
+    replaced = {amount: F.when(split, F.col(f"line._{amount}")).otherwise(F.col(amount)) for amount in SPLIT_AMOUNTS}
     quantity = F.abs(F.col("net_quantity"))
-    replaced = {a: F.when(split, F.col(f"_{a}_new")).otherwise(F.col(a)) for a in SPLIT_AMOUNTS}
-    # Every line's unit price is its gross sales over the absolute quantity, in cents.
-    unit = F.when(quantity != 0, F.round(replaced["gross_sales"] / quantity, 2))
-    replaced.update(
-        {
-            "product_price": unit,
-            "product_title": F.when(split, F.col("bundle_item_name")),
-            "variant_id": F.when(split, F.col("bundle_item_upc")),
-            "fix_upc": F.when(split, F.col("bundle_item_upc")),
-        }
-    )
+    replaced |= {
+        "product_price": F.when(quantity != 0, F.round(replaced["gross_sales"] / quantity, 2)),
+        "product_title": F.col("line.items.name"),
+        "variant_id": F.col("line.items.upc"),
+        "fix_upc": F.col("line.items.upc"),
+    }
     types = dict(parents.dtypes)
-    return joined.select(
-        [F.col("recordseq").alias("parent_recordseq")]
-        + [
-            (replaced[c].cast(types[c]) if c in replaced else F.col(c)).alias(c)
-            for c in SALES_COLUMNS
-            if c != "recordseq"
-        ]
-    ).select(CHILD_COLUMNS)
+    columns = {c: replaced[c].cast(types[c]).alias(c) if c in replaced else F.col(c) for c in SALES_COLUMNS} | {"parent_recordseq": F.col("recordseq").alias("parent_recordseq")}
+    return rows.select([columns[c] for c in CHILD_COLUMNS])
