@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from unbundler.operators.catalog import Catalog
 from unbundler.schemas import BUNDLE_DISTRIBUTOR_SCHEMA, BUNDLE_ITEM_SCHEMA, BUNDLE_SCHEMA, SALES_SCHEMA
 
-# A sale, shop and product made up for the tests.
+# One bundle and its items. Shop, order and towns of the sale below are made up for the tests.
 TITLE = "Café Nights (LP Bundle)"
 UPC = "1732905074786"
 ITEMS = [

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 from unbundler.operators.pricing import SPLIT_AMOUNTS
 from unbundler.plans import breakout_jobs as B
 from unbundler.plans import report_jobs as R
+from unbundler.plans import table_jobs as T
+from unbundler.plans.defaults import LATER_ACCOUNT
+from unbundler.sources.tables import read_sales
 
 
 def test_allocated_amounts_sum_to_the_parent(spark, sf001):
@@ -192,3 +195,16 @@ def test_catching_up_breaks_out_what_earlier_runs_left(spark, tmp_path):
     after = catch_up_earlier_breakouts(spark, tables).collect()
     assert [r["recordseq"] for r in after if r["fix_upc"] is None] == [3]
     assert len(after) == 1 + 2 * len(ITEMS) == len({r["recordseq"] for r in after})
+
+
+def test_undoing_the_first_of_two_batches_leaves_the_second(spark, sf001):
+    undone = T.undo_breakout(spark, sf001)
+    only_second = B.breakout_batch(spark, sf001, account=LATER_ACCOUNT)
+    old_max = B.max_id(read_sales(spark, sf001), "recordseq")
+
+    def comparable(sales):
+        """New item lines may have other ids."""
+        return sales.withColumn("recordseq", F.when(F.col("recordseq") <= old_max, F.col("recordseq")))
+
+    assert undone.filter(F.col("recordseq") > old_max).count() > 0
+    assert comparable(undone).exceptAll(comparable(only_second)).isEmpty() and comparable(only_second).exceptAll(comparable(undone)).isEmpty()
