@@ -43,6 +43,7 @@ JOBS = {
     "stream_sales_breakout": S.stream_sales_breakout,
     "stream_batch_arrivals": S.stream_batch_arrivals,
     "stream_late_sales_watch": S.stream_late_sales_watch,
+    "stream_requested_breakouts": S.stream_requested_breakouts,
     "breakout_impact_by_batch": R.breakout_impact_by_batch,
     "link_account_mismatches": R.link_account_mismatches,
     "catalog_issues": R.catalog_issues,

@@ -10,13 +10,15 @@ from unbundler.schemas import sales_schema
 from unbundler.session import new_workspace
 from unbundler.sources.tables import read_archive, read_catalog
 from unbundler.streaming import jobs
+from unbundler.streaming.requested import RequestedBreakouts
 
 # Columns of the two output tables, declared so that a stream without any output can be read too.
 ITEM_SCHEMA = StructType([sales_schema(True)[c] for c in CHILD_COLUMNS])
 LATE_SCHEMA = "recordseq BIGINT, filedate DATE, account_key STRING, createdate TIMESTAMP_NTZ, archived_at TIMESTAMP_NTZ"
 
-# File name of the sales export among the tables in a folder.
+# File names of the sales export and the request log among the tables in a folder.
 SALES_FILES = "shop_sales.parquet"
+REQUEST_FILES = "breakout_requests.parquet"
 
 
 def stream_sales_breakout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,3 +46,11 @@ def stream_late_sales_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, read_archive(spark, tables_dir), f"{work}/late", f"{work}/checkpoint", pattern=SALES_FILES
     )
     return jobs.read_output(spark, f"{work}/late", LATE_SCHEMA)
+
+
+def stream_requested_breakouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales table after every requested batch was broken out as its lines and requests arrived."""
+    work = new_workspace(spark, "stream-requested")
+    job = RequestedBreakouts(spark, f"{work}/sales", read_catalog(spark, tables_dir), read_archive(spark, tables_dir))
+    job.run(tables_dir, tables_dir, f"{work}/checkpoint", SALES_FILES, REQUEST_FILES)
+    return job.sales()
