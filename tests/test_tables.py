@@ -191,22 +191,20 @@ def test_restatement_spreads_the_archived_amount(spark):
     from unbundler.operators.breakout import archive_rows, expand_parents
     from unbundler.operators.restate import restate_earlier_item_lines
 
-    # An earlier breakout of one sale that really sold for 15.00, and one whose archive rows disagree.
-    parent = sales_frame(spark, [sale(recordseq=1, net_sales=15.0)])
-    other = sales_frame(spark, [sale(recordseq=2, order_id=99, filedate=dt.date(2019, 11, 8))])
-    children = expand_parents(parent.unionByName(other), catalog(spark)).withColumnRenamed("parent_recordseq", "recordseq")
+    # Two sales of one product, alike but for order and amount, and one that was never archived.
+    sold = sales_frame(spark, [sale(recordseq=1, net_sales=15.0), sale(recordseq=2, order_id=99, net_sales=10.0)])
+    other = sales_frame(spark, [sale(recordseq=3, variant_title="S")])
+    children = expand_parents(sold.unionByName(other), catalog(spark)).withColumnRenamed("parent_recordseq", "recordseq")
     children = children.withColumn("recordseq", F.col("recordseq") * 100 + F.monotonically_increasing_id() % 10)
-    archive = archive_rows(parent, dt.datetime(2020, 1, 1), "x").unionByName(
-        archive_rows(other, dt.datetime(2020, 1, 1), "x")
-    ).unionByName(archive_rows(other.withColumn("net_sales", F.lit(1.0)), dt.datetime(2020, 1, 2), "x"))
-    out = restate_earlier_item_lines(children.select(SALES_SCHEMA.fieldNames()), archive).collect()
-    first = [r for r in out if r["filedate"] == DAY]
-    assert {r["archive_match"] for r in first} == {"matched"}
-    assert sum(r["restated_net_sales"] for r in first) == pytest.approx(15.0)
-    assert sum(r["share"] for r in first) == pytest.approx(1.0)
-    second = [r for r in out if r["filedate"] != DAY]
-    assert {r["archive_match"] for r in second} == {"ambiguous"}
-    assert all(r["restated_net_sales"] == r["catalog_net_sales"] for r in second)
+    archive = archive_rows(sold, dt.datetime(2020, 1, 1), "x")
+    out = restate_earlier_item_lines(children.select(SALES_SCHEMA.fieldNames()), archive, catalog(spark)).collect()
+    for archived, amount in ((1, 15.0), (2, 10.0)):
+        lines = [r for r in out if r["archived_recordseq"] == archived]
+        assert len(lines) == 4 and {r["recordseq"] // 100 for r in lines} == {archived} and all(r["complete"] for r in lines)
+        assert sum(r["restated_net_sales"] for r in lines) == pytest.approx(amount)
+        assert sum(r["share"] for r in lines) == pytest.approx(1.0)
+    left = [r for r in out if r["archived_recordseq"] is None]
+    assert len(left) == 4 and all(r["restated_net_sales"] == r["catalog_net_sales"] for r in left)
 
 
 def test_clean_catalog_drops_repeats_and_orphans(spark, tmp_path):

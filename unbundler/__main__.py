@@ -31,6 +31,7 @@ from unbundler.plans.backfill import requested_batches
 from unbundler.plans.batch import BatchBreakout, BreakoutOptions
 from unbundler.plans.catalog_maintenance import create_tables
 from unbundler.plans.defaults import DEFAULT_ACCOUNT, DEFAULT_FILEDATE
+from unbundler.plans.history import HistoryRework
 from unbundler.plans.upkeep import Upkeep
 from unbundler.schemas import REQUEST_SCHEMA
 from unbundler.sources.ingest import ingest_sales_export
@@ -121,13 +122,14 @@ def parser() -> argparse.ArgumentParser:
     u.add_argument("--date", type=dt.date.fromisoformat)
     u.add_argument("--account")
 
-    k = sub.add_parser("upkeep", help="put a sales table in order")
-    k.add_argument("--sales", required=True, help="sales table, partitioned by filedate")
-    k.add_argument("--archive", required=True, help="archive table")
-    k.add_argument("--catalog", required=True, help="folder holding bundle, bundle_item, bundle_distributor")
-    k.add_argument("--stage", required=True, help="shared folder for run stages")
-    k.add_argument("--removed", required=True, help="table for lines dropped as reloaded")
-    k.add_argument("--run-id", help="finish this run instead of starting a new one")
+    for name, what in (("upkeep", "put a sales table in order"), ("rework", "undo earlier breakouts and split every bundle sale's real revenue")):
+        k = sub.add_parser(name, help=what)
+        k.add_argument("--sales", required=True, help="sales table, partitioned by filedate")
+        k.add_argument("--archive", required=True, help="archive table")
+        k.add_argument("--catalog", required=True, help="folder holding bundle, bundle_item, bundle_distributor")
+        k.add_argument("--stage", required=True, help="shared folder for run stages")
+        k.add_argument("--removed", required=True, help="table for lines dropped as reloaded")
+        k.add_argument("--run-id", help="finish this run instead of starting a new one")
 
     r = sub.add_parser("report", help="write one report as Parquet")
     r.add_argument("name", choices=sorted(REPORTS))
@@ -175,11 +177,17 @@ def main(argv: list[str] | None = None) -> int:
         _, rejected = ingest_sales_export(spark, args.source, args.sales, args.quarantine)
         print(f"{rejected.count()} lines quarantined")
         return 0
-    if args.command == "upkeep":
+    if args.command in ("upkeep", "rework"):
         extra = {"run_id": args.run_id} if args.run_id else {}
         store = SalesStore(sales=args.sales, archive=args.archive)
-        run = Upkeep(spark, store, read_catalog(spark, args.catalog), args.stage, args.removed, **extra)
+        job = HistoryRework if args.command == "rework" else Upkeep
+        run = job(spark, store, read_catalog(spark, args.catalog), args.stage, args.removed, **extra)
         print(f"run {run.run_id}", flush=True)
+        if args.command == "rework":
+            run.rework()
+            ties = run.rebuild_earlier_sales()
+            print(f"{ties.filter('sale IS NULL').count()} item lines without an archived sale, {run.break_out_all().count()} bundle lines left in place")
+            return 0
         run.run()
         print(f"{run.recover_emptied_lines().count()} lines refilled, {run.remove_reloaded_lines().count()} reloaded lines dropped, left in place:")
         run.catch_up().groupBy("reason").count().show(truncate=False)

@@ -1,75 +1,49 @@
 """Re-price item lines written by earlier breakouts at weighted shares of their bundle sale.
 
-Earlier breakouts gave each item line its catalog price, ignoring what the
-bundle actually sold for. To restate them:
+Earlier breakouts gave each item line its catalog price, ignoring what the bundle actually sold for. The lines of one sale
+are tied to it by ``tie_item_lines``. Each line's share is its price over the total of its set, the weight that the catalog
+gave it at the time, and the restated amount is that share of the archived net sales, so a set sums back to its sale. Lines
+without an archived sale, or whose set totals zero, keep their amount.
 
-1. Item lines of earlier runs are those whose barcode is in both ``fix_upc``
-   and ``variant_id``. The lines of one original bundle sale share every
-   column the breakout copied from it, so they are grouped by a hash of those
-   columns.
-2. The bundle sale's real net amount comes from the archive row of the same
-   batch, product, variant title and quantity. When such archive rows disagree
-   on the amount the parent cannot be told apart and the lines are left as they
-   are (``archive_match = 'ambiguous'``); without an archive row, ``'none'``.
-3. Each line's share is its catalog price over the group's total of catalog
-   prices, the weight the catalog view would give it; the restated amount is
-   share times the archived net amount, so a group sums back to its bundle sale.
-
-The per-group window holds one bundle sale's item lines, bounded by the
-catalog, and the archive is reduced to one row per match key before joining.
+The catalog of today tells whether a set is complete: whether it has as many lines as a breakout would write now.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from unbundler.functions.text import account_key, is_earlier_item_line, text_key
-from unbundler.operators.breakout import REPLACED_COLUMNS
-from unbundler.schemas import SALES_COLUMNS
+from unbundler.operators.catalog import Catalog, catalog_lines
+from unbundler.operators.earlier_sales import tie_item_lines
+from unbundler.operators.joins import checked_broadcast
 
-MATCH_KEY = ["filedate", "accountname", "product_id", "variant_title", "net_quantity"]
 
+def restate_earlier_item_lines(sales: DataFrame, archive: DataFrame, catalog: Catalog) -> DataFrame:
+    """Earlier item lines with their share of the archived bundle amount and the restated net sales.
 
-def restate_earlier_item_lines(sales: DataFrame, archive: DataFrame) -> DataFrame:
-    """Earlier item lines with their share of the archived bundle amount and the restated net sales."""
-    copied = [c for c in SALES_COLUMNS if c not in REPLACED_COLUMNS and c != "recordseq"]
-    lines = sales.filter(is_earlier_item_line()).withColumn("_parent", F.xxhash64(*[F.col(c) for c in copied]))
-    # The hash groups the copied columns; the real columns beside it keep a hash collision between two
-    # different bundle sales from merging their lines.
-    per_parent = Window.partitionBy("_parent", "filedate", "order_id", "product_id", "createdate")
-    lines = lines.withColumn("_total", F.sum("net_sales").over(per_parent))
-    amounts = (
-        archive.filter(F.col("recordseq").isNotNull())
-        .select(
-            "filedate",
-            "accountname",
-            "product_id",
-            F.col("variant_type").alias("variant_title"),
-            F.col("quantity").alias("net_quantity"),
-            F.col("amount").cast("double").alias("amount"),
-        )
-        .groupBy(*MATCH_KEY)
-        .agg(F.countDistinct("amount").alias("_amounts"), F.min("amount").alias("parent_amount"))
-    )
-    joined = lines.join(amounts, [lines[c].eqNullSafe(amounts[c]) for c in MATCH_KEY], "left")
-    for c in MATCH_KEY:
-        joined = joined.drop(amounts[c])
-    match = (
-        F.when(F.col("_amounts").isNull(), "none").when(F.col("_amounts") > 1, "ambiguous").otherwise("matched")
-    )
-    share = F.when(F.col("_total") != 0, F.col("net_sales") / F.col("_total"))
-    usable = (match == "matched") & share.isNotNull()
-    return joined.select(
+    ``archive`` holds one row for each archived sale.
+    """
+    ties = tie_item_lines(sales, archive).drop("filedate")
+    lines = sales.filter(is_earlier_item_line()).select(
+        "recordseq", "filedate", account_key().alias("account_key"), text_key("product_id").alias("product_key"), "fix_upc",
+        F.col("net_sales").alias("catalog_net_sales"),
+    ).join(ties, "recordseq")
+    sets = lines.groupBy("set_id").agg(F.sum("catalog_net_sales").alias("total"), F.count(F.lit(1)).alias("set_lines"))
+    usual = catalog_lines(catalog).groupBy("line_key").agg(F.count(F.lit(1)).alias("usual_lines"))
+    known = lines.join(sets, "set_id").join(checked_broadcast(usual), F.col("product_key") == F.col("line_key"), "left")
+    share = F.when(F.col("total") != 0, F.col("catalog_net_sales") / F.col("total"))
+    amount = F.col("sale.amount").cast("double")
+    return known.select(
         "recordseq",
         "filedate",
-        account_key().alias("account_key"),
-        text_key("product_id").alias("product_key"),
+        "account_key",
+        "product_key",
         "fix_upc",
-        F.col("net_sales").alias("catalog_net_sales"),
+        "catalog_net_sales",
         share.alias("share"),
-        F.when(match == "matched", F.col("parent_amount")).alias("parent_amount"),
-        F.when(usable, share * F.col("parent_amount")).otherwise(F.col("net_sales")).alias("restated_net_sales"),
-        match.alias("archive_match"),
+        F.col("sale.recordseq").alias("archived_recordseq"),
+        amount.alias("parent_amount"),
+        F.coalesce(share * amount, F.col("catalog_net_sales")).alias("restated_net_sales"),
+        F.coalesce(F.col("set_lines") == F.col("usual_lines"), F.lit(False)).alias("complete"),
     )

@@ -25,7 +25,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unbundler.functions.text import account_key, has_variant, is_bundle_title, is_earlier_item_line, text_key
@@ -40,7 +40,7 @@ from unbundler.operators.breakout import (
 )
 from unbundler.operators.catalog import Catalog
 from unbundler.operators.ids import numbered_rows
-from unbundler.operators.pricing import allocate_amounts
+from unbundler.operators.pricing import allocate_amounts, product_shares
 from unbundler.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, SALES_COLUMNS, check_text_limit, sales_schema, too_long
 from unbundler.sources.sales_store import SalesStore
 from unbundler.sources.sinks import append_rows, finish_swap, path_exists, publishing, replace_table, write_marker, write_table
@@ -67,6 +67,7 @@ class BreakoutOptions:
     - ``track_lineage``: never take earlier item lines for parents, and keep
       ``parent_recordseq`` on the sales table.
     - ``archive_once``: do not archive parents again whose id the archive already holds.
+    - ``keep_long_text``: leave parents in place whose text is too long for the archive, instead of refusing their batch.
     """
 
     pricing: str = "catalog"
@@ -75,6 +76,7 @@ class BreakoutOptions:
     match_variant: bool = False
     track_lineage: bool = False
     archive_once: bool = False
+    keep_long_text: bool = False
 
 
 @dataclass
@@ -87,6 +89,11 @@ class BreakoutResult:
     run_id: str = ""
 
 
+def is_long_text() -> Column:
+    """Whether the archive could not hold a parent's text."""
+    return F.greatest(*[too_long(c).cast("int") for c in ARCHIVED_TEXT.values()]) == 1
+
+
 def remove_batch_parents(sales: DataFrame, parents: DataFrame) -> DataFrame:
     """Drop sales rows that are parents of any of several batches (by id, still passing the test)."""
     ids = parents.filter(F.col("recordseq").isNotNull()).select(
@@ -147,6 +154,11 @@ class BatchBreakout:
 
     # -- step 1 --------------------------------------------------------------
     def find_parents(self, sales: DataFrame) -> DataFrame:
+        parents = self.find_candidates(sales)
+        return parents.filter(~is_long_text()) if self.options.keep_long_text else parents
+
+    def find_candidates(self, sales: DataFrame) -> DataFrame:
+        """Bundle lines of the batches, whatever the length of their text."""
         if self.batches is None:
             parents = select_parents(sales, self.filedate, self.account)
         else:
@@ -176,8 +188,15 @@ class BatchBreakout:
         return parents.join(keys, cond, how)
 
     def replaced(self, parents: DataFrame) -> DataFrame:
-        """The parents that this run archives and replaces: all, or with ``keep_unmatched`` those with a catalog line."""
-        return self.matched(parents, "left_semi") if self.options.keep_unmatched else parents
+        """The parents that this run archives and replaces: all, or with ``keep_unmatched`` those with a catalog line.
+
+        Where amounts are allocated, the lines must have a weight to share them by.
+        """
+        if not self.options.keep_unmatched:
+            return parents
+        if self.options.pricing == "allocated":
+            return parents.join(product_shares(self.catalog).select("line_key"), text_key("product_id") == F.col("line_key"), "left_semi")
+        return self.matched(parents, "left_semi")
 
     def to_archive(self, parents: DataFrame) -> DataFrame:
         """Those of the parents that get an archive row."""
@@ -275,9 +294,8 @@ class BatchBreakout:
         """
         keyed = parents.withColumn("account_key", account_key("accountname"))
         per_batch = keyed.groupBy("filedate", "account_key").agg(F.count(F.lit(1)).alias("parents"))
-        is_long = F.greatest(*[too_long(c).cast("int") for c in ARCHIVED_TEXT.values()]) == 1
         refusing = (
-            self.to_archive(parents).filter(is_long)
+            self.to_archive(parents).filter(is_long_text())
             .select("filedate", account_key("accountname").alias("account_key"), F.lit(1).alias("_refused")).distinct()
         )
         counted = per_batch.join(refusing, ["filedate", "account_key"], "left")

@@ -210,8 +210,10 @@ def bundle_line_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restate_earlier_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earlier item lines re-priced at weighted shares of their archived bundle sale."""
     from unbundler.operators.restate import restate_earlier_item_lines as restate
+    from unbundler.plans.catalog_maintenance import dedupe_archive_rows
 
-    return restate(read_sales(spark, tables_dir), read_archive(spark, tables_dir))
+    archive = dedupe_archive_rows(read_archive(spark, tables_dir))
+    return restate(read_sales(spark, tables_dir), archive, read_catalog(spark, tables_dir))
 
 
 def breakout_impact_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

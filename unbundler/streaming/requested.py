@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from unbundler.functions.text import account_key, has_variant, is_bundle_title, is_earlier_item_line
-from unbundler.operators.breakout import ARCHIVED_TEXT, CHILD_COLUMNS, archive_rows, child_rows, expansion_lines, match_lines
+from unbundler.operators.breakout import CHILD_COLUMNS, archive_rows, child_rows, expansion_lines, match_lines
 from unbundler.operators.catalog import Catalog
 from unbundler.operators.ids import numbered_rows
 from unbundler.operators.joins import checked_broadcast
-from unbundler.plans.batch import CHILD_ID_ORDER
-from unbundler.schemas import ARCHIVE_SCHEMA, REQUEST_SCHEMA, SALES_COLUMNS, SALES_SCHEMA, sales_schema, too_long
+from unbundler.plans.batch import CHILD_ID_ORDER, is_long_text
+from unbundler.schemas import ARCHIVE_SCHEMA, REQUEST_SCHEMA, SALES_COLUMNS, SALES_SCHEMA, sales_schema
 from unbundler.sources.id_ranges import reserve_ids
 from unbundler.sources.sinks import file_names, write_marker, write_table
 
@@ -42,13 +42,6 @@ def _may_be_parent() -> Column:
     return is_bundle_title() & has_variant() & ~F.coalesce(is_earlier_item_line(), F.lit(False))
 
 
-def _fits_archive() -> Column:
-    fits = F.lit(True)
-    for column in ARCHIVED_TEXT.values():
-        fits = fits & ~too_long(column)
-    return fits
-
-
 def _load_number() -> Column:
     message = F.concat(F.lit("sales line with a load number below 0: "), F.col("recordseq").cast("string"))
     return F.when(F.col("recordseq") < 0, F.raise_error(message)).otherwise(F.col("recordseq"))
@@ -90,7 +83,7 @@ class RequestedBreakouts:
         """Lines that are (``left_semi``) or are not (``left_anti``) parents of a requested batch."""
         wanted = checked_broadcast(requests.select(F.col("filedate").alias("_date"), F.col("account_key").alias("_key")))
         same = (F.col("filedate") == F.col("_date")) & (account_key("accountname") == F.col("_key"))
-        fits = _fits_archive() if how == "left_anti" else F.lit(True)
+        fits = ~is_long_text() if how == "left_anti" else F.lit(True)
         return lines.join(wanted, same & _may_be_parent() & fits, how)
 
     def _keep_requests(self, arrived: DataFrame, number: int) -> None:
@@ -111,7 +104,7 @@ class RequestedBreakouts:
         waited = self._due(before, requests.filter(F.col("since") == number))
         write_table(now.unionByName(waited), self._folder("parents", number))
 
-        replaced = self.spark.read.schema(SALES_SCHEMA).parquet(self._folder("parents", number)).filter(_fits_archive())
+        replaced = self.spark.read.schema(SALES_SCHEMA).parquet(self._folder("parents", number)).filter(~is_long_text())
         unarchived = replaced.join(self.archive.select("recordseq"), "recordseq", "left_anti")
         write_table(archive_rows(unarchived), self._folder("archive", number))
         items = child_rows(match_lines(replaced, expansion_lines(self.catalog)))
@@ -144,4 +137,4 @@ class RequestedBreakouts:
 
     def left_in_place(self) -> DataFrame:
         """Bundle lines of requested batches that were not replaced, since the archive cannot hold their text."""
-        return self._read("parents", SALES_SCHEMA, self._finished()).filter(~_fits_archive())
+        return self._read("parents", SALES_SCHEMA, self._finished()).filter(is_long_text())
