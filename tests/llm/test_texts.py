@@ -4,8 +4,10 @@ import datetime as dt
 import hashlib
 import io
 import json
+import math
 import os
 import zipfile
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -150,3 +152,33 @@ def test_tool_calls(spark):
     assert errors[2, "x"] == ["unknown tool"] and errors[2, "v"] == ["malformed arguments"]
     first = next(r.json for r in got if r.call_id == "x" and r.kind == "call" and r.conv_id == 1)
     assert first == json.dumps(json.loads(first), sort_keys=True, separators=(",", ":")) == '{"arguments":{"a":1,"b":2},"id":"x","name":"add"}'
+
+
+def test_code_lengths_equal_a_plain_version(spark):
+    """Escapes and shorter contexts worked out byte by byte, in three small languages made up for the test."""
+    texts = {"aa": "abab abba baab", "bb": "abc cab bac cc", "cc": "zz zyz yzz"}
+    rows = spark.createDataFrame(list(texts.items()), "lang string, text string")
+    asked = ["abba", "cab abc", "zyx", "b"]
+
+    def bits(text, seen):
+        counts = {}
+        for i, c in enumerate("   " + seen):
+            if i >= 3:
+                for depth in range(4):
+                    counts.setdefault(("   " + seen)[i - depth : i], Counter())[c] += 1
+
+        def chance(context, c):
+            shallower = chance(context[1:], c) if context else 1 / 256
+            found = counts.get(context)
+            if not found:
+                return shallower
+            return (found[c] or len(found) * shallower) / (found.total() + len(found))
+
+        padded = "   " + text
+        return -sum(math.log2(chance(padded[i - 3 : i], padded[i])) for i in range(3, len(padded)))
+
+    got = language_id.identify(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), language_id.train(rows)).collect()
+    for row in got:
+        costs = {lang: bits(asked[row.doc_id], seen) for lang, seen in texts.items()}
+        assert costs[row.lang_pred] == pytest.approx(min(costs.values()), rel=1e-5)
+        assert row.bits_per_byte * len(asked[row.doc_id]) == pytest.approx(min(costs.values()), rel=1e-5)

@@ -5,7 +5,7 @@ next byte is coded in the deepest known context; a byte that never followed ther
 and is coded one byte shallower, down to a uniform guess. A text's code length under a language is
 the sum over its bytes, and the language with the shortest code wins. After training the counts
 are frozen, so the code length of every (context, byte) pair is worked out once and scoring a text
-is two table look-ups a byte.
+is three table look-ups a byte and language.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from unbundler.llm.words import chunks, text_buffer
 
 # Bytes of context at most.
 ORDER = 3
-# Texts of each language that training reads at most, and contexts kept over all languages together.
+# Texts of each language that training reads, about, and contexts that a language's tree keeps.
 TEXTS_PER_LANGUAGE = 2_000
-MAX_CONTEXTS = 8_000
+CONTEXTS_PER_LANGUAGE = 4_000
 UNKNOWN = "und"
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -74,12 +75,12 @@ class LanguageModel:
     n: bytes
 
 
-def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, max_contexts: int = MAX_CONTEXTS) -> LanguageModel:
+def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, contexts: int = CONTEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit on ``labelled`` (lang, text); rows without either are ignored.
 
     Reads a sample of about ``texts_per_language`` texts of each language, drawn by a hash of the text,
-    and keeps the ``max_contexts`` most frequent contexts, so the model's size is bounded whatever
-    the corpus. Without labelled rows the model knows no language.
+    and keeps the ``contexts`` most frequent contexts of each, so a language's tree does not depend on how many
+    other languages there are. Without labelled rows the model knows no language.
     """
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL AND text != ''").select(
         F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")
@@ -90,9 +91,10 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, max
     counts = (
         sample.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
-    known = counts.groupBy(F.shiftright("gram", 8).alias("context")).agg(F.sum("n").alias("seen"))
-    known = known.orderBy(F.desc("seen"), "context").limit(max_contexts).select("context")
-    kept = counts.join(F.broadcast(known), F.shiftright("gram", 8) == known["context"], "left_semi").toPandas()
+    known = counts.groupBy("lang", F.shiftright("gram", 8).alias("context")).agg(F.sum("n").alias("seen"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("seen"), "context"))
+    known = known.withColumn("place", place).where(F.col("place") <= contexts).select("lang", "context")
+    kept = counts.withColumn("context", F.shiftright("gram", 8)).join(known, ["lang", "context"], "left_semi").drop("context").toPandas()
     languages = tuple(sorted(kept["lang"].unique()))
     codes = np.searchsorted(np.array(languages, object), kept["lang"].to_numpy(object)) if languages else np.zeros(0)
     return LanguageModel(
@@ -100,47 +102,63 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, max
     )
 
 
+def _levels(contexts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The nodes of a tree by depth, and the number of each depth's first: every context and every shorter one that it ends in."""
+    levels = [np.unique(contexts & ((1 << (8 * depth)) - 1)) for depth in range(ORDER + 1)]
+    return levels, np.concatenate([[0], np.cumsum([len(level) for level in levels])])
+
+
+def _shorter(nodes: np.ndarray, depth: int, levels: list[np.ndarray]) -> np.ndarray:
+    """Where the level above holds each node's context without its first byte."""
+    return np.searchsorted(levels[depth - 1], nodes & ((1 << (8 * depth - 8)) - 1))
+
+
+def _costs(levels: list[np.ndarray], contexts: np.ndarray, byte: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The code length in bits of each byte after each node of one language's tree."""
+    costs, chance = [], np.full((1, 256), 1 / 256)
+    for depth, nodes in enumerate(levels):
+        counts = np.zeros((len(nodes), 256))
+        np.add.at(counts, (np.searchsorted(nodes, contexts & ((1 << (8 * depth)) - 1)), byte), n)
+        if depth:
+            chance = chance[_shorter(nodes, depth, levels)]
+        # A byte that never followed here costs an escape, then its price one byte shallower.
+        total, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
+        chance = np.where(counts > 0, counts, kinds * chance) / (total + kinds)
+        costs.append(-np.log2(chance).astype(np.float32))
+    return np.concatenate(costs).ravel()
+
+
 @lru_cache(maxsize=1)
-def _tables(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """The deepest known node for each context, and the code length in bits of each (node, byte) for every language."""
+def _tables(model: LanguageModel) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The deepest node that any language has for each context; for each language, where its own costs for that node start, and the costs."""
     language = np.frombuffer(model.language, np.int32)
     gram, n = np.frombuffer(model.gram, np.int64), np.frombuffer(model.n, np.int64)
-    contexts, of = np.unique(gram >> 8, return_inverse=True)
-    byte = gram & 0xFF
-    # Every context and every shorter one that it ends in is a node; each depth is numbered after the last.
-    levels = [np.unique(contexts & ((1 << (8 * depth)) - 1)) for depth in range(ORDER + 1)]
-    first = np.concatenate([[0], np.cumsum([len(level) for level in levels])])
-    costs = np.empty((first[-1], 256, len(model.languages)), np.float32)
+    levels, first = _levels(gram >> 8)
+    trees = []
     for code in range(len(model.languages)):
-        own = language == code
-        chance = np.full((1, 256), 1 / 256)
+        contexts = gram[language == code] >> 8
+        own, own_first = _levels(contexts)
+        start = np.zeros(first[-1], np.int32)
         for depth, nodes in enumerate(levels):
-            counts = np.zeros((len(nodes), 256))
-            ends = contexts & ((1 << (8 * depth)) - 1)
-            np.add.at(counts, (np.searchsorted(nodes, ends)[of[own]], byte[own]), n[own])
-            if depth:
-                chance = chance[np.searchsorted(levels[depth - 1], nodes & ((1 << (8 * depth - 8)) - 1))]
-            # A byte that never followed here costs an escape, then its price one byte shallower.
-            total, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
-            scale = np.maximum(total + kinds, 1)
-            chance = np.where(total == 0, chance, np.where(counts > 0, counts, kinds * chance) / scale)
-            costs[first[depth] : first[depth + 1], :, code] = -np.log2(chance)
-    node_of = np.zeros(1 << (8 * ORDER), np.uint16)
+            at = np.minimum(np.searchsorted(own[depth], nodes), len(own[depth]) - 1)
+            deepest = start[first[depth - 1] + _shorter(nodes, depth, levels)] if depth else 0
+            start[first[depth] : first[depth + 1]] = np.where(own[depth][at] == nodes, (own_first[depth] + at) * 256, deepest)
+        trees.append((start, _costs(own, contexts, gram[language == code] & 0xFF, n[language == code])))
+    node_of = np.zeros(1 << (8 * ORDER), np.min_scalar_type(first[-1]))
     for depth, nodes in enumerate(levels):
         node_of.reshape(-1, 1 << (8 * depth))[:, nodes] = np.arange(first[depth], first[depth + 1])
-    return node_of, costs
+    return node_of, trees
 
 
 def _scored(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node_of, costs = _tables(model)
-        flat = costs.reshape(-1, len(model.languages))
+        node_of, trees = _tables(model)
         for batch in batches:
             for start, end in chunks(batch.column(1)):
                 part = batch.slice(start, end - start)
                 context, data, owner = _grams(part.column(1))
-                at = node_of[context].astype(np.int64) * 256 + data
-                bits = np.stack([np.bincount(owner, flat[at, k], part.num_rows) for k in range(len(model.languages))], axis=1)
+                node = node_of[context]
+                bits = np.stack([np.bincount(owner, costs[start[node] + data], part.num_rows) for start, costs in trees], axis=1)
                 best = bits.argmin(axis=1)
                 with np.errstate(under="ignore"):
                     score = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
