@@ -6,6 +6,7 @@ import io
 import json
 import math
 import os
+import random
 import zipfile
 from collections import Counter
 
@@ -65,6 +66,22 @@ def test_toxicity_folding_and_exceptions():
     assert toxicity.weight_of(machine, toxicity.fold("scummy")) > 0
 
 
+def test_hits_equal_a_plain_search():
+    """Random texts over three letters, with entries and exception phrases made up for the test."""
+    draw = random.Random(5)
+    entries = ((" ab", 2.0), (" abc", 3.0), (" b ", 1.0), (" ca", 1.5))
+    exceptions = (" a ab ", " abc c ", " b b ")
+    machine = toxicity._automaton(entries, exceptions)
+    for _ in range(300):
+        text = toxicity.fold("".join(draw.choice("abc ") for _ in range(40)))
+        want = {}
+        for at in range(len(text)):
+            found = [(w, len(e)) for e, w in entries if text.startswith(e, at)]
+            if found and not any(text.startswith(x, a) and at < a + len(x) for x in exceptions for a in range(max(0, at - len(x) + 1), at + 1)):
+                want[at] = max(found)
+        assert toxicity.hits(machine, text) == want
+
+
 def test_toxicity_without_labels(spark):
     rows = spark.createDataFrame([(1, None), (2, "x")], "doc_id long, text string")
     model = toxicity.train(rows.select(F.lit(None).cast("int").alias("toxic"), "text"))

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -23,10 +25,8 @@ from pyspark.sql import functions as F
 
 from unbundler.session import ensure_checkpoint_dir
 
-# Labelled texts of each class that training reads, about; entries and exception phrases kept at most.
+# Labelled texts of each class that training reads, about.
 TEXTS_PER_CLASS = 5_000
-MAX_ENTRIES = 3_000
-MAX_EXCEPTIONS = 1_000
 STEM_LENGTHS = range(4, 9)
 # An entry must be this much more common in toxic texts, and occur in this many and this share of them.
 MIN_LOG_ODDS = 2.5
@@ -88,7 +88,16 @@ def hits(machine: ahocorasick.Automaton | None, folded: str) -> dict[int, tuple[
             harmless.append((start, end))
         else:
             found[start] = max((weight, length), found.get(start, (weight, length)))
-    return {at: w for at, w in found.items() if not any(a <= at < b for a, b in harmless)} if harmless else found
+    if not harmless:
+        return found
+    harmless.sort()
+    starts, ends = [a for a, _ in harmless], list(accumulate((b for _, b in harmless), max))
+
+    def inside(at: int) -> bool:
+        before = bisect_right(starts, at)
+        return before > 0 and ends[before - 1] > at
+
+    return {at: w for at, w in found.items() if not inside(at)}
 
 
 def weight_of(machine: ahocorasick.Automaton | None, folded: str) -> float:
@@ -151,7 +160,7 @@ def _pruned(entries: dict[str, float]) -> tuple[tuple[str, float], ...]:
     for entry in sorted(entries, key=len):
         if not any(entries[entry] < kept.get(entry[:k], -1) + 1 for k in range(2, len(entry)) if entry[:k] in kept):
             kept[entry] = entries[entry]
-    return tuple(sorted(kept.items(), key=lambda e: (-e[1], e[0]))[:MAX_ENTRIES])
+    return tuple(sorted(kept.items(), key=lambda e: (-e[1], e[0])))
 
 
 def draw_labelled(documents: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> DataFrame:
@@ -173,7 +182,9 @@ def train(labelled: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> Toxici
     """Learn the lexicon, the exception phrases and the curve from ``labelled`` (toxic 0/1, text).
 
     Rows without a label count for nothing. Reads about ``texts_per_class`` texts of each class, drawn by a
-    hash of the text. Without texts of both classes every text gets a score below one half.
+    hash of the text. Every entry above the thresholds counts; as each must occur in a fixed share of the texts read, their
+    number follows from the length of a text, not from the corpus. Without texts of both classes every text gets a score
+    below one half.
     """
     rows = labelled.where("toxic IN (0, 1)").select(F.col("toxic").cast("int").alias("toxic"), F.col("text").cast("string").alias("text"))
     sizes = dict(map(tuple, rows.groupBy("toxic").count().collect()))
@@ -190,10 +201,9 @@ def train(labelled: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> Toxici
         return sample.mapInArrow(run, schema).groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
     telling = counted(_count_features).where(F.col("toxic") >= max(MIN_TEXTS, MIN_SHARE * toxic)).withColumn("odds", odds).where(F.col("odds") >= MIN_LOG_ODDS)
-    strongest = telling.orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "feature").limit(10 * MAX_ENTRIES)
-    entries = _pruned({r["feature"]: r["odds"] for r in strongest.select("feature", "odds").collect()})
+    entries = _pruned({r["feature"]: r["odds"] for r in telling.select("feature", "odds").collect()})
     harmless = counted(_count_phrases(entries)).where((F.col("clean") >= MIN_TEXTS) & (odds < 0))
-    exceptions = tuple(sorted(r["feature"] for r in harmless.orderBy(F.desc("clean"), "feature").limit(MAX_EXCEPTIONS).collect()))
+    exceptions = tuple(sorted(r["feature"] for r in harmless.select("feature").collect()))
     weighed = sample.mapInArrow(_weigh(entries, exceptions), "key int, x double").toPandas()
     slope, offset = _fit_curve(weighed["x"].to_numpy(), weighed["key"].to_numpy())
     return ToxicityModel(entries, exceptions, slope, offset)
