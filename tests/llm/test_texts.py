@@ -77,7 +77,8 @@ def test_hits_equal_a_plain_search():
         want = {}
         for at in range(len(text)):
             found = [(w, len(e)) for e, w in entries if text.startswith(e, at)]
-            if found and not any(text.startswith(x, a) and at < a + len(x) for x in exceptions for a in range(max(0, at - len(x) + 1), at + 1)):
+            # The space that ends a phrase begins the next word, which the phrase does not cover.
+            if found and not any(text.startswith(x, a) and at < a + len(x) - 1 for x in exceptions for a in range(max(0, at - len(x) + 1), at + 1)):
                 want[at] = max(found)
         assert toxicity.hits(machine, text) == want
 
