@@ -4,11 +4,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tests.builders import sale, sales_frame
 from unbundler.functions.text import has_variant, is_bundle_title
 from unbundler.operators.breakout import CHILD_COLUMNS, expand_parents
 from unbundler.operators.sales_reports import late_sales_after_breakout
 from unbundler.sources.tables import read_archive, read_catalog, read_sales
-from unbundler.streaming import jobs
+from unbundler.streaming import entry, jobs
 
 
 def land_in_pieces(spark, tables, pieces=4):
@@ -60,3 +61,15 @@ def test_stream_arrivals_and_late_watch_match_batch_reports(spark, sf0001):
     jobs.stream_late_sales_watch(spark, source, archive, f"{work}/late", f"{work}/ckpt-l", files_per_trigger=1)
     flagged = spark.read.parquet(f"{work}/late").drop("micro_batch")
     assert same_bag(flagged, late_sales_after_breakout(read_sales(spark, sf0001), archive))
+
+
+def test_streams_read_tables_of_several_files(spark, tmp_path):
+    rows = [sale(recordseq=1), sale(recordseq=2, accountname="Other")]
+    sales_frame(spark, rows).repartition(2).write.parquet(f"{tmp_path}/shop_sales.parquet")
+    arrivals = entry.stream_batch_arrivals(spark, str(tmp_path)).collect()
+    assert sorted((r.account_key, r.lines, r.bundle_lines) for r in arrivals) == [("harbour tapes", 1, 1), ("other", 1, 1)]
+
+
+def test_arrivals_of_an_empty_export(spark, tmp_path):
+    sales_frame(spark, [sale(recordseq=1, filedate=None)]).limit(0).write.parquet(f"{tmp_path}/shop_sales.parquet")
+    assert entry.stream_batch_arrivals(spark, str(tmp_path)).count() == 0
