@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from unbundler.operators.ids import max_id
+from unbundler.operators.joins import checked_broadcast
 from unbundler.schemas import SALES_COLUMNS, SALES_SCHEMA, sales_schema
+from unbundler.session import ensure_checkpoint_dir
 from unbundler.sources.id_ranges import keep_above
 from unbundler.sources.sinks import (
     laid_out,
@@ -43,14 +45,9 @@ QUARANTINE_SCHEMA = StructType(
 LOAD_SCHEMA = StructType([StructField("recordseq", LongType()), StructField("filedate", DateType())])
 
 
-def spread_by_date(df: DataFrame) -> DataFrame:
-    """Cluster rows by filedate for a partitioned write; Spark splits dates by their size."""
-    return df.hint("rebalance", F.col("filedate"))
-
-
 def write_sales_table(df: DataFrame, path: str) -> None:
     """Write (or rewrite) the filedate partitions that ``df`` holds rows for."""
-    overwrite_partitions(laid_out(spread_by_date(df.select(SALES_COLUMNS))), path, ["filedate"])
+    overwrite_partitions(laid_out(df.select(SALES_COLUMNS)), path, ["filedate"])
 
 
 def with_quarantine_reason(lines: DataFrame) -> DataFrame:
@@ -58,15 +55,18 @@ def with_quarantine_reason(lines: DataFrame) -> DataFrame:
 
     Repeated ids are found by counting lines per id with a partial aggregate
     (NULL ids left out), so neither a NULL nor a heavily repeated id gathers its
-    lines in one task; only the repeated ids are joined back.
+    lines in one task. Only the repeated ids are joined back; they are found once, and while
+    they are few they are broadcast, so that no line is shuffled for them.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     repeated = (
         lines.filter(F.col("recordseq").isNotNull())
         .groupBy("recordseq")
         .agg(F.count(F.lit(1)).alias("_copies"))
         .filter(F.col("_copies") > 1)
+        .checkpoint(eager=True)
     )
-    flagged = lines.join(repeated, "recordseq", "left")
+    flagged = lines.join(checked_broadcast(repeated), "recordseq", "left")
     reason = (
         F.when(F.col("recordseq").isNull(), "null_recordseq")
         .when(F.col("_copies").isNotNull(), "duplicate_recordseq")
@@ -108,7 +108,7 @@ def _merge(spark: SparkSession, accepted: DataFrame, target: str, loads: _Loads,
     dates = own.select("filedate").unionByName(loads.ids(number).select("filedate")).distinct()
     others = current.join(F.broadcast(dates), "filedate", "left_semi").join(own, "recordseq", "left_anti")
     staged = f"{loads.root}/{number}.content"
-    write_table(spread_by_date(others.unionByName(fresh, allowMissingColumns=True)), staged, ["filedate"])
+    write_table(others.unionByName(fresh, allowMissingColumns=True), staged)
     content = read_path(spark, staged, schema)
     overwrite_partitions(laid_out(content), target, ["filedate"])
     # Dates of which no line is left; a handful of days at most.
