@@ -1,6 +1,12 @@
 """Plans that keep large sales tables out of shuffles and caches they do not need."""
 
-from tests.builders import sale, sales_frame
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from tests.builders import DAY, sale, sales_frame
+from unbundler.operators.ids import number_stored_rows
+from unbundler.plans.batch import remove_batch_parents
 from unbundler.sources.ingest import with_quarantine_reason
 from unbundler.sources.sinks import laid_out
 
@@ -9,6 +15,12 @@ def plan_of(df):
     return df._jdf.queryExecution().optimizedPlan().toString(), df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_stored_rows_are_numbered_in_their_order(spark, tmp_path):
+    spark.range(1000).select((F.lit(999) - F.col("id")).alias("a")).repartition(5).orderBy("a").write.parquet(f"{tmp_path}/rows")
+    numbered = number_stored_rows(spark.read.parquet(f"{tmp_path}/rows"), 7, "n")
+    assert numbered.filter(F.col("n") == F.col("a") + 7).count() == 1000
+
+
 def test_few_repeated_ids_do_not_shuffle_the_lines(spark):
     lines = with_quarantine_reason(sales_frame(spark, [sale(recordseq=i) for i in (1, 2, 2, None)]))
     assert "SortMergeJoin" not in plan_of(lines)[1]
@@ -17,3 +29,13 @@ def test_few_repeated_ids_do_not_shuffle_the_lines(spark):
 
 def test_stored_lines_are_gathered_by_date(spark):
     assert "RebalancePartitions" in plan_of(laid_out(sales_frame(spark, [sale()])))[0]
+
+
+def test_lines_that_only_look_like_parents_stay(spark):
+    rows = [sale(recordseq=1), sale(recordseq=2), sale(recordseq=3), sale(recordseq=4, product_title="A single"), sale(recordseq=None)]
+    # Line 2 was loaded after the parents were taken; line 3 is a parent that no longer looks like one.
+    marked = sales_frame(spark, rows).withColumn("_expected", F.coalesce(F.col("recordseq").isin(1, 2), F.lit(True)))
+    parents = sales_frame(spark, [sale(recordseq=1), sale(recordseq=3), sale(recordseq=4), sale(recordseq=2, filedate=DAY + dt.timedelta(7))])
+    kept = remove_batch_parents(marked, parents)
+    assert "SortMergeJoin" not in plan_of(kept)[1]
+    assert {r.recordseq for r in kept.collect()} == {2, 4, None}
