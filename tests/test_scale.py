@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, sale, sales_frame
+from tests.builders import DAY, catalog, sale, sales_frame
 from unbundler.operators.ids import number_stored_rows
+from unbundler.plans import rerun
 from unbundler.plans.batch import remove_batch_parents
 from unbundler.sources.ingest import with_quarantine_reason
 from unbundler.sources.sinks import laid_out
@@ -39,3 +40,16 @@ def test_lines_that_only_look_like_parents_stay(spark):
     kept = remove_batch_parents(marked, parents)
     assert "SortMergeJoin" not in plan_of(kept)[1]
     assert {r.recordseq for r in kept.collect()} == {2, 4, None}
+
+
+def test_repeated_breakouts_take_only_the_rows_of_their_batch(spark, monkeypatch):
+    taken, remove_parents = [], rerun.remove_parents
+
+    def counted(rows, *args):
+        taken.append(rows.count())
+        return remove_parents(rows, *args)
+
+    monkeypatch.setattr(rerun, "remove_parents", counted)
+    sales = sales_frame(spark, [sale(recordseq=1), sale(recordseq=2, accountname="Other")])
+    assert rerun.breakout_until_stable(spark, sales, catalog(spark), DAY, "harbour tapes", max_rounds=1).first()["batch_rows"] == 4
+    assert taken == [1]

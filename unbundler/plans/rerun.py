@@ -4,8 +4,8 @@ Children keep their parent's product id and variant title, and an item name
 that contains 'bundle' makes a child a parent again on the next run. This job
 runs the breakout of one batch repeatedly on its own output and counts, per
 round, the parents found, the children made and the batch's rows afterwards.
-Only the batch's ``filedate`` rows can change, so each round works on those
-rows alone and cuts its lineage with a checkpoint.
+Only the batch's own rows can change, so each round works on those rows alone
+and cuts its lineage with a checkpoint.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def breakout_until_stable(
     """One row per round: parents found, children made, batch rows after the round."""
     ensure_checkpoint_dir(spark)
     next_id = max_id(sales, "recordseq") + 1
-    rows = sales.filter(F.col("filedate") == F.lit(filedate)).select(SALES_COLUMNS).checkpoint(eager=True)
+    rows = sales.filter(in_batch(filedate, account)).select(SALES_COLUMNS).checkpoint(eager=True)
     out = []
     for round_no in range(1, max_rounds + 1):
         parents = select_parents(rows, filedate, account).checkpoint(eager=True)
@@ -50,7 +50,7 @@ def breakout_until_stable(
         made = numbered.count()
         next_id += made
         rows = remove_parents(rows, parents, filedate, account).unionByName(numbered).checkpoint(eager=True)
-        batch_rows = rows.filter(in_batch(filedate, account)).count()
+        batch_rows = rows.count()
         out.append((round_no, found, made, batch_rows))
         if found == 0:
             break
