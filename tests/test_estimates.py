@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.builders import catalog, sale, sales_frame
@@ -82,6 +83,18 @@ def test_classifier_held_out_accuracy(spark, sf0001):
     assert scored.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
 
 
+def test_classifier_scores_after_the_session_observed_metrics(spark):
+    from unbundler.operators.classifier import bundle_line_classifier
+
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("rows")).collect()
+    # Made-up sales: every other product is a bundle of the catalog.
+    rows = [sale(recordseq=i, product_id=f"p{i % 20}", product_title="Tape Bundle" if i % 2 else "Single Tape") for i in range(100)]
+    cat = catalog(spark, bundles=[(i, f"p{i}", "v", None, "a", 207, 10.0) for i in range(1, 20, 2)], items=[])
+    scored = bundle_line_classifier(sales_frame(spark, rows), cat.bundles).collect()
+    assert len(scored) == 100
+    assert all(r["predicted"] == r["catalog_bundle"] == r["recordseq"] % 2 for r in scored)
+
+
 def test_numbered_rows_match_a_global_row_number(spark):
     from unbundler.operators.ids import numbered_rows
 

@@ -17,7 +17,7 @@ Everything runs in Spark ML's distributed estimators.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from unbundler.functions.text import account_key, has_variant, is_earlier_item_line, text_key
 from unbundler.operators.sales_reports import WHOLE_WORD_BUNDLE
+from unbundler.session import new_workspace
 
 # Share of products (by hash of the product id) held out from training.
 HOLD_OUT = 0.2
@@ -66,7 +67,11 @@ def bundle_line_classifier(sales: DataFrame, bundles: DataFrame, seed: int = 42)
     )
     alike = ["title", "whole_word", "has_variant", "item_line", "label"]
     model = pipeline.fit(data.filter(~F.col("held_out")).groupBy(alike).agg(F.count(F.lit(1)).cast("double").alias("lines")))
-    scored = model.transform(data)
+    # A fitted model carries its training summary, and with it the session, which no longer goes to tasks once the session
+    # has observed metrics. A saved model has no summary.
+    saved = new_workspace(sales.sparkSession, "bundle-line-model")
+    model.save(saved)
+    scored = PipelineModel.load(saved).transform(data)
     return scored.select(
         "recordseq",
         "filedate",
