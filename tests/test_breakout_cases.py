@@ -287,3 +287,16 @@ def test_unsold_bundle_totalling_zero_fails_no_weighted_price(spark):
     cat = catalog(spark, bundles, items, [(207, 1, "WEBSHOP", "N/A"), (207, 2, "WEBSHOP", "N/A")])
     rows = expand_parents(sales_frame(spark, [sale()]), cat, pricing="weighted").collect()
     assert sorted(r["net_sales"] for r in rows) == [5.0, 15.0]
+
+
+def test_first_publish_compares_no_sales_with_new_item_lines(spark, monkeypatch):
+    from unbundler.plans import batch
+
+    store, stage = small_store(spark, [sale(recordseq=1), sale(recordseq=2, accountname="Other")])
+    batches = spark.createDataFrame([(DAY, "harbour tapes")], "filedate DATE, account_key STRING")
+    read = []
+    remove = batch.remove_batch_parents
+    monkeypatch.setattr(batch, "remove_batch_parents", lambda marked, parents: read.extend(marked.inputFiles()) or remove(marked, parents))
+    result = BatchBreakout(spark, store, catalog(spark), None, None, stage, batches=batches).run()
+    assert read and not [f for f in read if "/children-" in f]
+    assert result.sales.filter("recordseq = 1").count() == 0 and result.sales.count() == 1 + result.children.count()
