@@ -12,9 +12,10 @@ from unbundler.operators.breakout import archive_rows, expand_parents, remove_pa
 from unbundler.operators.catalog import bundle_item_totals, bundle_lines
 from unbundler.operators.pricing import allocate_amounts
 from unbundler.plans.batch import BatchBreakout, BreakoutOptions
-from unbundler.schemas import ARCHIVE_SCHEMA, TextTooLongError
+from unbundler.schemas import ARCHIVE_SCHEMA, TextTooLongError, sales_schema
 from unbundler.sources.sales_store import SalesStore
 from unbundler.sources.sinks import write_table
+from unbundler.sources.tables import read_path
 
 AT = dt.datetime(2020, 7, 10)
 
@@ -300,3 +301,24 @@ def test_first_publish_compares_no_sales_with_new_item_lines(spark, monkeypatch)
     result = BatchBreakout(spark, store, catalog(spark), None, None, stage, batches=batches).run()
     assert read and not [f for f in read if "/children-" in f]
     assert result.sales.filter("recordseq = 1").count() == 0 and result.sales.count() == 1 + result.children.count()
+
+
+@pytest.mark.parametrize("pricing", ["catalog", "allocated"])
+def test_item_lines_are_sorted_without_a_shuffle_of_their_own(spark, monkeypatch, pricing):
+    from unbundler.plans import batch
+
+    store, stage = small_store(spark, [sale(recordseq=i, accountname="Other" if i % 2 else "Harbour Tapes") for i in range(1, 40)])
+    batches = spark.createDataFrame([(DAY, "harbour tapes"), (DAY, "other")], "filedate DATE, account_key STRING")
+    plans = {}
+
+    def write(df, path, *rest):
+        plans[path.rsplit("/", 1)[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        write_table(df, path, *rest)
+
+    monkeypatch.setattr(batch, "write_table", write)
+    result = BatchBreakout(spark, store, catalog(spark), None, None, stage, batches=batches, options=BreakoutOptions(pricing=pricing)).run()
+    assert "BroadcastHashJoin" in plans["items"] and "Exchange" not in plans["items"].split("BroadcastHashJoin")[0]
+    items = sorted(read_path(spark, f"{stage}/run-{result.run_id}/children-0", sales_schema(True)).collect(), key=lambda r: r["recordseq"])
+    order = [tuple(r[c] for c in batch.CHILD_ID_ORDER) for r in items]
+    assert len(order) >= 39 and order == sorted(order)
+    assert [r["recordseq"] for r in items] == list(range(40, 40 + len(items)))
