@@ -1,15 +1,20 @@
 """Plans that keep large sales tables out of shuffles and caches they do not need."""
 
 import datetime as dt
+import glob
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.builders import DAY, catalog, sale, sales_frame
 from unbundler.operators.ids import number_stored_rows
 from unbundler.plans import rerun
 from unbundler.plans.batch import remove_batch_parents
-from unbundler.sources.ingest import with_quarantine_reason
+from unbundler.schemas import SALES_SCHEMA
+from unbundler.sources.ingest import with_quarantine_reason, write_sales_table
 from unbundler.sources.sinks import laid_out
+from unbundler.sources.tables import read_path
 
 
 def plan_of(df):
@@ -32,6 +37,28 @@ def test_stored_lines_are_gathered_by_date(spark):
     assert "RebalancePartitions" in plan_of(laid_out(sales_frame(spark, [sale()])))[0]
 
 
+def test_storing_lines_shuffles_none(spark, tmp_path, monkeypatch):
+    written, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer, path, *args, **kwargs):
+        written.append(plan_of(writer._df)[1])
+        return parquet(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    dates = [DAY, DAY + dt.timedelta(7), None]
+    rows = [sale(recordseq=i, filedate=dates[i % 3], accountname=name) for i, name in enumerate(["Other", "Harbour Tapes", "any"] * 4 + ["Last"])]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    write_sales_table(sales_frame(spark, rows).repartition(4).localCheckpoint(), f"{tmp_path}/sales")
+    assert written and not any("Exchange" in plan for plan in written)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+    stored = read_path(spark, f"{tmp_path}/sales", SALES_SCHEMA)
+    assert stored.exceptAll(sales_frame(spark, rows)).count() == 0 and stored.count() == len(rows)
+    # One file for each date, whatever number of tasks brought its lines, sorted by account.
+    files = glob.glob(f"{tmp_path}/sales/filedate=*/*.parquet")
+    keys = [pq.ParquetFile(f).read(["account_key"])["account_key"].to_pylist() for f in files]
+    assert len(files) == 3 and all(k == sorted(k) for k in keys)
+
+
 def test_lines_that_only_look_like_parents_stay(spark):
     rows = [sale(recordseq=1), sale(recordseq=2), sale(recordseq=3), sale(recordseq=4, product_title="A single"), sale(recordseq=None)]
     # Line 2 was loaded after the parents were taken; line 3 is a parent that no longer looks like one.

@@ -27,10 +27,10 @@ from unbundler.schemas import SALES_COLUMNS, SALES_SCHEMA, sales_schema
 from unbundler.session import ensure_checkpoint_dir
 from unbundler.sources.id_ranges import keep_above
 from unbundler.sources.sinks import (
-    laid_out,
     overwrite_partitions,
     path_exists,
     publishing,
+    replace_dates,
     replace_filedate_partition,
     write_marker,
     write_table,
@@ -47,7 +47,7 @@ LOAD_SCHEMA = StructType([StructField("recordseq", LongType()), StructField("fil
 
 def write_sales_table(df: DataFrame, path: str) -> None:
     """Write (or rewrite) the filedate partitions that ``df`` holds rows for."""
-    overwrite_partitions(laid_out(df.select(SALES_COLUMNS)), path, ["filedate"])
+    replace_dates(df.select(SALES_COLUMNS), path)
 
 
 def with_quarantine_reason(lines: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def _merge(spark: SparkSession, accepted: DataFrame, target: str, loads: _Loads,
     staged = f"{loads.root}/{number}.content"
     write_table(others.unionByName(fresh, allowMissingColumns=True), staged)
     content = read_path(spark, staged, schema)
-    overwrite_partitions(laid_out(content), target, ["filedate"])
+    replace_dates(content, target)
     # Dates of which no line is left; a handful of days at most.
     for row in dates.join(content, "filedate", "left_anti").collect():
         replace_filedate_partition(content.limit(0), target, row["filedate"])
